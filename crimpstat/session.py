@@ -13,16 +13,20 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "crimpstat",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Session with the settings the jobs assume (UTC session zone, AQE on)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -57,3 +61,14 @@ def ensure_work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, inside the shared work folder."""
     return f"{ensure_work_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared work folder and cut its lineage.
+
+    Used where a plan would otherwise recompute an expensive parent for two
+    consumers; a lost executor then re-reads the checkpoint instead of
+    recomputing the parent from the raw sheets.
+    """
+    ensure_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
