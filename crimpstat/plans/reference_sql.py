@@ -10,7 +10,7 @@ is written for clarity, with plain whole-table windows, not for scale.
 from __future__ import annotations
 
 from crimpstat.functions.text import NUMBER_PATTERN, TIME_PATTERN, WHITESPACE_CHARS
-from crimpstat.profile import CHARTED_LINES
+from crimpstat.profile import CHARTED_LINES, SHEET_FIELD_FRAGMENTS
 
 _WS = WHITESPACE_CHARS
 _WS_CLASS = "[" + _WS + "]"
@@ -667,6 +667,43 @@ SELECT origin, source_id, first_seq, strftime(started_at, '%d.%m.%Y %H:%M') AS t
 FROM points"""
 
 
+# ------------------------------------------------------------------ workbooks in cell form
+
+HEADERS_CTE = """probe AS (
+  SELECT *, contains(array_to_string(list_transform(cells[1:12], lambda c: coalesce(c, '')), ' '),
+                     'Numer zlecenia')
+            AND NOT contains(array_to_string(list_transform(cells[1:12], lambda c: coalesce(c, '')), ' '),
+                             'Kolumna1') AS p
+  FROM sheet_rows),
+headers AS (
+  SELECT source_id, sheet,
+    CAST(CASE WHEN max(CASE WHEN row_seq = 3 AND p THEN 1 ELSE 0 END) = 1 THEN 3
+              WHEN max(CASE WHEN row_seq = 2 AND p THEN 1 ELSE 0 END) = 1 THEN 2 ELSE 2 END AS BIGINT)
+      AS header_row,
+    max(CASE WHEN row_seq IN (2, 3) AND p THEN 1 ELSE 0 END) = 1 AS detected
+  FROM probe GROUP BY source_id, sheet)"""
+
+HEADER_ROW_DETECT_SQL = _with(HEADERS_CTE) + "SELECT * FROM headers"
+
+
+def _binding_select(sheet: str, field: str, fragments) -> str:
+    cond = " AND ".join(f"contains(names[i + 1], '{f}')" for f in fragments)
+    return (f"SELECT source_id, sheet, '{field}' AS field, "
+            f"CAST(list_filter(range(len(names)), lambda i: names[i + 1] IS NOT NULL AND {cond})[1] AS INTEGER) AS position "
+            f"FROM header_names WHERE sheet = '{sheet}'")
+
+
+HEADER_NAMES_CTE = f"""header_names AS (
+  SELECT s.source_id, s.sheet,
+    list_transform(s.cells, lambda c: trim(regexp_replace(lower(c), '{_WS_CLASS}+', ' ', 'g'))) AS names
+  FROM sheet_rows s JOIN headers h
+    ON s.source_id = h.source_id AND s.sheet = h.sheet AND s.row_seq = h.header_row)"""
+
+COLUMN_BINDING_SQL = _with(HEADERS_CTE, HEADER_NAMES_CTE) + "\nUNION ALL\n".join(
+    _binding_select(sheet, field, frags)
+    for sheet, fields in SHEET_FIELD_FRAGMENTS.items() for field, frags in fields.items())
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     out = {}
