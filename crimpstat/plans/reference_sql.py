@@ -704,6 +704,39 @@ COLUMN_BINDING_SQL = _with(HEADERS_CTE, HEADER_NAMES_CTE) + "\nUNION ALL\n".join
     for sheet, fields in SHEET_FIELD_FRAGMENTS.items() for field, frags in fields.items())
 
 
+# ------------------------------------------------------------------ uploads and snapshots
+
+LISTING_CTE = """listing AS (
+  SELECT DISTINCT source_id, file_name, CAST(uploaded_at AS TIMESTAMP) AS uploaded_at FROM workbooks),
+latest AS (
+  SELECT file_name, source_id, uploaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at DESC, source_id DESC) AS rn
+    FROM listing) WHERE rn = 1)"""
+
+LATEST_SNAPSHOT_SOURCES_SQL = _with(LISTING_CTE) + """
+SELECT l.file_name, l.source_id, l.uploaded_at,
+  (SELECT count(DISTINCT source_id) FROM listing x WHERE x.file_name = l.file_name) AS uploads,
+  coalesce((SELECT list_sort(list(DISTINCT source_id)) FROM listing x
+            WHERE x.file_name = l.file_name AND x.source_id <> l.source_id), []) AS superseded
+FROM latest l"""
+
+LATEST_SNAPSHOT_ACCOUNTING_SQL = _with(TYPED_MAIN_CTE, ACC_ROWS_CTE, LISTING_CTE) + """
+SELECT f.file_name, o.* FROM orders o
+LEFT JOIN (SELECT source_id, min(file_name) AS file_name FROM listing GROUP BY source_id) f USING (source_id)
+LEFT JOIN latest l ON l.file_name = f.file_name
+WHERE f.file_name IS NULL OR o.source_id = l.source_id"""
+
+ORDERS_SNAPSHOT_UPSERT_SQL = _with(TYPED_MAIN_CTE, ACC_ROWS_CTE, LISTING_CTE) + """
+SELECT file_name, order_id, line, source_id, started_at, contacts, pieces FROM (
+  SELECT u.file_name, u.uploaded_at, o.*, row_number() OVER (
+    PARTITION BY u.file_name, o.order_id, o.line ORDER BY u.uploaded_at DESC, o.source_id DESC) AS rn
+  FROM orders o JOIN (SELECT source_id, min(file_name) AS file_name, min(uploaded_at) AS uploaded_at
+                      FROM listing GROUP BY source_id) u USING (source_id))
+WHERE rn = 1"""
+
+INCREMENTAL_ACCOUNTING_RESTART_SQL = SAMPLE_ACCOUNTING_ORDERS_SQL
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     out = {}
