@@ -5,7 +5,7 @@ whole sheet into one task. Here rows are cut into buckets of consecutive
 ``row_seq`` values:
 
 1. fill within each (group, bucket) with a window partitioned by both;
-2. take each bucket's last non-null value with a partial aggregate;
+2. take each bucket's last non-null values from its last row;
 3. carry those values over later buckets on that small per-bucket table;
 4. join the carry back on (group, bucket), which reuses the partitioning of
    step 1, and ``coalesce``.
@@ -35,14 +35,16 @@ def forward_fill(df: DataFrame, cols, group=("source_id",), order: str = "row_se
     bucket = "__fill_bucket"
     b = df.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_rows)))
 
-    w_local = (Window.partitionBy(*group, bucket).orderBy(order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    part = Window.partitionBy(*group, bucket)
+    w_local = part.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = b.select(*[c for c in b.columns if c not in cols],
-                     *[F.last(c, ignorenulls=True).over(w_local).alias(c) for c in cols])
+                     *[F.last(c, ignorenulls=True).over(w_local).alias(c) for c in cols],
+                     (F.col(order) == F.max(order).over(part)).alias("__last_in_bucket"))
 
-    tails = b.groupBy(*group, bucket).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"__tail_{c}")
-          for c in cols])
+    # The last row of a bucket holds the bucket's last non-null values; carry
+    # them over later buckets on this table of one row per bucket.
+    tails = local.filter("__last_in_bucket").select(
+        *group, bucket, *[F.col(c).alias(f"__tail_{c}") for c in cols])
     w_carry = (Window.partitionBy(*group).orderBy(bucket)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = tails.select(

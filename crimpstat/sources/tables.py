@@ -33,6 +33,19 @@ def _log(df: DataFrame, columns) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields too few partitions.
+
+    A table stored as one large row group scans as a single task, which would
+    make every narrow step after it serial. Large inputs already scan as many
+    partitions and are returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def main_log_frame(df: DataFrame) -> DataFrame:
     """Project any frame holding main-log cells onto the main-log schema."""
     return _log(df, MAIN_LOG_COLUMNS)
@@ -44,11 +57,11 @@ def preassembly_log_frame(df: DataFrame) -> DataFrame:
 
 
 def read_main_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return main_log_frame(spark.read.parquet(table_path(data_dir, "inspection_log")))
+    return spread(main_log_frame(spark.read.parquet(table_path(data_dir, "inspection_log"))))
 
 
 def read_preassembly_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preassembly_log_frame(spark.read.parquet(table_path(data_dir, "preassembly_log")))
+    return spread(preassembly_log_frame(spark.read.parquet(table_path(data_dir, "preassembly_log"))))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +75,5 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, "sheet_rows"))
+    df = spread(spark.read.parquet(table_path(data_dir, "sheet_rows")))
     return df.select("source_id", "sheet", F.col("row_seq").cast("long").alias("row_seq"), "cells")
