@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimpstat.functions.lines import REPORT, with_canonical_line
+from crimpstat.functions.lines import REPORT
+from crimpstat.operators.lines import canonicalize_lines
 from crimpstat.functions.text import clean, num, parse_time, reading_count, strip_ws
 from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill
 from crimpstat.operators.ranking import competition_rank
@@ -42,7 +43,7 @@ def accounting_rows(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
         clean("contact").alias("contact"),
         reading_count([num("h_pull"), num("h_micro"), num("h_visual")]).alias("n_readings"),
     )
-    typed = with_canonical_line(typed, "raw_line", "line", REPORT).drop("raw_line")
+    typed = canonicalize_lines(typed, "raw_line", "line", REPORT).drop("raw_line")
     filled = forward_fill(typed, ["order_id", "line"], bucket_rows=bucket_rows)
     kept = filled.filter(F.coalesce(~F.col("line").isin(*dropped_lines), F.lit(True)))
     timed = kept.withColumn("started_at", parse_time("started_raw")).drop("started_raw")

@@ -24,7 +24,7 @@ DEFAULT_BUCKET_ROWS = 1 << 16
 
 
 def forward_fill(df: DataFrame, cols, group=("source_id",), order: str = "row_seq",
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS, null_safe_group=()) -> DataFrame:
+                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Replace nulls in ``cols`` by the nearest earlier non-null value of the same group.
 
     Each column is filled on its own; rows before a group's first value stay null.
@@ -51,7 +51,9 @@ def forward_fill(df: DataFrame, cols, group=("source_id",), order: str = "row_se
         *group, bucket,
         *[F.last(f"__tail_{c}", ignorenulls=True).over(w_carry).alias(f"__carry_{c}") for c in cols])
 
-    joined = join_on(local, carry, group + [bucket], "left", null_safe=null_safe_group)
+    # Null-safe keys keep both branches identical, so the shuffle below the
+    # local window is computed once and reused by the carry branch.
+    joined = join_on(local, carry, group + [bucket], "left", null_safe=group + [bucket])
     out = joined.select(
         *[F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in cols else F.col(c)
           for c in df.columns])

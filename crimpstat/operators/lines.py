@@ -1,0 +1,36 @@
+"""Canonical line names through a mapping of distinct spellings.
+
+Line cells are hand-typed, so a log of any size holds only a few hundred
+spellings. The alias rules run once per distinct spelling, and the small
+mapping is joined back to the rows (adaptive execution broadcasts it once its
+size is known), instead of evaluating the rule chain on every row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crimpstat.functions.lines import with_canonical_line
+from crimpstat.session import materialize
+
+
+def line_mapping(spellings: DataFrame, col: str, variant: str) -> DataFrame:
+    """Distinct values of ``spellings[col]`` with their canonical line ``__canonical``."""
+    distinct = spellings.select(F.col(col).alias("__spelling")).distinct()
+    return with_canonical_line(distinct, "__spelling", "__canonical", variant)
+
+
+def canonicalize_lines(df: DataFrame, col: str, out: str, variant: str,
+                       spellings: DataFrame | None = None) -> DataFrame:
+    """Add ``out`` = canonical line of ``df[col]``.
+
+    ``spellings`` is any frame holding every value ``df[col]`` can take in
+    column ``col`` (for example the unfilled log before a forward fill); it
+    defaults to ``df`` itself.
+    """
+    # Materialised so that filters on the canonical name stop at this small
+    # table instead of being pushed, rule chain and all, into the raw scan.
+    mapping = materialize(line_mapping(df if spellings is None else spellings, col, variant))
+    joined = df.join(mapping, df[col].eqNullSafe(mapping["__spelling"]), "left")
+    return joined.withColumn(out, F.col("__canonical")).drop("__spelling", "__canonical")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimpstat.functions.calendar import calendar_columns
-from crimpstat.functions.lines import SPC, with_canonical_line
+from crimpstat.functions.lines import SPC
+from crimpstat.operators.lines import canonicalize_lines
 from crimpstat.functions.text import clean, num, parse_time, reading_count
 from crimpstat.operators.accounting import booking_contact
 from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill
@@ -55,7 +56,9 @@ def filled_main_log(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> D
     """Control-chart view: fill order, raw line and time per sheet, then canonicalise the line."""
     typed = typed_main_log(raw)
     filled = forward_fill(typed, ["order_id", "line", "started_at"], bucket_rows=bucket_rows)
-    return (with_canonical_line(filled, "line", "line", SPC)
+    named = canonicalize_lines(filled.withColumnRenamed("line", "__clean_line"), "__clean_line",
+                               "line", SPC, spellings=typed.select(F.col("line").alias("__clean_line")))
+    return (named
             .withColumns(calendar_columns("started_at"))
             .select(*FILLED_MAIN_COLUMNS))
 
