@@ -44,7 +44,7 @@ def accounting_rows(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
         reading_count([num("h_pull"), num("h_micro"), num("h_visual")]).alias("n_readings"),
     )
     typed = canonicalize_lines(typed, "raw_line", "line", REPORT).drop("raw_line")
-    filled = forward_fill(typed, ["order_id", "line"], bucket_rows=bucket_rows)
+    filled = forward_fill(typed, ["order_id", "line"], bucket_rows=bucket_rows, keep_bucket=True)
     kept = filled.filter(F.coalesce(~F.col("line").isin(*dropped_lines), F.lit(True)))
     timed = kept.withColumn("started_at", parse_time("started_raw")).drop("started_raw")
     timed = forward_fill(timed, ["started_at"], bucket_rows=bucket_rows)

@@ -23,17 +23,25 @@ from crimpstat.operators.keys import join_on
 DEFAULT_BUCKET_ROWS = 1 << 16
 
 
+BUCKET = "__fill_bucket"
+
+
 def forward_fill(df: DataFrame, cols, group=("source_id",), order: str = "row_seq",
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                 bucket_rows: int = DEFAULT_BUCKET_ROWS, keep_bucket: bool = False) -> DataFrame:
     """Replace nulls in ``cols`` by the nearest earlier non-null value of the same group.
 
     Each column is filled on its own; rows before a group's first value stay null.
-    ``order`` must be unique within a group.
+    ``order`` must be unique within a group and group keys must be non-null.
+
+    With ``keep_bucket`` the bucket column stays in the output; a later fill over
+    the same groups then finds the rows already partitioned by (group, bucket)
+    and needs no new shuffle.
     """
     cols = list(cols)
     group = list(group)
-    bucket = "__fill_bucket"
-    b = df.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_rows)))
+    bucket = BUCKET
+    b = df if bucket in df.columns else df.withColumn(
+        bucket, F.floor(F.col(order) / F.lit(bucket_rows)))
 
     part = Window.partitionBy(*group, bucket)
     w_local = part.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -51,10 +59,14 @@ def forward_fill(df: DataFrame, cols, group=("source_id",), order: str = "row_se
         *group, bucket,
         *[F.last(f"__tail_{c}", ignorenulls=True).over(w_carry).alias(f"__carry_{c}") for c in cols])
 
-    # Null-safe keys keep both branches identical, so the shuffle below the
-    # local window is computed once and reused by the carry branch.
-    joined = join_on(local, carry, group + [bucket], "left", null_safe=group + [bucket])
-    out = joined.select(
+    # Plain equi-keys: the rows stay partitioned by (group, bucket) from the local
+    # window, so the join adds no shuffle of the rows (the carry side is small).
+    joined = join_on(local, carry, group + [bucket], "left")
+    out_cols = list(df.columns)
+    if keep_bucket and bucket not in out_cols:
+        out_cols.append(bucket)
+    if not keep_bucket and bucket in out_cols:
+        out_cols.remove(bucket)
+    return joined.select(
         *[F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in cols else F.col(c)
-          for c in df.columns])
-    return out
+          for c in out_cols])

@@ -29,6 +29,9 @@ MAIN_SUBGROUP_COLUMNS = (
     "first_seq", "started_at", "iso_year", "iso_week", "n", "xbar", "r", "lsl", "usl",
 )
 READING_DECIMAL = "decimal(20,9)"
+# Scale of the division that forms a mean: 24 places, so converting the quotient
+# to a double gives the double nearest the exact mean (ties at 4 places stay ties).
+MEAN_DECIMAL = "decimal(38,24)"
 
 
 def _decimal_sum(cols) -> F.Column:
@@ -63,7 +66,7 @@ def main_subgroups(blocked: DataFrame) -> DataFrame:
         F.col("first.row_seq").alias("first_seq"),
         F.col("first.started_at").alias("started_at"),
         "n",
-        (F.col("total") / F.col("n")).cast("double").alias("xbar"),
+        (F.col("total").cast(MEAN_DECIMAL) / F.col("n")).cast("double").alias("xbar"),
         (F.col("hi") - F.col("lo")).alias("r"),
         "lsl", "usl",
     ).filter(F.col("started_at").isNotNull())
@@ -83,7 +86,7 @@ def preassembly_subgroups(typed: DataFrame, line: str = PREASSEMBLY_LINE,
         F.coalesce(F.col("wire_type"), F.lit(missing_type)).alias("wire_type"),
         F.lit(line).alias("machine"), "cross_section", "started_at", "iso_year", "iso_week",
         F.lit(3).cast("long").alias("n"),
-        (_decimal_sum(READING_COLUMNS) / F.lit(3)).cast("double").alias("xbar"),
+        (_decimal_sum(READING_COLUMNS).cast(MEAN_DECIMAL) / F.lit(3)).cast("double").alias("xbar"),
         (F.greatest(*READING_COLUMNS) - F.least(*READING_COLUMNS)).alias("r"),
         "lsl", "usl",
     )

@@ -172,7 +172,7 @@ WHERE started_at < prior_max"""
 RETURNING_ORDERS_SQL = _with(TYPED_MAIN_CTE, FILLED_MAIN_CTE) + """
 SELECT source_id, order_id, CAST(sum(start) AS BIGINT) AS runs, count(*) AS rows,
   min(row_seq) AS first_row_seq, max(row_seq) AS last_row_seq,
-  list_sort(list_distinct(list(line) FILTER (WHERE line IS NOT NULL))) AS lines
+  coalesce(list_sort(list_distinct(list(line) FILTER (WHERE line IS NOT NULL))), []) AS lines
 FROM (SELECT *, CASE WHEN lag(order_id) OVER (PARTITION BY source_id ORDER BY row_seq)
                           IS DISTINCT FROM order_id THEN 1 ELSE 0 END AS start
       FROM filled_main WHERE order_id IS NOT NULL)
@@ -380,13 +380,25 @@ blocked AS (
 
 _DEC = "DECIMAL(20,9)"
 
+
+def _exact_mean(total: str, n: str) -> str:
+    """Double nearest to total / n, total being an exact decimal with at most 9 places.
+
+    The quotient is formed in integers (units of 1e-27) and converted once.
+    """
+    s = f"CAST(({total}) * 1000000000 AS HUGEINT)"
+    q = f"((abs({s}) * CAST(1000000000000000000 AS HUGEINT)) // ({n}))"
+    unit = "CAST(1000000000000000000000000000 AS HUGEINT)"
+    text = (f"(CASE WHEN {s} < 0 THEN '-' ELSE '' END) || CAST({q} // {unit} AS VARCHAR) || '.' || "
+            f"lpad(CAST({q} % {unit} AS VARCHAR), 27, '0')")
+    return f"CAST({text} AS DOUBLE)"
+
 MAIN_POINTS_CTE = f"""main_points AS (
   SELECT * FROM (
     SELECT 'main' AS origin, source_id, order_id, line, block, wire_type, machine, cross_section,
       min(row_seq) AS first_seq, (list(started_at ORDER BY row_seq))[1] AS started_at,
       CAST(sum(n_readings) AS BIGINT) AS n,
-      CAST(sum(coalesce(CAST(h_pull AS {_DEC}), 0) + coalesce(CAST(h_micro AS {_DEC}), 0)
-               + coalesce(CAST(h_visual AS {_DEC}), 0)) AS DOUBLE) / sum(n_readings) AS xbar,
+      {_exact_mean(f"sum(coalesce(CAST(h_pull AS {_DEC}), 0) + coalesce(CAST(h_micro AS {_DEC}), 0) + coalesce(CAST(h_visual AS {_DEC}), 0))", "sum(n_readings)")} AS xbar,
       max(greatest(h_pull, h_micro, h_visual)) - min(least(h_pull, h_micro, h_visual)) AS r,
       (list(lsl ORDER BY row_seq) FILTER (WHERE lsl IS NOT NULL))[1] AS lsl,
       (list(usl ORDER BY row_seq) FILTER (WHERE usl IS NOT NULL))[1] AS usl
@@ -398,7 +410,7 @@ PRE_POINTS_CTE = f"""pre_points AS (
   SELECT 'preassembly' AS origin, source_id, row_seq AS first_seq, order_id, 'GM C121' AS line,
     CAST(1 AS INTEGER) AS block, coalesce(wire_type, 'BRAK') AS wire_type, 'GM C121' AS machine,
     cross_section, started_at, iso_year, iso_week, CAST(3 AS BIGINT) AS n,
-    CAST(CAST(h_pull AS {_DEC}) + CAST(h_micro AS {_DEC}) + CAST(h_visual AS {_DEC}) AS DOUBLE) / 3 AS xbar,
+    {_exact_mean(f"CAST(h_pull AS {_DEC}) + CAST(h_micro AS {_DEC}) + CAST(h_visual AS {_DEC})", "3")} AS xbar,
     greatest(h_pull, h_micro, h_visual) - least(h_pull, h_micro, h_visual) AS r, lsl, usl
   FROM typed_pre WHERE n_readings = 3 AND started_at IS NOT NULL)"""
 
