@@ -97,3 +97,44 @@ def daily_line_pieces(orders: DataFrame) -> DataFrame:
         F.sum("contacts").cast("long").alias("contacts"),
         F.sum("pieces").cast("long").alias("pieces"),
     )
+
+
+# Shift pattern of the plant: (name, start, end); an end not after the start is on the next day.
+DEFAULT_SHIFTS = (("morning", "06:00", "14:00"), ("afternoon", "14:00", "22:00"),
+                  ("night", "22:00", "06:00"))
+
+
+def shift_assignments(orders: DataFrame, shifts=DEFAULT_SHIFTS) -> DataFrame:
+    """Each order with every (shift_day, shift) whose window holds its time, edges inclusive.
+
+    An order can only fall in a shift starting on its own day or the day before,
+    so each order is checked against at most 2 x len(shifts) candidate windows.
+    """
+    def minutes(text: str) -> int:
+        h, m = text.split(":")
+        return int(h) * 60 + int(m)
+
+    cands = []
+    for name, start, end in shifts:
+        lo, hi = minutes(start), minutes(end)
+        length = (hi - lo) if hi > lo else hi + 24 * 60 - lo
+        for back in (0, 1):
+            cands.append(F.struct(F.lit(name).alias("shift"), F.lit(back).alias("back"),
+                                  F.lit(lo).alias("lo"), F.lit(length).alias("length")))
+    tod = F.hour("started_at") * 60 + F.minute("started_at") + F.second("started_at") / 60.0
+    exploded = orders.filter(F.col("started_at").isNotNull()).select(
+        "*", F.explode(F.array(*cands)).alias("__c"))
+    # Minutes from the candidate shift's start (on the order's day minus `back` days).
+    offset = tod + F.col("__c.back") * 24 * 60 - F.col("__c.lo")
+    kept = exploded.filter((offset >= 0) & (offset <= F.col("__c.length")))
+    return kept.withColumn("shift_day", F.date_sub(F.to_date("started_at"), F.col("__c.back"))) \
+        .withColumn("shift", F.col("__c.shift")).drop("__c")
+
+
+def daily_shift_pieces(orders: DataFrame, shifts=DEFAULT_SHIFTS) -> DataFrame:
+    """Orders, contacts and pieces per (shift_day, shift)."""
+    return shift_assignments(orders, shifts).groupBy("shift_day", "shift").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("contacts").cast("long").alias("contacts"),
+        F.sum("pieces").cast("long").alias("pieces"),
+    )

@@ -353,6 +353,16 @@ SELECT source_id, order_id, line, day, contacts, pieces FROM orders
 WHERE started_at >= TIMESTAMP '2026-01-01' AND started_at < TIMESTAMP '2026-02-01'
   AND line IN ('1', '2', 'HPC UNCOOLED')"""
 
+DAILY_SHIFT_PIECES_SQL = _ACC + """
+SELECT shift_day, shift, count(*) AS orders, CAST(sum(contacts) AS BIGINT) AS contacts,
+  CAST(sum(pieces) AS BIGINT) AS pieces
+FROM (SELECT *, c.shift AS shift, CAST(started_at AS DATE) - c.back AS shift_day,
+        (CAST(started_at AS DATE) - c.back) + c.start_time AS lo
+      FROM (SELECT *, unnest([{'shift': 'morning', 'back': 0, 'start_time': TIME '06:00'}, {'shift': 'morning', 'back': 1, 'start_time': TIME '06:00'}, {'shift': 'afternoon', 'back': 0, 'start_time': TIME '14:00'}, {'shift': 'afternoon', 'back': 1, 'start_time': TIME '14:00'}, {'shift': 'night', 'back': 0, 'start_time': TIME '22:00'}, {'shift': 'night', 'back': 1, 'start_time': TIME '22:00'}]) AS c FROM orders WHERE started_at IS NOT NULL))
+WHERE started_at BETWEEN lo AND lo + INTERVAL 8 HOUR
+GROUP BY shift_day, shift"""
+
+
 # ------------------------------------------------------------------ control charts
 
 BLOCKS_CTE = f"""charted AS (

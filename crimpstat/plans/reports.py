@@ -129,3 +129,8 @@ def month_order_detail(spark: SparkSession, data_dir: str, month: str = "2026-01
     orders = periods.in_lines(periods.in_period(_orders(spark, data_dir), periods.month(month)),
                               list(lines))
     return report.order_detail(orders)
+
+
+def daily_shift_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, contacts and pieces per day and shift (06-14, 14-22, 22-06, edges inclusive)."""
+    return report.daily_shift_pieces(_orders(spark, data_dir))
