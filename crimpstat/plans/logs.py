@@ -87,8 +87,8 @@ def late_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_time("started_at").alias("started_at")).filter(F.col("started_at").isNotNull())
     prior = running_max_before(typed, "started_at", "prior_max")
     late = prior.filter(F.col("started_at") < F.col("prior_max"))
-    lag_hours = (F.unix_micros(F.col("prior_max").cast("timestamp"))
-                 - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(3.6e9)
+    # Wall-clock difference of zone-less times: independent of the session time zone.
+    lag_hours = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("prior_max")) / F.lit(3.6e9)
     return late.select("source_id", "row_seq", "order_id", "started_at", "prior_max",
                        lag_hours.alias("lag_hours"))
 
