@@ -37,8 +37,14 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
-    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex).
+
+    The set trim is costly per character, so it only runs on cells whose first
+    or last character is white space; all other cells pass through unchanged.
+    """
+    c = _col(c)
+    edge = F.substring(c, 1, 1).isin(*WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(*WHITESPACE_CHARS)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def clean(c) -> Column:

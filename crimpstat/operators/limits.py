@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimpstat.functions.labels import capability_class
+from crimpstat.operators.sequence import DEFAULT_CHUNK, lookback
 from crimpstat.operators.subgroups import SERIES
 from crimpstat.profile import CHART_CONSTANTS, MAX_CHART_N, MIN_CHART_N
 
@@ -55,3 +56,39 @@ def limits_from_points(points: DataFrame, keys=SERIES) -> DataFrame:
     })
     out = out.withColumn("capability", capability_class("cpk"))
     return out.select(*keys, *[c for c in LIMIT_COLUMNS if c not in SERIES])
+
+
+ROLLING_COLUMNS = (
+    "window_points", "roll_center", "roll_rbar", "roll_sigma", "roll_cpk", "roll_capability",
+)
+
+
+def rolling_capability(indexed: DataFrame, window: int, keys=SERIES,
+                       chunk: int | None = None) -> DataFrame:
+    """Capability of every point over the last ``window`` points of its series.
+
+    ``indexed`` holds points with their 0-based time position ``idx`` and the
+    series' chart size ``n_used``. Center, R-bar and tolerances are means over
+    the window; Cpk is reported only once the window is full, with both
+    tolerances and a positive sigma estimate. The windows run chunked with a
+    halo, so a series holding most points is still spread over many tasks.
+    """
+    if window < 2:
+        raise ValueError("a capability window needs at least two points")
+    columns = {
+        "window_points": lambda fr: F.count(F.lit(1)).over(fr(window)),
+        "roll_center": lambda fr: F.avg("xbar").over(fr(window)),
+        "roll_rbar": lambda fr: F.avg("r").over(fr(window)),
+        "__roll_lsl": lambda fr: F.avg("lsl").over(fr(window)),
+        "__roll_usl": lambda fr: F.avg("usl").over(fr(window)),
+    }
+    rolled = lookback(indexed, keys, "idx", window - 1, columns, chunk or DEFAULT_CHUNK)
+    d2 = _constant(F.col("n_used"), 3)
+    rolled = rolled.withColumn("roll_sigma", F.col("roll_rbar") / d2)
+    ok = ((F.col("window_points") == window) & F.col("__roll_lsl").isNotNull()
+          & F.col("__roll_usl").isNotNull() & (F.col("roll_sigma") > 0))
+    cpk = F.least(F.col("__roll_usl") - F.col("roll_center"), F.col("roll_center") - F.col("__roll_lsl")) \
+        / (F.col("roll_sigma") * 3)
+    rolled = rolled.withColumn("roll_cpk", F.when(ok, cpk))
+    return rolled.withColumn("roll_capability", capability_class("roll_cpk")) \
+        .drop("__roll_lsl", "__roll_usl")

@@ -18,7 +18,7 @@ from crimpstat.operators import blocks as blk
 from crimpstat.operators import series as ser
 from crimpstat.operators import signals as sig
 from crimpstat.operators.keys import join_on
-from crimpstat.operators.limits import LIMIT_COLUMNS, limits_from_points
+from crimpstat.operators.limits import LIMIT_COLUMNS, ROLLING_COLUMNS, limits_from_points, rolling_capability
 from crimpstat.operators.sequence import sequence_positions
 from crimpstat.operators.subgroups import (
     MAIN_SUBGROUP_COLUMNS, SERIES, SUBGROUP_COLUMNS, all_subgroups as union_points,
@@ -231,6 +231,20 @@ def monthly_series_capability(spark: SparkSession, data_dir: str) -> DataFrame:
                       "lcl_x", "cp", "cpk", "capability")
 
 
+def series_capability_trend(spark: SparkSession, data_dir: str, window: int = 25) -> DataFrame:
+    """Rolling Cpk of every series over its last ``window`` points, beside the series' overall Cpk.
+
+    Shows capability drifting inside a series long before its overall Cpk moves.
+    """
+    pts = points(spark, data_dir)
+    limits = limits_from_points(pts)
+    indexed = sig.indexed_points(pts, limits, limit_columns=("n_used", "cpk"))
+    rolled = rolling_capability(indexed, window)
+    return rolled.select(*SERIES, "origin", "source_id", "first_seq", "order_id", "started_at",
+                         "idx", "xbar", "r", *ROLLING_COLUMNS,
+                         F.col("cpk").alias("series_cpk"))
+
+
 def out_of_control_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with points beyond three sigma, for follow-up."""
     s = _signals_lazy(points(spark, data_dir))

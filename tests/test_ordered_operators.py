@@ -82,3 +82,54 @@ def test_positions_and_lookback(spark):
                 "c8": lambda fr: F.sum("flag").over(fr(8))}, chunk=chunk)
             got = {r.tie: (r.idx, r.c3, r.c8) for r in got_df.collect()}
             assert got == want, (bucket_div, chunk)
+
+
+def naive_rolling_cpk(rows, window, d2):
+    """Plain per-series loop: Cpk over the last ``window`` points of each point."""
+    by_series = {}
+    for r in rows:
+        by_series.setdefault(r[:4], []).append(r)
+    out = {}
+    for key, pts in by_series.items():
+        pts.sort(key=lambda r: r[4])
+        for i, p in enumerate(pts):
+            win = pts[max(0, i - window + 1):i + 1]
+            center = sum(q[5] for q in win) / len(win)
+            rbar = sum(q[6] for q in win) / len(win)
+            lsls = [q[7] for q in win if q[7] is not None]
+            usls = [q[8] for q in win if q[8] is not None]
+            sigma = rbar / d2[p[9]]
+            cpk = None
+            if len(win) == window and lsls and usls and sigma > 0:
+                lsl, usl = sum(lsls) / len(lsls), sum(usls) / len(usls)
+                cpk = min(usl - center, center - lsl) / (3 * sigma)
+            out[key + (p[4],)] = (len(win), cpk)
+    return out
+
+
+def test_rolling_capability_matches_naive(spark):
+    from crimpstat.operators.limits import rolling_capability
+    from crimpstat.profile import CHART_CONSTANTS
+
+    rnd = random.Random(7)
+    rows = []
+    # Series keys include nulls, which are values of their own.
+    for key in [("1", 1, "PP", "6"), ("1", None, "PE", None), (None, 2, None, "0.5")]:
+        n_used = rnd.choice([2, 3, 5])
+        for i in range(rnd.randint(3, 40)):
+            r = rnd.choice([0.0, 0.01, 0.02, 0.05])
+            lsl = rnd.choice([None, 1.40, 1.45])
+            usl = rnd.choice([None, 1.60, 1.65])
+            rows.append((*key, i, round(rnd.uniform(1.45, 1.6), 3), r, lsl, usl, n_used))
+    schema = ("line string, block int, wire_type string, cross_section string, idx long, "
+              "xbar double, r double, lsl double, usl double, n_used int")
+    df = spark.createDataFrame(rows, schema)
+    d2 = {n: v[3] for n, v in CHART_CONSTANTS.items()}
+    want = naive_rolling_cpk(rows, 5, d2)
+    for chunk in (6, 8, 1 << 16):
+        got = {(r.line, r.block, r.wire_type, r.cross_section, r.idx): (r.window_points, r.roll_cpk)
+               for r in rolling_capability(df, 5, chunk=chunk).collect()}
+        assert set(got) == set(want)
+        for k, (n, cpk) in want.items():
+            assert got[k][0] == n
+            assert (cpk is None and got[k][1] is None) or abs(got[k][1] - cpk) < 1e-9
