@@ -114,3 +114,43 @@ def test_streaming_accounting_out_of_order(spark, small_dir):
     got = read_stream_orders(spark, state)
     want = accounting_tables(raw).orders.select(*acc.ORDER_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_order_corrections_match_replay(spark, small_dir):
+    from crimpstat.streaming.corrections import read_corrections, start_corrections_stream
+    raw = read_main_log(spark, small_dir)
+    tagged = raw.withColumn("__part", F.pmod(F.xxhash64("source_id", "row_seq"), F.lit(3)))
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    for k in range(3):
+        tagged.filter(F.col("__part") == k).drop("__part").coalesce(1).write.parquet(
+            os.path.join(folder, f"part{k}"))
+    flat = tempfile.mkdtemp(prefix="arrivals-flat-")
+    for k in range(3):
+        sub = os.path.join(folder, f"part{k}")
+        for name in os.listdir(sub):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(sub, name), os.path.join(flat, f"{k}-{name}"))
+    state = tempfile.mkdtemp(prefix="corrections-")
+    start_corrections_stream(spark, flat, state, max_files_per_trigger=1).awaitTermination()
+    start_corrections_stream(spark, flat, state).awaitTermination()   # restart: nothing new
+    got = {(r.batch_id, r.source_id, r.order_id, r.line): (r.before_pieces, r.after_pieces, r.removed)
+           for r in read_corrections(spark, state).collect()}
+
+    # Replay: orders over all rows that arrived so far, compared order by order.
+    def orders_of(df):
+        return {(r.source_id, r.order_id, r.line): (r.started_at, r.contacts, r.sets, r.pieces)
+                for r in accounting_tables(df).orders.collect()}
+
+    want, prev, seen = {}, {}, None
+    for k in range(3):
+        part = tagged.filter(F.col("__part") == k).drop("__part")
+        touched = {r.source_id for r in part.select("source_id").distinct().collect()}
+        seen = part if seen is None else seen.unionByName(part)
+        now = orders_of(seen)
+        for key, before in prev.items():
+            if key[0] in touched and now.get(key) != before:
+                after = now.get(key)
+                want[(k, *key)] = (before[3], None if after is None else after[3], after is None)
+        prev = now
+    assert want, "the split should revise some orders"
+    assert got == want
