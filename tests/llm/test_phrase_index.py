@@ -52,9 +52,9 @@ def test_matches_a_plain_search(spark):
 
 def test_proximity_matches(spark):
     item = "one two three four five six seven eight nine ten"
-    got, _ = run(spark, [item, item.replace("five", "five and"), "ten one", item.replace("three", "3")], [(1, item)])
+    got, _ = run(spark, [item, item.replace("two", "and two"), "ten one", item.replace("three", "3")], [(1, item)])
     assert [got[i]["n_hit"] for i in range(4)] == [10, 0, 0, 0]
-    assert got[0]["near"] == 0 and got[2]["near"] == 0
+    assert got[0]["near"] == 0 and got[1]["near"] == 1 and got[2]["near"] == 0
 
 
 def test_empty_tables(spark):
