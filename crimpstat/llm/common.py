@@ -31,5 +31,8 @@ def held_out(doc_id: Column, parts: int) -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``key``, the same on every run."""
-    return df.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(limit)
+    """About ``limit`` rows at most, chosen by a hash of ``key``, the same on every run."""
+    n, steps = df.count(), 1 << 20
+    if n <= limit:
+        return df
+    return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(steps)) < limit * steps // n)
