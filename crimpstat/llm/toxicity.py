@@ -21,7 +21,7 @@ from crimpstat.llm.common import bounded_sample, held_out, read_table, saved
 ABUSE = ("idiot", "idiots", "moron", "morons", "stupid", "dumb", "loser", "losers", "scum", "trash", "garbage",
          "worthless", "pathetic", "disgusting", "clown", "clowns", "fool", "fools", "jerk", "creep", "freak",
          "filth", "vermin", "imbecile", "cretin", "bastard", "bitch", "asshole", "crap", "shit", "fuck", "fucking",
-         "hate", "kill", "die", "ugly", "retard", "retarded", "whore", "slut", "pig", "pigs", "coward", "liar")
+         "ugly", "retard", "retarded", "whore", "slut", "pig", "pigs", "coward", "liar")
 SECOND_PERSON = ("you", "your", "yours", "youre", "yourself", "u", "ur")
 NEAR = 5
 FEATURES = ("abuse_share", "abuse_count", "distinct_abuse", "near_person", "capitals", "punctuation", "exclamation",
