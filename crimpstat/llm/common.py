@@ -25,6 +25,21 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Rows up to which a lookup table is sent to every executor; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 200_000
+
+
+def lookup(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if a count shows that it is small."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def without(docs: DataFrame, rejected: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` without those whose id is in the first column of ``rejected``."""
+    ids = saved(rejected.toDF("_rejected").distinct(), "rejected")
+    return docs.join(lookup(ids), F.col(doc_id) == F.col("_rejected"), "left_anti")
+
+
 def held_out(doc_id: Column, parts: int) -> Column:
     """True for the documents a model must not learn from: crc32 of the id, remainder 2."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 2, F.lit(False))

@@ -15,13 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crimpstat.llm.common import read_table, saved
+from crimpstat.llm.common import lookup, read_table, saved
 from crimpstat.llm.expressions import covered, let, lower_ascii, split_words
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
-#: Rows up to which a lookup table is sent to every executor; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 200_000
 
 
 def phrase_words(text: Column) -> Column:
@@ -33,11 +31,6 @@ def document_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
-def lookup(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcast if a count shows that it is small."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def build_index(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Postings (term, doc_key, pos) of ``terms`` in all documents, written once."""
     words = docs.select(document_key(doc_id, text).alias("doc_key"),

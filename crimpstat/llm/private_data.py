@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimpstat.llm.common import read_table, saved
+from crimpstat.llm.common import lookup, read_table, saved
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISED, REMOVED = "general", "removed"
@@ -112,11 +112,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text: str = "text", suppo
                 .where(F.col("n_entity") >= support))
     pairs = saved(texts.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
                   .join(entities, "entity"), "entity-terms")
-    terms = pairs.select("term").distinct()
-    if terms.count() <= 200_000:  # else a shuffle joins them
-        terms = F.broadcast(terms)
     words = (docs.select(F.xxhash64(F.col(text)).alias("text_key"), F.explode(F.array_distinct(F.split(
-        F.lower(F.col(text)), r"[^\p{L}]+"))).alias("term")).join(terms, "term"))
+        F.lower(F.col(text)), r"[^\p{L}]+"))).alias("term")).join(lookup(pairs.select("term").distinct()), "term"))
     n_term = words.distinct().groupBy("term").agg(F.count("*").alias("n_term"))
     n = found.agg(F.count_distinct("text_key").alias("n"))
     information = F.log2(F.col("n") / F.col("n_entity"))
