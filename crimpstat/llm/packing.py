@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crimpstat.llm.common import read_table, saved
-from crimpstat.llm.tokens import ID_TYPE, TextEncoder, tokenizer_path
+from crimpstat.llm.tokens import ID_TYPE, tokenizer_path, worker_encoder
 
 CAPACITY = 1024
 END_ID = 2
@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        encoder = TextEncoder(tokenizer_path(tokenizer))
+        encoder = worker_encoder(tokenizer_path(tokenizer))
         end = struct.pack("<I", end_id)
         nth = np.zeros(capacity + 1, np.int64)
         names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crimpstat.llm.common import read_table
-from crimpstat.llm.tokens import TextEncoder, tokenizer_path
+from crimpstat.llm.common import lookup, read_table
+from crimpstat.llm.tokens import tokenizer_path, worker_encoder
 from crimpstat.session import new_output_dir
 
 MASK_DELTA = 0xA282EAD8
@@ -95,7 +95,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str | None = None,
         system, top = open_folder(data)
         system.create_dir(top, recursive=True)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.rec"
-        encoder = TextEncoder(tokenizer_path(tokenizer))
+        encoder = worker_encoder(tokenizer_path(tokenizer))
         end = struct.pack("<I", end_id)
         offset = start = 0
         with system.open_output_stream(f"{top}/{name}") as out:
@@ -210,6 +210,6 @@ def document_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_output_dir(spark, "token-records")
     index = write_records(read_table(spark, data_dir, "documents"), folder)
-    return (read_records(index, folder).join(file_starts(index), "part")
+    return (read_records(index, folder).join(lookup(file_starts(index)), "part")
             .select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"),
                     "n_tokens", F.crc32("ids").alias("ids_crc32")))

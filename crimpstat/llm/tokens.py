@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
+from array import array
 
 import numpy as np
 
@@ -26,7 +29,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts to little-endian 32-bit ids, remembering at most ``keep`` words."""
 
-    def __init__(self, path: str, keep: int = 300_000):
+    def __init__(self, path: str, keep: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -36,7 +39,7 @@ class TextEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, ID_TYPE).tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as bytes; null and empty texts have none."""
@@ -45,12 +48,21 @@ class TextEncoder:
         first, *rest = text.split(" ")
         found = list(map(self.words.get, rest))
         if None in found:
-            if any(not w or w[0].isspace() for w, ids in zip(rest, found) if ids is None):
+            new = {w for w, ids in zip(rest, found) if ids is None}
+            if any(not w or w[0].isspace() for w in new):
                 first, *rest = _CUT.split(text)
-            new = list(set(rest).difference(self.words))
+                new = set(rest).difference(self.words)
             if len(self.words) + len(new) > self.keep:
                 self.words.clear()
-                new = list(set(rest))
+                new = set(rest)
             self.words.update(zip(new, self._ids([" " + w for w in new])))
-            found = [self.words[w] for w in rest]
+            found = map(self.words.__getitem__, rest)
         return self._ids([first])[0] + b"".join(found)
+
+
+def worker_encoder(path: str) -> TextEncoder:
+    """The encoder of this Python worker, which Spark uses for many tasks in turn."""
+    kept = sys.modules.setdefault("kept_text_encoders", types.ModuleType("kept_text_encoders"))
+    if path not in vars(kept):
+        vars(kept)[path] = TextEncoder(path)
+    return vars(kept)[path]
