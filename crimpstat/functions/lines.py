@@ -1,7 +1,7 @@
 """Canonical production-line names.
 
 Operators type line names by hand (``hpc-uncooled``, ``Nacs_dc``, `` 2``).
-``canonical_line`` upper-cases the cleaned text, turns ``. - / _`` into
+``with_canonical_line`` upper-cases the cleaned text, turns ``. - / _`` into
 spaces, collapses white space and then applies ordered alias rules; the first
 matching rule wins. Two variants exist: the control-chart job knows the
 ``GM C121`` alias; the accounting report does not, and it also treats
@@ -48,21 +48,6 @@ def _rules(t: Column, variant: str):
     return rules
 
 
-def canonical_line(raw, variant: str = SPC) -> Column:
-    """Canonical line name of a raw line cell; null when empty."""
-    if variant not in (SPC, REPORT):
-        raise ValueError(f"unknown line variant {variant!r}")
-    t = normalised_line_text(raw)
-    expr = None
-    for cond, value in _rules(t, variant):
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    expr = expr.otherwise(t)
-    if variant == REPORT:
-        blank = F.lower(clean(raw)).isin("nan", "none")
-        expr = F.when(blank, F.lit(None).cast("string")).otherwise(expr)
-    return expr
-
-
 def with_canonical_line(df, raw: str, out: str, variant: str = SPC):
     """Add ``out`` = canonical line of column ``raw``.
 

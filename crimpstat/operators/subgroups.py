@@ -34,20 +34,30 @@ READING_DECIMAL = "decimal(20,9)"
 MEAN_DECIMAL = "decimal(38,24)"
 
 
-def _decimal_sum(cols) -> F.Column:
-    total = None
+def _sums(cols) -> tuple[F.Column, F.Column]:
+    """Sum of the readings as an exact decimal, null if one does not fit, and as a double."""
+    exact = plain = None
     for c in cols:
-        term = F.coalesce(F.col(c).cast(READING_DECIMAL), F.lit(0).cast(READING_DECIMAL))
-        total = term if total is None else total + term
-    return total
+        kept = F.col(c).try_cast(READING_DECIMAL)
+        term = F.when(F.col(c).isNull(), F.lit(0).cast(READING_DECIMAL)).when(kept.cast("double") == F.col(c), kept)
+        exact = term if exact is None else exact + term
+        value = F.coalesce(F.col(c), F.lit(0.0))
+        plain = value if plain is None else plain + value
+    return exact, plain
+
+
+def _mean(exact, plain, n) -> F.Column:
+    """The exact mean; readings beyond the decimal's range or places are averaged as doubles."""
+    return F.coalesce((exact.cast(MEAN_DECIMAL) / n).cast("double"), plain / n)
 
 
 def main_subgroups(blocked: DataFrame) -> DataFrame:
     """Pool measured, blocked rows into points; points without a time are dropped."""
     rows = blocked.filter(F.col("block").isNotNull() & (F.col("n_readings") > 0))
+    exact, plain = _sums(READING_COLUMNS)
     per_row = rows.select(
         *SUBGROUP_KEY, "row_seq", "started_at", "lsl", "usl",
-        _decimal_sum(READING_COLUMNS).alias("row_sum"),
+        exact.alias("row_sum"), plain.alias("row_plain"),
         F.col("n_readings").cast("long").alias("row_n"),
         F.least(*READING_COLUMNS).alias("row_min"),
         F.greatest(*READING_COLUMNS).alias("row_max"),
@@ -55,7 +65,8 @@ def main_subgroups(blocked: DataFrame) -> DataFrame:
     agg = per_row.groupBy(*SUBGROUP_KEY).agg(
         F.min(F.struct("row_seq", "started_at")).alias("first"),
         F.sum("row_n").alias("n"),
-        F.sum("row_sum").alias("total"),
+        F.when(F.count("row_sum") == F.count("*"), F.sum("row_sum")).alias("total"),
+        F.sum("row_plain").alias("plain_total"),
         F.min("row_min").alias("lo"),
         F.max("row_max").alias("hi"),
         F.min_by("lsl", F.when(F.col("lsl").isNotNull(), F.col("row_seq"))).alias("lsl"),
@@ -66,7 +77,7 @@ def main_subgroups(blocked: DataFrame) -> DataFrame:
         F.col("first.row_seq").alias("first_seq"),
         F.col("first.started_at").alias("started_at"),
         "n",
-        (F.col("total").cast(MEAN_DECIMAL) / F.col("n")).cast("double").alias("xbar"),
+        _mean(F.col("total"), F.col("plain_total"), F.col("n")).alias("xbar"),
         (F.col("hi") - F.col("lo")).alias("r"),
         "lsl", "usl",
     ).filter(F.col("started_at").isNotNull())
@@ -86,7 +97,7 @@ def preassembly_subgroups(typed: DataFrame, line: str = PREASSEMBLY_LINE,
         F.coalesce(F.col("wire_type"), F.lit(missing_type)).alias("wire_type"),
         F.lit(line).alias("machine"), "cross_section", "started_at", "iso_year", "iso_week",
         F.lit(3).cast("long").alias("n"),
-        (_decimal_sum(READING_COLUMNS).cast(MEAN_DECIMAL) / F.lit(3)).cast("double").alias("xbar"),
+        _mean(*_sums(READING_COLUMNS), F.lit(3)).alias("xbar"),
         (F.greatest(*READING_COLUMNS) - F.least(*READING_COLUMNS)).alias("r"),
         "lsl", "usl",
     )

@@ -288,9 +288,9 @@ def selected_series_chart(spark: SparkSession, data_dir: str, line: str = "1", b
                           first_week=(2026, 10), last_week=(2026, 12)) -> DataFrame:
     """One chosen series over a week range: limits from the kept points, then signals."""
     pts = points(spark, data_dir)
-    chosen = pts.filter((F.col("line") == line) & (F.col("block") == block)
-                        & (F.col("wire_type") == wire_type)
-                        & (F.col("cross_section") == cross_section))
+    chosen = pts.filter(F.col("line").eqNullSafe(line) & F.col("block").eqNullSafe(block)
+                        & F.col("wire_type").eqNullSafe(wire_type)
+                        & F.col("cross_section").eqNullSafe(cross_section))
     kept = ser.week_range(chosen, first_week, last_week)
     lim = limits_from_points(kept)
     flagged = sig.rule_flags(sig.indexed_points(

@@ -26,7 +26,7 @@ def write_booking_csv(booking: DataFrame, path: str, header=BOOKING_CSV_HEADER)
         F.col("contact").alias(names[0]),
         F.col("pieces").alias(names[1]),
         F.col("lines").alias(names[2]),
-    ).orderBy(F.col(names[1]).desc()).coalesce(1)
+    ).repartition(1).sortWithinPartitions(F.col(names[1]).desc())
     (ordered.write.mode("overwrite")
      .option("sep", ";").option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').option("nullValue", "")

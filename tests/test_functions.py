@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from crimpstat.functions.labels import capability_class
-from crimpstat.functions.lines import REPORT, SPC, canonical_line
+from crimpstat.functions.lines import REPORT, SPC, with_canonical_line
 from crimpstat.functions.text import clean, num, parse_time
 
 
@@ -14,6 +14,11 @@ def one_col(spark, values, fn):
     return [r[0] for r in df.orderBy("i").select(fn(F.col("v"))).collect()]
 
 
+def lines(spark, values, variant):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    return [r["line"] for r in with_canonical_line(df, "v", "line", variant).orderBy("i").collect()]
+
+
 def test_clean(spark):
     cells = ["  K1 ", "\tK2\xa0", "", "nan", "None", "nan.0", "NaN", None, "a b"]
     assert one_col(spark, cells, clean) == ["K1", "K2", None, None, None, None, "NaN", None, "a b"]
@@ -36,7 +41,7 @@ def test_parse_time(spark):
 def test_line_aliases_spc(spark):
     cells = ["nacs-dc", "nac", "Uni_Inlet", "ccs/d", "HPC 365 uncooled", "hpc2", "preassy gen2",
              "preassy gen.3", "HPC 2.1", "preassy gen3", "1.0", "-", "gmc121", "NaN", " 2", None]
-    got = one_col(spark, cells, lambda c: canonical_line(c, SPC))
+    got = lines(spark, cells, SPC)
     assert got == ["NACS DC", "NACS", "INLET", "CCS D", "HPC UNCOOLED", "HPC 2.0", "PREASSY GEN 2",
                    "PREASSY GEN 3", "HPC 1.0", "PREASSY GEN3", "1 0", None, "GM C121", "NAN", "2",
                    None]
@@ -44,7 +49,7 @@ def test_line_aliases_spc(spark):
 
 def test_line_aliases_report(spark):
     cells = ["Nacs_dc", "gmc121", "GM-C121", "NaN", "NONE", "`", "1.0"]
-    got = one_col(spark, cells, lambda c: canonical_line(c, REPORT))
+    got = lines(spark, cells, REPORT)
     assert got == ["NACS DC", "GMC121", "GM C121", None, None, "`", "1 0"]
 
 
