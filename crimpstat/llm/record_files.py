@@ -9,8 +9,8 @@ A record is framed as
 
 all little-endian. The checksum is CRC-32, rotated right by 15 bits plus a
 constant, so that a payload that itself holds checksums is still guarded. A payload is a
-flag byte (1: the document has an id), the document id (signed 64-bit) and the
-token ids (unsigned 32-bit).
+flag byte (1: the document has an id), the bytes per token id (2 or 4), the
+document id (signed 64-bit) and the token ids (unsigned).
 
 Documents are sorted over the files by ascending id. Each task writes a file
 of its own name; the index table, which Spark commits once, names the files
@@ -22,6 +22,7 @@ from __future__ import annotations
 import struct
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from crimpstat.llm.tokens import tokenizer_path, worker_encoder
 from crimpstat.session import new_output_dir
 
 MASK_DELTA = 0xA282EAD8
-HEAD, TAIL, DOC = "<QI", "<I", "<?q"
+HEAD, TAIL, DOC = "<QI", "<I", "<?Bq"
 END_ID = 0
 INDEX_SCHEMA = ("part int, file string, doc_id long, offset long, n_bytes long, "
                 "start_in_file long, n_tokens long")
@@ -103,7 +104,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str | None = None,
                 rows = []
                 for key, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
                     ids = encoder.encode(value.as_py()) + end
-                    record = frame(struct.pack(DOC, key is not None, key or 0) + ids)
+                    record = frame(_payload(key, ids))
                     out.write(record)
                     rows.append((part, name, key, offset, len(record), start, len(ids) // 4))
                     offset += len(record)
@@ -140,9 +141,18 @@ def _record_batches(records):
             [pa.array(c, t) for c, t in zip(zip(*rows), RECORD_TYPES)], RECORD_NAMES)
 
 
-def _document(payload: bytes):
-    has_id, key = struct.unpack_from(DOC, payload)
-    return key if has_id else None, payload[struct.calcsize(DOC):]
+def _payload(key: int | None, ids: bytes) -> bytes:
+    """Token ids take two bytes each where all are small enough."""
+    values = np.frombuffer(ids, "<u4")
+    short = values.max(initial=0) < 1 << 16
+    return struct.pack(DOC, key is not None, 2 if short else 4, key or 0) + (values.astype("<u2").tobytes() if short else ids)
+
+
+def _document(payload: bytes) -> tuple[int | None, bytes]:
+    """Document id and 32-bit token ids of a payload."""
+    has_id, width, key = struct.unpack_from(DOC, payload)
+    ids = payload[struct.calcsize(DOC):]
+    return key if has_id else None, np.frombuffer(ids, "<u2").astype("<u4").tobytes() if width == 2 else ids
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
