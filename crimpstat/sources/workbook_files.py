@@ -1,16 +1,17 @@
 """Decode .xlsx / .xlsm workbook files into sheet cell rows, in parallel across files.
 
-Spark has no Excel source, so files are read with the ``binaryFile`` source and
-each task opens its workbooks with ``zipfile`` and ``xml.etree`` (a workbook is
-a zip of XML parts). One output row per non-empty sheet row:
-``(source_id, file_name, sheet, row_seq, cells)`` with ``row_seq`` the 0-based
-sheet row and ``cells`` the cell texts left to right (null for an empty cell,
-trailing empty cells cut) -- the same shape as ``sheet_rows``.
-
-Cell text: shared and inline strings as stored; booleans as ``TRUE``/``FALSE``;
-numbers in their shortest form, whole numbers without ``.0``; numbers in a date
-format as ``yyyy-MM-dd HH:mm:ss`` (1900 or 1904 date system); cached values of
-formulas. Files that cannot be opened produce no rows.
+Spark has no Excel source, so each task opens its workbooks with ``zipfile``
+and ``xml.etree`` (a workbook is a zip of XML parts). The result has one row
+per non-empty sheet row with ``row_seq`` the 0-based sheet row and ``cells``
+the cell texts left to right, as in ``sheet_rows``, and one status row per
+file. A file counts only as a whole: if any part of it cannot be read, it has
+a status with the error and no cells.
+
+Cell text: strings as stored; booleans as ``TRUE``/``FALSE``; numbers in their
+shortest decimal form, whole numbers without ``.0``; numbers in a date format
+as ``yyyy-MM-dd HH:mm:ss`` (1900 or 1904 date system); stored results of
+formulas. Error cells, empty texts and the usual spellings of a missing value
+are null.
 """
 
 from __future__ import annotations
@@ -19,17 +20,27 @@ import datetime as dt
 import io
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crimpstat.sinks.tables import write_and_read
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
-OUTPUT_SCHEMA = "source_id string, file_name string, sheet string, row_seq long, cells array<string>"
+OUTPUT_SCHEMA = ("source_id string, file_name string, error string, sheet string, row_seq long, "
+                 "cells array<string>")
+# Texts that stand for a missing value.
+MISSING_TEXTS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                 "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+BATCH_ROWS = 20_000
 # Built-in number formats that show dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
@@ -46,18 +57,22 @@ def _number_text(value: str) -> str:
     x = float(value)
     if x.is_integer() and abs(x) < 1e15:
         return str(int(x))
-    return repr(x)
+    return format(Decimal(repr(x)), "f")
 
 
 def _date_text(value: str, date1904: bool) -> str:
     base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
-    moment = base + dt.timedelta(days=float(value))
+    days = float(value)
+    if not date1904 and days < 60:
+        days += 1  # the 1900 system counts a 29 February 1900
+    moment = base + dt.timedelta(days=days)
     moment = moment.replace(microsecond=0) + dt.timedelta(seconds=round(moment.microsecond / 1e6))
     return moment.strftime("%Y-%m-%d %H:%M:%S")
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    """Plain or rich text without its phonetic reading."""
+    return "".join(t.text or "" for t in [*node.iterfind("m:t", NS), *node.iterfind("m:r/m:t", NS)])
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -79,7 +94,7 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return styles
 
 
-def decode_workbook(content: bytes, sheets=None):
+def decode_workbook(content: bytes, sheets=None, missing=MISSING_TEXTS):
     """Yield ``(sheet, row_seq, cells)`` for every non-empty row of the wanted sheets."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     book = ET.fromstring(zf.read("xl/workbook.xml"))
@@ -99,11 +114,14 @@ def decode_workbook(content: bytes, sheets=None):
         target = targets[sheet.get(f"{{{NS['r']}}}id")]
         part = target.lstrip("/") if target.startswith("/") else posixpath.normpath("xl/" + target)
         root = ET.fromstring(zf.read(part))
+        number = 0
         for row in root.iterfind("m:sheetData/m:row", NS):
+            number = int(row.get("r", number + 1))
             cells: dict[int, str] = {}
+            col = -1
             for c in row.iterfind("m:c", NS):
                 ref = _CELL_REF.match(c.get("r", ""))
-                col = _col_index(ref.group(1)) if ref else (max(cells) + 1 if cells else 0)
+                col = _col_index(ref.group(1)) if ref else col + 1
                 kind = c.get("t", "n")
                 v = c.find("m:v", NS)
                 if kind == "inlineStr":
@@ -115,43 +133,59 @@ def decode_workbook(content: bytes, sheets=None):
                     text = shared[int(v.text)]
                 elif kind == "b":
                     text = "TRUE" if v.text == "1" else "FALSE"
-                elif kind in ("str", "e"):
+                elif kind == "e":
+                    text = None
+                elif kind in ("str", "d"):
                     text = v.text
                 elif int(c.get("s", "0")) in date_styles:
                     text = _date_text(v.text, date1904)
                 else:
                     text = _number_text(v.text)
-                if text is not None and text != "":
+                if text is not None and text not in missing:
                     cells[col] = text
             if cells:
                 width = max(cells) + 1
-                yield name, int(row.get("r")) - 1, [cells.get(i) for i in range(width)]
+                yield name, number - 1, [cells.get(i) for i in range(width)]
+
+
+#: What damaged, encrypted and foreign files raise while they are read.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, ET.ParseError, ValueError, LookupError, TypeError,
+              OverflowError, ArithmeticError, RuntimeError, NotImplementedError, EOFError, AttributeError, OSError)
+
 
+def _decode_partition(sheets, missing):
+    columns = ["source_id", "file_name", "error", "sheet", "row_seq", "cells"]
 
-def _decode_partition(sheets):
     def run(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                file_name = posixpath.basename(path)
-                source_id = posixpath.splitext(file_name)[0]
+                name = posixpath.basename(path)
                 try:
-                    for sheet, row_seq, cells in decode_workbook(bytes(content), sheets):
-                        out.append((source_id, file_name, sheet, row_seq, cells))
-                except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
-                    continue
-            yield pd.DataFrame(out, columns=["source_id", "file_name", "sheet", "row_seq", "cells"])
+                    rows, error = [(path, name, None, *r) for r in decode_workbook(bytes(content), sheets, missing)], None
+                except UNREADABLE as problem:
+                    rows, error = [], type(problem).__name__
+                rows.append((path, name, error, None, None, None))
+                for at in range(0, len(rows), BATCH_ROWS):
+                    yield pd.DataFrame(rows[at:at + BATCH_ROWS], columns=columns).astype({"row_seq": "Int64"})
     return run
 
 
-def read_workbook_files(spark: SparkSession, folder: str, sheets=None,
-                        pattern: str = "*.xls[xm]") -> DataFrame:
-    """Sheet cell rows of every workbook file in ``folder`` (one task handles whole files).
+def decode_files(files: DataFrame, out_dir: str, sheets=None, missing=MISSING_TEXTS) -> tuple[DataFrame, DataFrame]:
+    """Decode a table (path, content) of workbook files; return cell rows and one status row per file.
 
-    ``source_id`` is the file name without its extension.
+    ``source_id`` is the whole path, since equal file names occur in several folders.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    spark = files.sparkSession
     wanted = None if sheets is None else list(sheets)
-    return files.mapInPandas(_decode_partition(wanted), OUTPUT_SCHEMA)
+    decoded = write_and_read(spark, files.select("path", "content").mapInPandas(
+        _decode_partition(wanted, tuple(missing)), OUTPUT_SCHEMA), f"{out_dir}/decoded")
+    status = decoded.filter(F.col("sheet").isNull()).select(
+        "source_id", "file_name", F.when(F.col("error").isNull(), "read").otherwise("unreadable").alias("status"), "error")
+    cells = decoded.filter(F.col("sheet").isNotNull()).select("source_id", "file_name", "sheet", "row_seq", "cells")
+    return cells, write_and_read(spark, status, f"{out_dir}/file_status")
+
+
+def folder_files(spark: SparkSession, folder: str, pattern: str = "*.xls[xm]") -> DataFrame:
+    """The workbook files below a folder, as the table that :func:`decode_files` takes."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(folder).select("path", "content"))

@@ -1,32 +1,11 @@
-"""Builds .xlsx workbooks from sheet_rows so the file decoder has real files to read.
-
-The test data holds workbooks only in cell form. This writes one .xlsx per
-source (both sheets as present), distributed over Spark tasks, into a fresh
-folder below spark.checkpoint.dir, then runs the library's decoder on it.
-"""
+"""Builds small .xlsx files from cell texts, for tests of the workbook decoder."""
 
 from __future__ import annotations
 
 import io
-import os
-import sys
 import zipfile
 from xml.sax.saxutils import escape
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-
-from crimpstat.session import new_output_dir
-from crimpstat.sources.tables import read_sheet_rows
-from crimpstat.sources import workbook_files as decoder
-from crimpstat.sources.workbook_files import read_workbook_files
-
-# Python workers may start outside the repository folder, where neither this
-# module nor the decoder is importable: ship both with the tasks by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(decoder)
-
 CONTENT_TYPES = """<?xml version="1.0" encoding="UTF-8"?>
 <Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">
 <Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
@@ -108,24 +87,3 @@ def build_workbook(sheets: dict) -> bytes:
         zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{M}">' + "".join(
             f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in shared) + "</sst>")
     return buf.getvalue()
-
-
-def write_workbooks(spark: SparkSession, sheet_rows: DataFrame, folder: str) -> None:
-    """One .xlsx per source, written by the task that holds that source's rows."""
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        source = pdf["source_id"].iloc[0]
-        sheets: dict = {}
-        for sheet, row_seq, cells in zip(pdf["sheet"], pdf["row_seq"], pdf["cells"]):
-            sheets.setdefault(sheet, []).append((int(row_seq), [None if c is None else str(c) for c in cells]))
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, f"{source}.xlsx"), "wb") as fh:
-            fh.write(build_workbook(sheets))
-        return pd.DataFrame({"source_id": [source], "rows": [len(pdf)]})
-
-    sheet_rows.groupBy("source_id").applyInPandas(write, "source_id string, rows long").collect()
-
-
-def workbook_file_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    folder = new_output_dir(spark, "workbook_files")
-    write_workbooks(spark, read_sheet_rows(spark, sf_dir), folder)
-    return read_workbook_files(spark, folder)
