@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crimpstat.functions.lines import REPORT
 from crimpstat.operators.lines import canonicalize_lines
 from crimpstat.functions.text import clean, num, parse_time, reading_count, strip_ws
-from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill
+from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, by_sheet_bucket, forward_fill
 from crimpstat.operators.ranking import competition_rank
 from crimpstat.profile import (
     EMPTY_TOKENS, MISSING_CONTACT_LABEL, PIECES_PER_SAMPLE, PREASSEMBLY_LINE, REPORT_DROPPED_LINES,
@@ -34,7 +34,7 @@ ORDER_COLUMNS = ("source_id", "order_id", "line", "started_at", "day", "contacts
 def accounting_rows(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
                     bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Main-log rows as the accounting report sees them (filled, junk lines dropped)."""
-    typed = raw.select(
+    typed = by_sheet_bucket(raw, bucket_rows=bucket_rows).select(
         "source_id", "row_seq",
         clean("order_id").alias("order_id"),
         F.col("line").alias("raw_line"),
@@ -43,7 +43,8 @@ def accounting_rows(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
         clean("contact").alias("contact"),
         reading_count([num("h_pull"), num("h_micro"), num("h_visual")]).alias("n_readings"),
     )
-    typed = canonicalize_lines(typed, "raw_line", "line", REPORT).drop("raw_line")
+    typed = canonicalize_lines(typed, "raw_line", "line", REPORT,
+                               spellings=raw.select(F.col("line").alias("raw_line"))).drop("raw_line")
     filled = forward_fill(typed, ["order_id", "line"], bucket_rows=bucket_rows, keep_bucket=True)
     kept = filled.filter(F.coalesce(~F.col("line").isin(*dropped_lines), F.lit(True)))
     timed = kept.withColumn("started_at", parse_time("started_raw")).drop("started_raw")

@@ -7,8 +7,9 @@ whole sheet into one task. Here rows are cut into buckets of consecutive
 1. fill within each (group, bucket) with a window partitioned by both;
 2. take each bucket's last non-null values from its last row;
 3. carry those values over later buckets on that small per-bucket table;
-4. join the carry back on (group, bucket), which reuses the partitioning of
-   step 1, and ``coalesce``.
+4. join the carry, one row per bucket, back on (group, bucket) and ``coalesce``.
+
+The rows of step 1 are written once, so the log is read and typed once.
 
 The result equals the single-window fill for every bucket size.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crimpstat.operators.keys import join_on
+from crimpstat.session import new_output_dir
+from crimpstat.sinks.tables import write_and_read
 
 DEFAULT_BUCKET_ROWS = 1 << 16
 
@@ -26,6 +29,11 @@ DEFAULT_BUCKET_ROWS = 1 << 16
 BUCKET = "__fill_bucket"
 
 
+def by_sheet_bucket(raw: DataFrame, order: str = "row_seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Deal raw rows out as the fill needs them, so that typing their cells runs in parallel too."""
+    return raw.repartition("source_id", F.floor(F.col(order) / F.lit(bucket_rows)))
+
+
 def forward_fill(df: DataFrame, cols, group=("source_id",), order: str = "row_seq",
                  bucket_rows: int = DEFAULT_BUCKET_ROWS, keep_bucket: bool = False) -> DataFrame:
     """Replace nulls in ``cols`` by the nearest earlier non-null value of the same group.
@@ -49,6 +57,10 @@ def forward_fill(df: DataFrame, cols, group=("source_id",), order: str = "row_se
                      *[F.last(c, ignorenulls=True).over(w_local).alias(c) for c in cols],
                      (F.col(order) == F.max(order).over(part)).alias("__last_in_bucket"))
 
+    # Written once: the rows and the bucket tails both read it.
+    spark = df.sparkSession
+    local = write_and_read(spark, local, f"{new_output_dir(spark, 'fill')}/rows")
+
     # The last row of a bucket holds the bucket's last non-null values; carry
     # them over later buckets on this table of one row per bucket.
     tails = local.filter("__last_in_bucket").select(
@@ -59,8 +71,6 @@ def forward_fill(df: DataFrame, cols, group=("source_id",), order: str = "row_se
         *group, bucket,
         *[F.last(f"__tail_{c}", ignorenulls=True).over(w_carry).alias(f"__carry_{c}") for c in cols])
 
-    # Plain equi-keys: the rows stay partitioned by (group, bucket) from the local
-    # window, so the join adds no shuffle of the rows (the carry side is small).
     joined = join_on(local, carry, group + [bucket], "left")
     out_cols = list(df.columns)
     if keep_bucket and bucket not in out_cols:

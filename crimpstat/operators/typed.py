@@ -16,7 +16,7 @@ from crimpstat.functions.lines import SPC
 from crimpstat.operators.lines import canonicalize_lines
 from crimpstat.functions.text import clean, num, parse_time, reading_count
 from crimpstat.operators.accounting import booking_contact
-from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill
+from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, by_sheet_bucket, forward_fill
 
 TYPED_MAIN_COLUMNS = (
     "source_id", "row_seq", "order_id", "line", "started_at", "wire_type", "contact", "machine",
@@ -54,10 +54,10 @@ def typed_main_log(raw: DataFrame) -> DataFrame:
 
 def filled_main_log(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Control-chart view: fill order, raw line and time per sheet, then canonicalise the line."""
-    typed = typed_main_log(raw)
+    typed = typed_main_log(by_sheet_bucket(raw, bucket_rows=bucket_rows))
     filled = forward_fill(typed, ["order_id", "line", "started_at"], bucket_rows=bucket_rows)
     named = canonicalize_lines(filled.withColumnRenamed("line", "__clean_line"), "__clean_line",
-                               "line", SPC, spellings=typed.select(F.col("line").alias("__clean_line")))
+                               "line", SPC, spellings=raw.select(clean("line").alias("__clean_line")))
     return (named
             .withColumns(calendar_columns("started_at"))
             .select(*FILLED_MAIN_COLUMNS))
@@ -65,7 +65,7 @@ def filled_main_log(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> D
 
 def preassembly_rows(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Typed, filled pre-assembly rows plus the booking form of the contact."""
-    typed = raw.select(
+    typed = by_sheet_bucket(raw, bucket_rows=bucket_rows).select(
         "source_id", "row_seq",
         clean("order_id").alias("order_id"),
         parse_time("started_at").alias("started_at"),
