@@ -172,6 +172,7 @@ def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_private_data(read_table(spark, data_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    of_kind = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long")
+    counts = [of_kind(k).alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

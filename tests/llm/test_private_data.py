@@ -1,9 +1,10 @@
 """Personal data against the plain patterns. All addresses and numbers are made up for the test."""
 
+import hashlib
 import random
 import re
 
-from crimpstat.llm.private_data import KINDS, find_private_data, find_spans, sanitise
+from crimpstat.llm.private_data import KINDS, document_private_data, find_private_data, find_spans, sanitise
 
 
 def luhn(d):
@@ -50,3 +51,13 @@ def test_words_that_reveal_an_entity(spark):
 
 def test_empty_table(spark):
     assert find_private_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_published_columns(spark, tmp_path):
+    texts = [None, "", "ann@example.org or 10.0.0.1", "card 4111 1111 1111 1111, phone +1 555 010 0199"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in document_private_data(spark, str(tmp_path)).collect():
+        spans = plain(texts[r["doc_id"]] or "")
+        listed = ",".join(f"{k}:{a}:{b}" for a, b, k in spans)
+        assert [r[f"n_{k}"] for k in KINDS] == [sum(s[2] == k for s in spans) for k in KINDS]
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest() and r["spans"] == listed
