@@ -12,12 +12,13 @@ import os
 import re
 import sys
 import types
-from array import array
 
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
+#: How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
 _CUT = re.compile(r" (?=\S)")
 
 
@@ -27,7 +28,12 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian 32-bit ids, remembering at most ``keep`` words."""
+    """Encodes texts to little-endian 32-bit ids, remembering at most ``keep`` words.
+
+    All new words of a text are encoded in one call. In a byte-level vocabulary
+    only the first token of a word holds its leading space, so those tokens
+    tell where each word's ids begin.
+    """
 
     def __init__(self, path: str, keep: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -36,10 +42,22 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.keep = keep
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+    def _learn(self, first: str, new: list[str]) -> bytes:
+        """Remember the ids of ``new`` words, none with a space, and return those of ``first``."""
+        ids = self._ids(" ".join([first, *new]))
+        starts = (np.flatnonzero(self.begins[ids]) * ID_TYPE.itemsize).tolist()
+        data = ids.tobytes()
+        starts.append(len(data))
+        self.words.update((w, data[a:b]) for w, a, b in zip(new, starts[:-1], starts[1:], strict=True))
+        return data[:starts[0]]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as bytes; null and empty texts have none."""
@@ -47,17 +65,23 @@ class TextEncoder:
             return b""
         first, *rest = text.split(" ")
         found = list(map(self.words.get, rest))
-        if None in found:
-            new = {w for w, ids in zip(rest, found) if ids is None}
-            if any(not w or w[0].isspace() for w in new):
-                first, *rest = _CUT.split(text)
-                new = set(rest).difference(self.words)
-            if len(self.words) + len(new) > self.keep:
-                self.words.clear()
-                new = set(rest)
-            self.words.update(zip(new, self._ids([" " + w for w in new])))
-            found = map(self.words.__getitem__, rest)
-        return self._ids([first])[0] + b"".join(found)
+        new = {w for w, ids in zip(rest, found) if ids is None} if None in found else set()
+        if any(not w or w[0].isspace() for w in new):
+            first, *rest = _CUT.split(text)
+            new = set(rest).difference(self.words)
+        if len(self.words) + len(new) > self.keep:
+            self.words.clear()
+            new = set(rest)
+        spaced = {w for w in new if " " in w}
+        for w in spaced:
+            self.words[w] = self._ids(" " + w).tobytes()
+        new = list(new - spaced)
+        if " " in first:
+            start = self._ids(first).tobytes()
+            self._learn("", new)
+        else:
+            start = self._learn(first, new)
+        return start + b"".join(map(self.words.__getitem__, rest))
 
 
 def worker_encoder(path: str) -> TextEncoder:
