@@ -131,6 +131,33 @@ def shift_assignments(orders: DataFrame, shifts=DEFAULT_SHIFTS) -> DataFrame:
         .withColumn("shift", F.col("__c.shift")).drop("__c")
 
 
+# Shifts that share no instant: eight hours each, the first from 06:00.
+FIRST_SHIFT_HOUR, SHIFT_HOURS = 6, 8
+SHIFT_LABELS = ("06-14", "14-22", "22-06")
+
+
+def in_exclusive_shift(orders: DataFrame) -> DataFrame:
+    """Each timed order with its one (shift_day, shift), start included and end excluded."""
+    since = F.col("started_at") - F.make_dt_interval(hours=F.lit(FIRST_SHIFT_HOUR))
+    number = F.floor(F.hour(since) / SHIFT_HOURS).cast("int") + 1
+    return orders.filter(F.col("started_at").isNotNull()).withColumns({
+        "shift_day": F.to_date(since),
+        "shift": F.element_at(F.array(*[F.lit(x) for x in SHIFT_LABELS]), number)})
+
+
+def shift_key_figures(orders: DataFrame, preassembly_orders: DataFrame) -> DataFrame:
+    """Key figures of every shift with an order of either sheet; a sheet without one counts 0."""
+    figures = ("pieces", "sets", "contacts")
+    key = ("shift_day", "shift")
+    main = in_exclusive_shift(orders).select(*key, "line", *figures)
+    pre = in_exclusive_shift(preassembly_orders).select(*key, *[F.col(c).alias(f"pre_{c}") for c in figures])
+    both = main.unionByName(pre, allowMissingColumns=True)
+    total = {c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for f in figures for c in (f, f"pre_{f}")}
+    return both.groupBy(*key).agg(
+        *[total[c] for c in figures], F.count_distinct("line").alias("lines"),
+        *[total[f"pre_{c}"] for c in figures])
+
+
 def daily_shift_pieces(orders: DataFrame, shifts=DEFAULT_SHIFTS) -> DataFrame:
     """Orders, contacts and pieces per (shift_day, shift)."""
     return shift_assignments(orders, shifts).groupBy("shift_day", "shift").agg(

@@ -48,11 +48,14 @@ def deviation_columns() -> dict:
 
 
 def indexed_points(points: DataFrame, limits: DataFrame, keys=SERIES,
-                   limit_columns=("center", "ucl_x", "lcl_x", "ucl_r")) -> DataFrame:
-    """Points with their series' limits and 0-based time position ``idx``."""
+                   limit_columns=("center", "ucl_x", "lcl_x", "ucl_r"), how: str = "inner") -> DataFrame:
+    """Points with their series' limits and 0-based time position ``idx``.
+
+    With ``how="left"``, points of a series without limits are kept with null limits.
+    """
     keys = list(keys)
     lim = limits.select(*keys, *limit_columns)
-    joined = join_on(points, lim, keys, "inner", null_safe=keys)
+    joined = join_on(points, lim, keys, how, null_safe=keys)
     return sequence_positions(joined, keys, TIME_ORDER, hour_bucket("started_at"), "idx",
                               null_safe=keys)
 

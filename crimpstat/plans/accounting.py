@@ -65,7 +65,7 @@ def duplicate_sample_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main-log booking list: pieces per contact with its lines and rank."""
-    return acc.booking_list(accounting_tables(read_main_log(spark, data_dir)).samples)
+    return acc.booking_list(sample_accounting_samples(spark, data_dir))
 
 
 def booking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def booking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the booking list as the ERP CSV, read it back and check its row count."""
-    booking = acc.booking_list(accounting_tables(read_main_log(spark, data_dir)).samples)
+    booking = acc.booking_list(sample_accounting_samples(spark, data_dir))
     out = new_output_dir(spark, "booking_csv")
     written = write_and_read(spark, booking, f"{out}/booking")
     path = write_booking_csv(written, f"{out}/csv")

@@ -43,37 +43,55 @@ def _side_by_side(one: DataFrame, other: DataFrame) -> DataFrame:
     return a.join(b, "__one").drop("__one")
 
 
-def monthly_production_report(spark: SparkSession, data_dir: str, month: str = "2026-03",
-                              lines=None) -> DataFrame:
-    """Line summary of one month, with booking list, daily trend, key figures and
-    pre-assembly figures written beside it as a report bundle."""
-    out = new_output_dir(spark, f"monthly_report_{month}")
-    tables = run_sample_accounting(spark, read_main_log(spark, data_dir), f"{out}/accounting")
-    period = periods.month(month)
+def write_report(raw_main: DataFrame, raw_pre: DataFrame, period: periods.Period, out: str,
+                 lines=None, with_trend: bool = True, with_rank: bool = True) -> DataFrame:
+    """Write the report of one period below ``out`` and return its line summary.
+
+    The whole log is accounted for first. Every report holds line_summary,
+    booking_list, key_figures and preassembly_figures; with a trend also
+    daily_trend and trend_statistics.
+    """
+    spark = raw_main.sparkSession
+    tables = run_sample_accounting(spark, raw_main, f"{out}/accounting")
     orders = periods.in_lines(periods.in_period(tables.orders, period), lines)
     samples = periods.in_lines(periods.in_period(tables.samples, period), lines)
-    summary = write_and_read(spark, report.line_summary(orders), f"{out}/line_summary")
+    summary = write_and_read(spark, report.line_summary(orders, with_rank), f"{out}/line_summary")
     write_table(acc.booking_list(samples), f"{out}/booking_list")
-    write_table(report.daily_trend(orders), f"{out}/daily_trend")
     write_table(report.report_kpis(orders).drop("orders"), f"{out}/key_figures")
-    pre_rows = preassembly_rows(read_preassembly_log(spark, data_dir))
+    pre_rows = preassembly_rows(raw_pre)
     write_table(preassembly_month_figures(pre_rows, acc.preassembly_orders(pre_rows), period),
                 f"{out}/preassembly_figures")
+    if with_trend:
+        trend = write_and_read(spark, report.daily_trend(orders), f"{out}/daily_trend")
+        write_table(report.trend_stats(trend), f"{out}/trend_statistics")
     return summary
 
 
+def monthly_production_report(spark: SparkSession, data_dir: str, month: str = "2026-03",
+                              lines=None) -> DataFrame:
+    """Line summary of one month; the full report is written beside it."""
+    return write_report(read_main_log(spark, data_dir), read_preassembly_log(spark, data_dir),
+                        periods.month(month), new_output_dir(spark, f"monthly_report_{month}"), lines)
+
+
+def range_production_report(spark: SparkSession, data_dir: str, first: str = "2025-12-15",
+                            last: str = "2026-01-15", lines=None) -> DataFrame:
+    """Line summary of the days ``first`` to ``last``; the full report is written beside it."""
+    return write_report(read_main_log(spark, data_dir), read_preassembly_log(spark, data_dir),
+                        periods.date_range(first, last), new_output_dir(spark, f"range_report_{first}"), lines)
+
+
 def shift_production_report(spark: SparkSession, data_dir: str, day: str = "2026-03-03",
                             start: str = "06:00", end: str = "14:00", lines=None) -> DataFrame:
-    """Line summary of one shift (both edges inclusive), with its booking list written beside it."""
-    out = new_output_dir(spark, f"shift_report_{day}")
-    tables = run_sample_accounting(spark, read_main_log(spark, data_dir), f"{out}/accounting")
-    period = periods.shift(day, start, end)
-    orders = periods.in_lines(periods.in_period(tables.orders, period), lines)
-    samples = periods.in_lines(periods.in_period(tables.samples, period), lines)
-    summary = write_and_read(spark, report.line_summary(orders, with_rank=False),
-                             f"{out}/line_summary")
-    write_table(acc.booking_list(samples), f"{out}/booking_list")
-    return summary
+    """Line summary of one shift (both edges inclusive); its report, without a trend, is written beside it."""
+    return write_report(read_main_log(spark, data_dir), read_preassembly_log(spark, data_dir),
+                        periods.shift(day, start, end), new_output_dir(spark, f"shift_report_{day}"), lines,
+                        with_trend=False, with_rank=False)
+
+
+def shift_key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key figures of both sheets per shift, every order in exactly one shift, so that totals add up."""
+    return report.shift_key_figures(_orders(spark, data_dir), _preassembly_orders(spark, data_dir))
 
 
 def night_shift_orders(spark: SparkSession, data_dir: str, day: str = "2026-03-04",
@@ -111,8 +129,12 @@ def preassembly_month_kpis(spark: SparkSession, data_dir: str, month: str = "202
 
 def preassembly_period_booking(spark: SparkSession, data_dir: str, month: str = "2026-03") -> DataFrame:
     """Pre-assembly booking list restricted to the orders of a period."""
-    rows = preassembly_rows(read_preassembly_log(spark, data_dir))
-    orders = periods.in_period(acc.preassembly_orders(rows), periods.month(month))
+    return preassembly_booking_of(read_preassembly_log(spark, data_dir), periods.month(month))
+
+
+def preassembly_booking_of(raw_pre: DataFrame, period: periods.Period) -> DataFrame:
+    rows = preassembly_rows(raw_pre)
+    orders = periods.in_period(acc.preassembly_orders(rows), period)
     kept = join_on(rows.filter(F.col("order_id").isNotNull()),
                    orders.select("source_id", "order_id"), ["source_id", "order_id"], "left_semi")
     return acc.preassembly_booking(kept)

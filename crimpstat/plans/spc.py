@@ -59,9 +59,10 @@ def preassembly_points_of(raw_pre: DataFrame) -> DataFrame:
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All chart points of both logs (lazy)."""
-    return union_points(main_points(read_main_log(spark, data_dir)),
-                        preassembly_points_of(read_preassembly_log(spark, data_dir)))
+    """All chart points of both logs, written once and shared by every step that needs them."""
+    pts = union_points(main_points(read_main_log(spark, data_dir)),
+                       preassembly_points_of(read_preassembly_log(spark, data_dir)))
+    return write_and_read(spark, pts, f"{new_output_dir(spark, 'chart_points')}/subgroups")
 
 
 @dataclass
@@ -159,7 +160,7 @@ def spc_signals_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_log_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals and capability of main-log points, limits from main-log points alone."""
-    pts = main_points(read_main_log(spark, data_dir))
+    pts = main_log_subgroups(spark, data_dir)
     limits = limits_from_points(pts)
     flagged = sig.rule_flags(
         sig.indexed_points(pts, limits, limit_columns=("center", "ucl_x", "ucl_r", "capability")))
@@ -291,15 +292,51 @@ def selected_series_chart(spark: SparkSession, data_dir: str, line: str = "1", b
     chosen = pts.filter(F.col("line").eqNullSafe(line) & F.col("block").eqNullSafe(block)
                         & F.col("wire_type").eqNullSafe(wire_type)
                         & F.col("cross_section").eqNullSafe(cross_section))
-    kept = ser.week_range(chosen, first_week, last_week)
-    lim = limits_from_points(kept)
+    return week_charts(chosen, first_week, last_week).select(
+        "origin", "source_id", "first_seq", "started_at", "idx", "xbar", "r", "center", "ucl_x",
+        "lcl_x", "ucl_r", "signal", "severity", "range_breach", "cpk")
+
+
+def week_charts(pts: DataFrame, first_week, last_week) -> DataFrame:
+    """Charts of every given series over a week range, limits from the kept points alone."""
+    kept = ser.week_range(pts, first_week, last_week)
     flagged = sig.rule_flags(sig.indexed_points(
-        kept, lim, limit_columns=("center", "ucl_x", "lcl_x", "ucl_r", "cpk")))
-    out = flagged.withColumn("signal", sig.first_signal())
-    out = out.withColumn("severity", sig.severity("signal"))
-    return out.select("origin", "source_id", "first_seq", "started_at", "idx", "xbar", "r",
-                      "center", "ucl_x", "lcl_x", "ucl_r", "signal", "severity", "range_breach",
-                      "cpk")
+        kept, limits_from_points(kept),
+        limit_columns=("center", "ucl_x", "lcl_x", "ucl_r", "cpk", "capability")))
+    return flagged.withColumn("signal", sig.first_signal()).withColumn("severity", sig.severity("signal"))
+
+
+def week_range_charts(spark: SparkSession, data_dir: str, first_week=(2026, 10),
+                      last_week=(2026, 12)) -> DataFrame:
+    """Charts over a week range of every series the catalog offers."""
+    pts = points(spark, data_dir)
+    offered = join_on(pts, ser.series_catalog(pts), SERIES, "left_semi", null_safe=SERIES)
+    return week_charts(offered, first_week, last_week).select(
+        "origin", "source_id", "first_seq", *SERIES, "started_at", "idx", "xbar", "r", "center",
+        "ucl_x", "lcl_x", "ucl_r", "signal", "severity", "range_breach", "cpk", "capability")
+
+
+def judge_later_points(pts: DataFrame, cut: str, out: str) -> DataFrame:
+    """Signals of the points from ``cut`` on, against limits of the earlier points.
+
+    The frozen limits are written below ``out``. Run rules look back over later
+    points only. A series without earlier points has neither limits nor signals.
+    """
+    moment = F.lit(cut).cast("timestamp_ntz")
+    limits = write_and_read(pts.sparkSession, limits_from_points(pts.filter(F.col("started_at") < moment)),
+                            f"{out}/frozen_limits")
+    flagged = sig.rule_flags(sig.indexed_points(pts.filter(F.col("started_at") >= moment), limits, how="left"))
+    known = F.col("center").isNotNull()
+    return (flagged.withColumn("signal", F.when(known, sig.first_signal()))
+            .withColumn("severity", F.when(known, sig.severity("signal"))))
+
+
+def frozen_limit_signals(spark: SparkSession, data_dir: str, cut: str = "2026-03-01 00:00:00") -> DataFrame:
+    """New production judged by the limits of an earlier period, which a drift cannot widen."""
+    flagged = judge_later_points(points(spark, data_dir), cut, new_output_dir(spark, "frozen_limits"))
+    return flagged.select(
+        "origin", "source_id", "first_seq", *SERIES, "order_id", "started_at", "idx", "xbar", "r",
+        "center", "ucl_x", "lcl_x", "ucl_r", "signal", "severity", "range_breach")
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
