@@ -17,19 +17,18 @@ from crimpstat.llm.common import read_table, saved, without
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told, i.e. null texts and texts without a letter."""
     found = languages.identify(docs, languages.train(docs))
-    return without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN).select("doc_id"))
+    return without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN).select("row_key"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near duplicates."""
-    found = near_duplicates.join_similar(docs)
-    return without(docs, found.where("doc_id != class_id").select("doc_id"))
+    return near_duplicates.one_of_each(docs)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = phrase_index.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(docs, found.where(F.size("spans") > 0).select("doc_id"))
+    return without(docs, found.where(F.size("spans") > 0).select("doc_key"))
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

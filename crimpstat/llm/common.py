@@ -34,10 +34,15 @@ def lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def without(docs: DataFrame, rejected: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` without those whose id is in the first column of ``rejected``."""
-    ids = saved(rejected.toDF("_rejected").distinct(), "rejected")
-    return docs.join(lookup(ids), F.col(doc_id) == F.col("_rejected"), "left_anti")
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """Names a row by its id and text, as ids alone may be null or repeat."""
+    return F.xxhash64(F.col(doc_id), F.col(text))
+
+
+def without(docs: DataFrame, rejected: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` is in the only column of ``rejected``."""
+    keys = saved(rejected.toDF("_rejected").distinct(), "rejected")
+    return docs.join(lookup(keys), row_key(doc_id, text) == F.col("_rejected"), "left_anti")
 
 
 def held_out(doc_id: Column, parts: int) -> Column:

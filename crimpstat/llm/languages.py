@@ -16,13 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimpstat.llm.common import bounded_sample, held_out, read_table
+from crimpstat.llm.common import bounded_sample, held_out, read_table, row_key
 from crimpstat.llm.linear import WIDTH, least_squares, ngram_shares
 
 UNKNOWN = "und"
 #: Labelled documents that the bit classifiers are fitted on.
 TRAINING_ROWS = 3000
-PREDICTION = "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean"
+PREDICTION = "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean, row_key long"
 
 
 @dataclass
@@ -90,7 +90,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
 
 def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id", text: str = "text",
              margin: float = 0.2) -> DataFrame:
-    """Language, score and ambiguity flag of every document.
+    """Language, score, ambiguity flag and row_key of every document.
 
     Null texts, texts without a letter and all texts of an untrained model are
     ``und`` with score 0. A text is ambiguous if its best language leads the
@@ -109,13 +109,14 @@ def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id
                 rest = np.delete(shares, best).max(initial=0.0)
                 found.append((model.languages[best], float(shares[best]), bool(shares[best] - rest < margin)))
             out = pd.DataFrame(found, columns=["lang_pred", "score", "ambiguous"])
-            yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
+            yield pd.concat([batch[["doc_id", "held_out", "row_key"]].reset_index(drop=True), out], axis=1)
 
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), held_out(F.col(doc_id), 4).alias("held_out"),
-                        F.col(text).alias("text")).mapInPandas(predict, PREDICTION))
+                        row_key(doc_id, text).alias("row_key"), F.col(text).alias("text"))
+            .mapInPandas(predict, PREDICTION))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document."""
     docs = read_table(spark, data_dir, "documents")
-    return identify(docs, train(docs))
+    return identify(docs, train(docs)).drop("row_key")

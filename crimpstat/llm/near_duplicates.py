@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimpstat.llm.common import lookup, read_table, saved
+from crimpstat.llm.common import lookup, read_table, row_key, saved, without
 from crimpstat.llm.components import connected
 
 RUN = 5
@@ -156,7 +156,7 @@ def run_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"],
                                 "node": pd.array(nodes, "Int64"), "bands": bands})
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"),
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), row_key(doc_id, text).alias("row_key"),
                        F.col(text).alias("text")).mapInPandas(build, SETS)
 
 
@@ -217,11 +217,12 @@ def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: doc_id, class_id, n_links and copies.
+    """One row per document: doc_id, class_id, n_links, copies, row_key and leads.
 
     ``class_id`` is the least id among all documents that links connect,
     ``n_links`` how many other documents are this similar to this one, and
-    ``copies`` how many of those hold the same runs.
+    ``copies`` how many of those hold the same runs. ``leads`` marks the row of
+    each class that stands for it, the one with the least id.
 
     Texts of fewer than five words are one run. Null texts and texts without
     words are linked to nothing. Repeated rows are copies. An empty table gives
@@ -229,7 +230,8 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", th
     """
     sets = saved(run_sets(docs, doc_id, text), "run-sets")
     nodes = (sets.where(F.col("node").isNotNull()).groupBy("node")
-             .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct("row_key", "bands")).alias("one")))
+             .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct(
+                 F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "bands")).alias("one")))
     nodes = saved(nodes.select("node", "copies", "first_id", "one.row_key", "one.bands"), "run-nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
@@ -237,22 +239,35 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", th
     groups = saved(groups.withColumnRenamed("root", "group"), "candidate-groups")
     sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
     chosen = saved(groups.join(sizes, "group").join(nodes.select("node", "copies", "row_key"), "node"), "candidates")
-    texts = docs.select(F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"), F.col(text).alias("text"))
+    texts = docs.select(row_key(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     members = texts.join(lookup(chosen), "row_key").dropDuplicates(["node"])
     found = saved(compare_groups(members, threshold), "links")
     roots = connected(found.select(F.col("node").alias("u"), F.col("root").alias("v")))
     linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
-    known = nodes.select("node", "copies", "first_id").join(linked, "node", "left").join(roots, "node", "left")
+    known = nodes.select("node", "copies", "first_id", "row_key").join(linked, "node", "left").join(roots, "node", "left")
     known = saved(known.withColumn("root", F.coalesce("root", "node")), "linked-nodes")
-    classes = known.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    classes = known.groupBy("root").agg(F.min("first_id").alias("class_id"), F.min(F.struct(
+        F.col("first_id").isNull().alias("unnamed"), "first_id", "row_key")).alias("lead"))
     per_node = known.join(classes, "root").select(
         "node", "class_id", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        (F.col("copies") - 1).alias("copies"))
-    return sets.select("doc_id", "node").join(per_node, "node", "left").select(
+        (F.col("copies") - 1).alias("copies"), F.col("lead.row_key").alias("lead"))
+    return sets.select("doc_id", "node", "row_key").join(per_node, "node", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("copies", F.lit(0)).alias("copies"))
+        F.coalesce("copies", F.lit(0)).alias("copies"), "row_key",
+        F.coalesce(F.col("row_key") == F.col("lead"), F.lit(True)).alias("leads"))
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with one row of each class of near duplicates; of equal rows one stays."""
+    rows = saved(join_similar(docs, doc_id, text, threshold).select("row_key", "leads", "copies"), "near-duplicates")
+    kept = without(docs, rows.where("not leads").select("row_key"), doc_id, text).withColumn("_key", row_key(doc_id, text))
+    again = saved(rows.where("leads and copies > 0").groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1")
+                  .select(F.col("row_key").alias("_again")), "repeated-rows")
+    repeats = F.col("_key") == F.col("_again")
+    return (kept.join(lookup(again), repeats, "left_anti").unionByName(
+        kept.join(lookup(again), repeats, "left_semi").dropDuplicates(["_key"])).drop("_key"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return join_similar(read_table(spark, data_dir, "documents"))
+    return join_similar(read_table(spark, data_dir, "documents")).drop("row_key", "leads")
