@@ -1,8 +1,8 @@
 """Typed and header-filled logs.
 
 ``typed_main_log`` types every cell and fills nothing. ``filled_main_log`` is
-the control-chart view: order, raw line and start time are carried down the
-sheet first, then the line is canonicalised. ``typed_preassembly_log`` types
+the control-chart view: order, canonical line and start time are carried down
+the sheet. ``typed_preassembly_log`` types
 and fills the pre-assembly sheet (order and time only).
 """
 
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimpstat.functions.calendar import calendar_columns
-from crimpstat.functions.lines import SPC
-from crimpstat.operators.lines import canonicalize_lines
+from crimpstat.functions.lines import SPC, with_canonical_line
 from crimpstat.functions.text import clean, num, parse_time, reading_count
 from crimpstat.operators.accounting import booking_contact
 from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, by_sheet_bucket, forward_fill
@@ -53,12 +52,16 @@ def typed_main_log(raw: DataFrame) -> DataFrame:
 
 
 def filled_main_log(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Control-chart view: fill order, raw line and time per sheet, then canonicalise the line."""
-    typed = typed_main_log(by_sheet_bucket(raw, bucket_rows=bucket_rows))
-    filled = forward_fill(typed, ["order_id", "line", "started_at"], bucket_rows=bucket_rows)
-    named = canonicalize_lines(filled.withColumnRenamed("line", "__clean_line"), "__clean_line",
-                               "line", SPC, spellings=raw.select(clean("line").alias("__clean_line")))
-    return (named
+    """Control-chart view: order, line and time carried down each sheet.
+
+    A written line is carried even if it has no canonical name (only
+    separators), so the name travels in a struct that is null for empty cells only.
+    """
+    typed = with_canonical_line(typed_main_log(by_sheet_bucket(raw, bucket_rows=bucket_rows)),
+                                "line", "__name", SPC)
+    typed = typed.withColumn("line", F.when(F.col("line").isNotNull(), F.struct(F.col("__name").alias("name"))))
+    filled = forward_fill(typed.drop("__name"), ["order_id", "line", "started_at"], bucket_rows=bucket_rows)
+    return (filled.withColumn("line", F.col("line.name"))
             .withColumns(calendar_columns("started_at"))
             .select(*FILLED_MAIN_COLUMNS))
 

@@ -14,7 +14,7 @@ of the earlier one. These jobs keep the accounting free of double counts:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from crimpstat.operators import accounting as acc
 from crimpstat.operators.keys import join_on
 from crimpstat.plans.accounting import accounting_tables
 from crimpstat.session import new_output_dir
-from crimpstat.sinks.tables import write_table
+from crimpstat.sinks.tables import write_and_read, write_table
 from crimpstat.sources.tables import read_main_log, read_workbooks
 
 UPSERT_KEY = ("file_name", "order_id", "line")
@@ -51,13 +51,28 @@ def latest_snapshot_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of the latest snapshot of every file (unlisted sources kept, without a file name)."""
     workbooks = read_workbooks(spark, data_dir)
-    orders = accounting_tables(read_main_log(spark, data_dir)).orders
     files = workbooks.groupBy("source_id").agg(F.min("file_name").alias("file_name"))
-    chosen = latest_sources(workbooks).select(F.col("source_id").alias("__chosen"), "file_name")
-    named = join_on(orders, files, ["source_id"], "left")
-    named = join_on(named, chosen, ["file_name"], "left")
-    kept = named.filter(F.col("file_name").isNull() | (F.col("source_id") == F.col("__chosen")))
-    return kept.select("file_name", *acc.ORDER_COLUMNS)
+    latest = latest_sources(workbooks).select(F.col("source_id").alias("__latest"), "file_name")
+    superseded = join_on(files, latest, ["file_name"]).filter(F.col("source_id") != F.col("__latest"))
+    current = join_on(read_main_log(spark, data_dir), superseded.select("source_id"), ["source_id"], "left_anti")
+    return join_on(accounting_tables(current).orders, files, ["source_id"], "left").select(
+        "file_name", *acc.ORDER_COLUMNS)
+
+
+def in_upload_batches(uploads: DataFrame, batches: int) -> DataFrame:
+    """Add ``batch``: consecutive ranges of upload time with about equally many uploads each.
+
+    Uploads of one moment share a batch; those without a time come last, in a batch of their own.
+    """
+    cuts = uploads.agg(F.percentile_approx(
+        "uploaded_at", [k / batches for k in range(1, batches + 1)]).alias("__cuts"))
+    before = F.size(F.filter("__cuts", lambda cut: cut < F.col("uploaded_at")))
+    return uploads.join(F.broadcast(cuts)).withColumn(
+        "batch", F.when(F.col("uploaded_at").isNull(), batches).otherwise(before)).drop("__cuts")
+
+
+def _batches(df: DataFrame) -> list[int]:
+    return sorted(r["batch"] for r in df.select("batch").distinct().collect())
 
 
 # ---------------------------------------------------------------- upsert per file
@@ -78,20 +93,14 @@ def merge_uploads(target: DataFrame | None, uploads: DataFrame) -> DataFrame:
                       F.col("w.contacts").alias("contacts"), F.col("w.pieces").alias("pieces"))
 
 
-def upload_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders of every listed upload that has main-log rows, with its file, time and rank.
-
-    ``upload_rank`` numbers uploads by (uploaded_at, source_id); it is computed on
-    the upload listing (one row per upload), never on the order rows.
-    """
+def upload_orders(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Orders of every listed upload that has main-log rows, with its file, time and batch."""
     listing = read_workbooks(spark, data_dir).groupBy("source_id").agg(
         F.min("file_name").alias("file_name"), F.min("uploaded_at").alias("uploaded_at"))
-    ranked = listing.withColumn(
-        "upload_rank", F.row_number().over(Window.orderBy("uploaded_at", "source_id")))
     orders = accounting_tables(read_main_log(spark, data_dir)).orders
-    return join_on(orders, ranked, ["source_id"], "inner").select(
+    return join_on(orders, in_upload_batches(listing, batches), ["source_id"], "inner").select(
         "file_name", "order_id", "line", "source_id", "started_at", "contacts", "pieces",
-        "uploaded_at", "upload_rank")
+        "uploaded_at", "batch")
 
 
 def orders_snapshot_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
@@ -101,16 +110,13 @@ def orders_snapshot_upsert(spark: SparkSession, data_dir: str, batches: int = 4)
     target, which is written as a new version; the last version is returned.
     """
     out = new_output_dir(spark, "orders_upsert")
-    staged = spark.read.parquet(write_table(upload_orders(spark, data_dir), f"{out}/upload_orders"))
-    n = staged.agg(F.max("upload_rank")).first()[0] or 0
-    step = max(1, -(-n // batches))
+    staged = write_and_read(spark, upload_orders(spark, data_dir, batches), f"{out}/upload_orders")
     target = None
-    for version, lo in enumerate(range(1, n + 1, step), start=1):
-        batch = staged.filter((F.col("upload_rank") >= lo) & (F.col("upload_rank") < lo + step))
-        merged = merge_uploads(target, batch.drop("upload_rank"))
-        target = spark.read.parquet(write_table(merged, f"{out}/target/v{version}"))
+    for batch in _batches(staged):
+        merged = merge_uploads(target, staged.filter(F.col("batch") == batch).drop("batch"))
+        target = write_and_read(spark, merged, f"{out}/target/v{batch}")
     if target is None:
-        target = merge_uploads(None, staged.drop("upload_rank"))
+        target = merge_uploads(None, staged.drop("batch"))
     return target.select(*UPSERT_COLUMNS)
 
 
@@ -124,59 +130,46 @@ def _read_done(spark: SparkSession, state_dir: str) -> DataFrame | None:
         return None
 
 
-def _record_done(spark: SparkSession, state_dir: str, batch_id: int, sources: list[str]) -> None:
-    """Record a batch as done; the manifest folder appears only when its write commits."""
-    manifest = spark.createDataFrame([(s,) for s in sources], "source_id string")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/done/batch={batch_id}")
-
-
-def source_order(spark: SparkSession, raw_main: DataFrame, workbooks: DataFrame) -> list[str]:
-    """Sources of the log in order of their latest upload time (unlisted ones last).
-
-    The list holds one id per workbook (upload metadata), not log rows.
-    """
-    latest = workbooks.groupBy("source_id").agg(F.max("uploaded_at").alias("uploaded_at"))
+def pending_sources(raw_main: DataFrame, workbooks: DataFrame, done: DataFrame | None) -> DataFrame:
+    """Sources of the log that no recorded batch holds, with their latest upload time (null if unlisted)."""
     sources = raw_main.select("source_id").distinct()
-    ordered = join_on(sources, latest, ["source_id"], "left").orderBy(
-        F.col("uploaded_at").asc_nulls_last(), "source_id")
-    return [r.source_id for r in ordered.collect()]
+    if done is not None:
+        sources = join_on(sources, done.select("source_id"), ["source_id"], "left_anti")
+    latest = workbooks.groupBy("source_id").agg(F.max("uploaded_at").alias("uploaded_at"))
+    return join_on(sources, latest, ["source_id"], "left")
 
 
 def run_incremental_accounting(spark: SparkSession, raw_main: DataFrame, workbooks: DataFrame,
-                               state_dir: str, sources_per_batch: int = 4,
-                               max_batches: int | None = None) -> int:
-    """Account new sources batch by batch; returns the number of batches run.
-
-    A batch's orders are written to ``orders/batch=<id>`` (overwritten on a
-    retry) and only then recorded in ``done/batch=<id>``; readers use recorded
-    batches only, so a stop between the two steps loses nothing and counts
-    nothing twice. A rerun with no new sources runs no batch.
+                               state_dir: str, batches: int = 4, max_batches: int | None = None) -> int:
+    """Account new sources in a few batches by upload time; returns the number of batches run.
+
+    The new sources are cut into at most ``batches`` batches (one more for
+    unlisted ones), however many there are. A batch's orders are written to
+    ``orders/batch=<id>`` (overwritten on a retry) and only then are its
+    sources recorded in ``done/batch=<id>``; readers use recorded batches only,
+    so a stop between the two steps loses nothing and counts nothing twice. A
+    rerun with no new sources runs no batch.
     """
-    done_df = _read_done(spark, state_dir)
-    done = set() if done_df is None else {r.source_id for r in done_df.select("source_id").collect()}
-    next_id = 0 if done_df is None else (done_df.agg(F.max("batch")).first()[0] + 1)
-    todo = [s for s in source_order(spark, raw_main, workbooks) if s not in done]
-    ran = 0
-    for start in range(0, len(todo), sources_per_batch):
-        if max_batches is not None and ran >= max_batches:
-            break
-        batch = todo[start:start + sources_per_batch]
-        orders = accounting_tables(raw_main.filter(F.col("source_id").isin(batch))).orders
-        write_table(orders, f"{state_dir}/orders/batch={next_id}")
-        _record_done(spark, state_dir, next_id, batch)
-        next_id += 1
-        ran += 1
-    return ran
+    done = _read_done(spark, state_dir)
+    next_id = 0 if done is None else done.agg(F.max("batch")).first()[0] + 1
+    pending = write_and_read(spark, in_upload_batches(pending_sources(raw_main, workbooks, done), batches),
+                             f"{new_output_dir(spark, 'pending_sources')}/sources")
+    todo = _batches(pending)[:max_batches]
+    for batch_id, batch in enumerate(todo, start=next_id):
+        sources = pending.filter(F.col("batch") == batch).select("source_id")
+        rows = join_on(raw_main, sources, ["source_id"], "left_semi")
+        write_table(accounting_tables(rows).orders, f"{state_dir}/orders/batch={batch_id}")
+        write_table(sources, f"{state_dir}/done/batch={batch_id}")
+    return len(todo)
 
 
 def read_incremental_orders(spark: SparkSession, state_dir: str) -> DataFrame:
     """Orders of all recorded batches."""
-    done_df = _read_done(spark, state_dir)
-    if done_df is None:
+    done = _read_done(spark, state_dir)
+    if done is None:
         return spark.createDataFrame([], ORDERS_SCHEMA)
-    batches = [r.batch for r in done_df.select("batch").distinct().collect()]
     orders = spark.read.parquet(f"{state_dir}/orders")
-    return orders.filter(F.col("batch").isin(batches)).select(*acc.ORDER_COLUMNS)
+    return join_on(orders, done.select("batch").distinct(), ["batch"], "left_semi").select(*acc.ORDER_COLUMNS)
 
 
 ORDERS_SCHEMA = ("source_id string, order_id string, line string, started_at timestamp_ntz, "

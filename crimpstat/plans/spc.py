@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crimpstat.functions.calendar import hour_bucket, month_text
@@ -26,7 +26,7 @@ from crimpstat.operators.subgroups import (
 )
 from crimpstat.operators.typed import filled_main_log, typed_preassembly_log
 from crimpstat.profile import SIDE_MARKER_TYPE
-from crimpstat.session import materialize, new_output_dir
+from crimpstat.session import new_output_dir
 from crimpstat.sinks.tables import write_and_read
 from crimpstat.sources.tables import read_main_log, read_preassembly_log
 from crimpstat.plans.logs import previous_value
@@ -45,9 +45,11 @@ def blocked_rows(raw_main: DataFrame) -> DataFrame:
     """Filled main-log rows of charted orders with their cable-side block.
 
     The charted rows feed both the marker numbering and the rows themselves,
-    so they are materialised once.
+    so they are written once.
     """
-    return blk.assign_blocks(materialize(blk.charted_rows(filled_main_log(raw_main))))
+    spark = raw_main.sparkSession
+    return blk.assign_blocks(write_and_read(spark, blk.charted_rows(filled_main_log(raw_main)),
+                                            f"{new_output_dir(spark, 'charted_rows')}/rows"))
 
 
 def main_points(raw_main: DataFrame) -> DataFrame:
@@ -58,10 +60,15 @@ def preassembly_points_of(raw_pre: DataFrame) -> DataFrame:
     return preassembly_points(typed_preassembly_log(raw_pre))
 
 
-def points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All chart points of both logs, written once and shared by every step that needs them."""
+def points(spark: SparkSession, data_dir: str, chosen: Column | None = None) -> DataFrame:
+    """Chart points of both logs, written once and shared by every step that needs them.
+
+    A condition ``chosen`` on the series keeps all others from being built.
+    """
     pts = union_points(main_points(read_main_log(spark, data_dir)),
                        preassembly_points_of(read_preassembly_log(spark, data_dir)))
+    if chosen is not None:
+        pts = pts.filter(chosen)
     return write_and_read(spark, pts, f"{new_output_dir(spark, 'chart_points')}/subgroups")
 
 
@@ -288,11 +295,9 @@ def selected_series_chart(spark: SparkSession, data_dir: str, line: str = "1", b
                           wire_type: str = "PP", cross_section: str = "0.5",
                           first_week=(2026, 10), last_week=(2026, 12)) -> DataFrame:
     """One chosen series over a week range: limits from the kept points, then signals."""
-    pts = points(spark, data_dir)
-    chosen = pts.filter(F.col("line").eqNullSafe(line) & F.col("block").eqNullSafe(block)
-                        & F.col("wire_type").eqNullSafe(wire_type)
-                        & F.col("cross_section").eqNullSafe(cross_section))
-    return week_charts(chosen, first_week, last_week).select(
+    chosen = (F.col("line").eqNullSafe(line) & F.col("block").eqNullSafe(block)
+              & F.col("wire_type").eqNullSafe(wire_type) & F.col("cross_section").eqNullSafe(cross_section))
+    return week_charts(points(spark, data_dir, chosen), first_week, last_week).select(
         "origin", "source_id", "first_seq", "started_at", "idx", "xbar", "r", "center", "ucl_x",
         "lcl_x", "ucl_r", "signal", "severity", "range_breach", "cpk")
 

@@ -61,14 +61,3 @@ def ensure_work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, inside the shared work folder."""
     return f"{ensure_work_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df):
-    """Compute ``df`` once into the shared work folder and cut its lineage.
-
-    Used where a plan would otherwise recompute an expensive parent for two
-    consumers; a lost executor then re-reads the checkpoint instead of
-    recomputing the parent from the raw sheets.
-    """
-    ensure_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -70,17 +70,20 @@ def test_incremental_restart(spark, small_dir):
     raw = read_main_log(spark, small_dir)
     books = read_workbooks(spark, small_dir)
     state = tempfile.mkdtemp(prefix="incr-")
-    assert snapshots.run_incremental_accounting(spark, raw, books, state, 1, max_batches=2) == 2
-    ran = snapshots.run_incremental_accounting(spark, raw, books, state, 1)
-    assert snapshots.run_incremental_accounting(spark, raw, books, state, 1) == 0
-    assert ran >= 0
+    assert snapshots.run_incremental_accounting(spark, raw, books, state, batches=3, max_batches=1) == 1
+    first = snapshots.read_incremental_orders(spark, state)
+    # A run that stopped after writing a batch's orders, before recording its sources.
+    first.write.parquet(f"{state}/orders/batch=1")
+    assert snapshots.read_incremental_orders(spark, state).count() == first.count()
+    assert snapshots.run_incremental_accounting(spark, raw, books, state, batches=3) > 0
+    assert snapshots.run_incremental_accounting(spark, raw, books, state, batches=3) == 0
     got = snapshots.read_incremental_orders(spark, state)
     want = accounting_tables(raw).orders
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_upsert_order_and_idempotence(spark, small_dir):
-    uploads = snapshots.upload_orders(spark, small_dir).drop("upload_rank").cache()
+    uploads = snapshots.upload_orders(spark, small_dir).drop("batch").cache()
     ids = [r.source_id for r in uploads.select("source_id").distinct().collect()]
     random.Random(3).shuffle(ids)
     target = None
