@@ -1,6 +1,6 @@
 """Quality rules from words and from lines that many documents of a host repeat.
 
-Lines are compared by a hash of their trimmed text with A-Z in lower case. A line found in more documents of one host than a limit is taken
+Lines are compared by a hash of their trimmed text with A-Z in lower case. A line found in more than a share of a host's distinct texts is taken
 for boilerplate and removed. A document that keeps too little of its text is
 rejected, as are documents that fail the rules on their own words.
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimpstat.llm.common import read_table, saved
+from crimpstat.llm.common import lookup, read_table, saved
 from crimpstat.llm.expressions import let, lower_ascii, split_words, total
 
 SPACE = r"[ \t-\r]+"
@@ -77,11 +77,12 @@ def row_key(doc_id: str, text: str, host: str) -> Column:
 
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-          max_documents: int = 100, least_left: float = 0.3) -> DataFrame:
+          max_documents: int = 5, least_left: float = 0.3, max_share: float = 0.05) -> DataFrame:
     """Measures and verdict of every document, with the hashes of its frequent lines.
 
-    ``max_documents`` is how many documents of a host may hold a line before it
-    is removed; ``least_left`` is the share of characters a document must keep.
+    A line is removed if more than ``max_share`` of a host's documents hold it,
+    and more than ``max_documents``; documents with equal texts count as one.
+    ``least_left`` is the share of characters a document must keep.
     ``base_failed`` marks fewer than 10 words, or over 20 % repeated words.
 
     Null and empty texts have no words and fail. Documents without a host form
@@ -90,13 +91,18 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
     """
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), row_key(doc_id, text, host).alias("row_key"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"))
+        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text"))
     measured = saved(text_measures(rows, "text").withColumn("lines", line_hashes(F.col("text"))).drop("text"),
                      "line-measures")
     distinct = F.array_distinct(F.filter(F.transform("lines", lambda s: s.hash), lambda h: h.isNotNull()))
     lines = measured.select("host", "row_key", F.explode(distinct).alias("hash"))
-    frequent = (lines.groupBy("host", "hash").agg(F.count("*").alias("documents"))
-                .where(F.col("documents") > max_documents).select("host", "hash"))
+    texts = measured.select("host", "text_key", distinct.alias("hashes")).distinct()
+    # Hosts with fewer texts are held to max_documents alone.
+    large = saved(texts.groupBy("host").agg((max_share * F.count("*")).alias("limit"))
+                  .where(F.col("limit") > max_documents), "large-hosts")
+    frequent = (texts.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("documents"))
+                .where(F.col("documents") > max_documents).join(lookup(large), "host", "left")
+                .where(F.col("documents") > F.coalesce("limit", F.lit(0.0))).select("host", "hash"))
     removed = (lines.join(frequent, ["host", "hash"]).groupBy("row_key")
                .agg(F.collect_set("hash").alias("frequent")))
     gone = total(F.transform(F.filter("lines", lambda s: F.array_contains("frequent", s.hash)), lambda s: s.length))

@@ -45,5 +45,18 @@ def test_lines_of_many_documents_go(spark):
     assert texts[1] == own.format(1) and 10 not in texts and texts[11] == note + "\nyes"
 
 
+def test_limit_follows_the_size_of_a_host(spark):
+    own = "alpha{0} beta{0} gamma{0} delta{0} eps{0} zeta{0} eta{0} theta{0} iota{0} kappa{0} lambda{0}"
+    note = "All rights reserved by the publisher of this page"
+    rows = [(i, own.format(i) + "\n" + note, "small") for i in range(20)]
+    rows += [(100 + i, own.format("x"), "copies") for i in range(150)]
+    rows += [(300 + i, own.format(i) + ("\n" + note if i < 8 else ""), "large") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = judge(docs)
+    texts = {r["doc_id"]: r["text"] for r in clean(docs, judged).collect()}
+    assert len(texts) == len(rows)
+    assert all(texts[i] == (own.format(i) if host == "small" else text) for i, text, host in rows)
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
