@@ -15,7 +15,10 @@ from crimpstat.llm.common import read_table, saved, without
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, i.e. null texts and texts without a letter."""
+    """Drop null texts, texts without a letter and texts that fit none of the known languages.
+
+    If no document names its language, none is known and all texts with a letter stay.
+    """
     found = languages.identify(docs, languages.train(docs))
     return without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN).select("row_key"))
 

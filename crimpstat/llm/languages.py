@@ -20,6 +20,8 @@ from crimpstat.llm.common import bounded_sample, held_out, read_table, row_key
 from crimpstat.llm.linear import WIDTH, least_squares, ngram_shares
 
 UNKNOWN = "und"
+#: Loss of a codeword if no bit says anything; a text whose best loss is higher fits no language.
+NO_FIT = float(np.log(2))
 #: Labelled documents that the bit classifiers are fitted on.
 TRAINING_ROWS = 3000
 PREDICTION = "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean, row_key long"
@@ -33,10 +35,13 @@ class LanguageModel:
     weights: np.ndarray  # n-grams and intercept x bits
     sharpness: float
 
-    def shares(self, text: str) -> np.ndarray:
-        """How likely each language is, from the weighted losses of its codeword."""
+    def losses(self, text: str) -> np.ndarray:
+        """The weighted loss of each language's codeword."""
         margins = scaled(ngram_shares(text)[None])[0] @ self.weights[:-1] + self.weights[-1]
-        loss = np.log1p(np.exp(-np.clip(4 * self.codes * margins, -30, 30))) @ self.bit_weights
+        return np.log1p(np.exp(-np.clip(4 * self.codes * margins, -30, 30))) @ self.bit_weights
+
+    def shares(self, loss: np.ndarray) -> np.ndarray:
+        """How likely each language is, from the losses."""
         fit = np.exp(-self.sharpness * (loss - loss.min()))
         return fit / fit.sum()
 
@@ -92,8 +97,9 @@ def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id
              margin: float = 0.2) -> DataFrame:
     """Language, score, ambiguity flag and row_key of every document.
 
-    Null texts, texts without a letter and all texts of an untrained model are
-    ``und`` with score 0. A text is ambiguous if its best language leads the
+    Null texts, texts without a letter and texts that fit no codeword are
+    ``und`` with score 0. Without a model the language of all other texts is
+    null, with score 0. A text is ambiguous if its best language leads the
     next by less than ``margin``. Repeated rows are each returned.
     """
 
@@ -101,10 +107,17 @@ def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id
         for batch in batches:
             found = []
             for value in batch["text"]:
-                if model is None or not value or not any(map(str.isalpha, value)):
+                if not value or not any(map(str.isalpha, value)):
+                    found.append((UNKNOWN, 0.0, False))
+                    continue
+                if model is None:
+                    found.append((None, 0.0, False))
+                    continue
+                losses = model.losses(value)
+                if losses.min() > NO_FIT:
                     found.append((UNKNOWN, 0.0, False))
                     continue
-                shares = model.shares(value)
+                shares = model.shares(losses)
                 best = int(shares.argmax())
                 rest = np.delete(shares, best).max(initial=0.0)
                 found.append((model.languages[best], float(shares[best]), bool(shares[best] - rest < margin)))

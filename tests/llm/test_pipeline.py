@@ -32,6 +32,13 @@ def test_each_stage_keeps_clean_rows_and_drops_the_rest(spark, tmp_path):
     assert masked == by_text((i, t.replace("ann@example.org", "[EMAIL]")) for i, t in decontaminated)
 
 
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    rows = [(1, "some plain words"), (2, None), (3, "12 34"), (4, "other words")]
+    docs = spark.createDataFrame([(i, t, None, "web", 1, "x", 1) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.identified_languages(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
