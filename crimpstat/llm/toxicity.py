@@ -2,12 +2,16 @@
 
 The features are how dense abusive words are, how near they stand to a second
 person, and how much of a text is in capitals, punctuation or disguised
-spelling. The trees' scores are calibrated by isotonic regression on rows that
-the trees did not see.
+spelling. Abusive words are those of a short English list and those that the
+labelled documents of any language use almost only where they are toxic. The
+trees' scores are calibrated by isotonic regression on rows that the trees did
+not see.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,12 +21,14 @@ from pyspark.sql import functions as F
 
 from crimpstat.llm.common import bounded_sample, held_out, read_table, saved
 
-#: English abuse; give a list of your own for other languages.
+#: English abuse, known without any labels; words of all languages are learned besides.
 ABUSE = ("idiot", "idiots", "moron", "morons", "stupid", "dumb", "loser", "losers", "scum", "trash", "garbage",
          "worthless", "pathetic", "disgusting", "clown", "clowns", "fool", "fools", "jerk", "creep", "freak",
          "filth", "vermin", "imbecile", "cretin", "bastard", "bitch", "asshole", "crap", "shit", "fuck", "fucking",
          "ugly", "retard", "retarded", "whore", "slut", "pig", "pigs", "coward", "liar")
 SECOND_PERSON = ("you", "your", "yours", "youre", "yourself", "u", "ur")
+#: Distinct toxic texts that must hold a learned word, and how many there must be for each clean one.
+TOXIC_TEXTS, TOXIC_PER_CLEAN = 4, 4
 NEAR = 5
 FEATURES = ("abuse_share", "abuse_count", "distinct_abuse", "near_person", "capitals", "punctuation", "exclamation",
             "disguised", "disguised_share", "digits", "length")
@@ -31,26 +37,55 @@ TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
 
 
+LETTERS, UPPER = bytes(range(97, 123)), bytes(range(65, 91))
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+TO_WORDS = bytes.maketrans(UPPER + MARKS + b"0123456789", LETTERS + b" " * (len(MARKS) + 10))
+UNDISGUISE = bytes.maketrans(UPPER + b"013457@$!|", LETTERS + b"oieastasii")
+
+
 def text_features(text: str | None, abuse: frozenset, person: frozenset) -> tuple[float, ...]:
     """The features of one whole text, in the order of FEATURES."""
-    letters = bytes(range(97, 123))
-    upper = bytes(range(65, 91))
-    marks = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-    to_words = bytes.maketrans(upper + marks + b"0123456789", letters + b" " * (len(marks) + 10))
-    undisguise = bytes.maketrans(upper + b"013457@$!|", letters + b"oieastasii")
     data = (text or "").encode()
     size = max(1, len(data))
     share = lambda kind: (len(data) - len(data.translate(None, kind))) / size
-    words = data.translate(to_words).split()
+    words = data.translate(TO_WORDS).split()
     at = [i for i, w in enumerate(words) if w in abuse]
     near = sum(not person.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in at)
-    plain = sum(w in abuse for w in data.translate(undisguise, b".-_*'\",;:?()").split())
+    plain = sum(w in abuse for w in data.translate(UNDISGUISE, b".-_*'\",;:?()").split())
     hidden = max(0, plain - len(at))
     n = max(1, len(words))
-    return (len(at) / n, float(min(len(at), 50)), float(len({words[i] for i in at})), near / n, share(upper), share(marks),
+    return (len(at) / n, float(min(len(at), 50)), float(len({words[i] for i in at})), near / n, share(UPPER), share(MARKS),
             share(b"!"), float(min(hidden, 50)), hidden / n, share(b"0123456789"), float(min(n, 100_000)))
 
 
+def toxic_words(docs: DataFrame, marks: DataFrame, doc_id: str, text: str) -> list[str]:
+    """Words that occur almost only in toxic texts, from all documents in ``marks``; equal texts count once.
+
+    Only the packed distinct words of a text are shuffled, never the text.
+    """
+
+    def pack(batches):
+        for batch in batches:
+            yield pd.DataFrame({"text_key": batch["text_key"], "words": [
+                zlib.compress(b" ".join(sorted(set(t.encode().translate(TO_WORDS).split())))) for t in batch["text"]]})
+
+    def unpack(batches):
+        for batch in batches:
+            yield pd.DataFrame({"label": batch["label"], "words": [
+                zlib.decompress(w).decode().split(" ") for w in batch["words"]]})
+
+    rows = (docs.where(F.col(text).isNotNull() & ~held_out(F.col(doc_id), 4))
+            .select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text")))
+    labels = rows.select("doc_id", "text_key").join(marks, "doc_id").groupBy("text_key").agg(F.max("label").alias("label"))
+    packed = rows.select("text_key", "text").mapInPandas(pack, "text_key long, words binary")
+    texts = packed.groupBy("text_key").agg(F.first("words").alias("words")).join(labels, "text_key")
+    counts = (texts.select("label", "words").mapInPandas(unpack, "label double, words array<string>")
+              .select("label", F.explode("words").alias("word")).where("word != ''")
+              .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
+    found = counts.where((F.col("toxic") >= TOXIC_TEXTS) & (F.col("toxic") >= TOXIC_PER_CLEAN * F.col("clean")))
+    return sorted(r["word"] for r in found.select("word").collect())
+
+
 def with_features(docs: DataFrame, doc_id: str, text: str, abuse=ABUSE, person=SECOND_PERSON) -> DataFrame:
     abusive, addressed = (frozenset(w.encode() for w in words) for words in (abuse, person))
 
@@ -67,14 +102,15 @@ def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
           label: str = "toxic", limit: int = TRAINING_ROWS) -> DataFrame:
     """Toxicity of every document: held_out, score (0 to 1) and predicted (score of 0.3 or more).
 
-    Learns from about ``limit`` labelled documents at most, none of them held
-    out. Null labels are ignored; null and empty texts are scored as texts
+    Words are learned from all labelled documents that are not held out, the
+    trees from about ``limit`` of these at most. Null labels are ignored; null and empty texts are scored as texts
     without words. If the labels hold one class only, its share is the score
     of all. Repeated rows are each returned.
     """
-    features = saved(with_features(docs, doc_id, text), "toxicity-features")
     marks = (labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id"), 4))
              .groupBy("doc_id").agg(F.max(F.col(label).cast("double")).alias("label")))
+    abuse = (*ABUSE, *toxic_words(docs, marks, doc_id, text))
+    features = saved(with_features(docs, doc_id, text, abuse), "toxicity-features")
     known = saved(bounded_sample(features.join(marks, "doc_id"), "doc_id", limit)
                   .select("doc_id", "label", array_to_vector("features").alias("features")).coalesce(2), "toxicity-training")
     seen = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}

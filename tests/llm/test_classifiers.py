@@ -62,6 +62,20 @@ def test_toxicity(corpus):
     assert np.mean([r["predicted"] == (r["doc_id"] % 3 == 0) for r in tested]) > 0.95
 
 
+def test_toxic_words_of_any_language(spark):
+    """The insults are made up for the test and on no list; each toxic text holds one of them."""
+    draw = random.Random(3)
+    rows = []
+    for i in range(800):
+        words = ["".join(draw.choices(SYLLABLES["yy"], k=draw.randint(1, 3))) for _ in range(draw.randint(8, 60))]
+        if i % 4 == 0:
+            words.insert(draw.randrange(len(words)), draw.choice(["Wüffelkopf", "snürz", "grobßak"]))
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    got = [r for r in toxicity.score(docs.drop("toxic"), docs.drop("text")).collect() if r["held_out"]]
+    assert np.mean([r["predicted"] == (r["doc_id"] % 4 == 0) for r in got]) > 0.95
+
+
 def test_quality(corpus):
     docs, labels, rows = corpus
     got = cotraining.score(docs, cotraining.train(docs, labels)).collect()
