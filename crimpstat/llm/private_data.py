@@ -1,8 +1,8 @@
 """Find personal data and the words that would still reveal it.
 
 Patterns find e-mail addresses, network addresses, card and phone numbers.
-Masking these alone can leave words beside them that point to the same person
-just as well. How strongly a word reveals an entity is estimated from the
+Masking these alone can leave words in the same text that point to the same
+person just as well. How strongly a word reveals an entity is estimated from the
 corpus: their pointwise mutual information, as a share of the information that
 the entity itself carries. Words above one limit are generalised, above a
 higher one removed.
@@ -16,20 +16,18 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimpstat.llm.common import lookup, read_table, saved
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISED, REMOVED = "general", "removed"
-#: Words on either side of an entity that may reveal it.
-NEAR = 8
-#: Distinct texts in which an entity, and a word beside it, must occur before they are judged.
+#: Distinct texts in which an entity, and a word with it, must occur before they are judged.
 SUPPORT = 3
 GENERALISE_AT, REMOVE_AT = 0.9, 0.95
 FOUND = ("doc_id long, row_key long, text_key long, spans array<struct<start:int,end:int,kind:string>>, "
-         "beside array<struct<entity:string,term:string,start:int,end:int>>")
+         "entities array<string>, words array<struct<term:string,start:int,end:int>>")
 TERM = r"[^\W\d_]{3,}"
 
 
@@ -72,24 +70,20 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def words_beside(text: str, spans) -> list[tuple[str, str, int, int]]:
-    """The nearest words on both sides of every entity, outside all entities."""
-    out = []
-    for start, end, kind in spans:
-        entity = f"{kind}:{text[start:end].lower()}"
-        before = max(0, start - 200)
-        near = list(re.finditer(TERM, text[before:start]))[-NEAR:]
-        near = [(before + m.start(), before + m.end()) for m in near]
-        after = re.finditer(TERM, text[end:end + 200])
-        near += [(end + m.start(), end + m.end()) for m, _ in zip(after, range(NEAR))]
-        for a, b in near:
-            if not any(s < b and a < e for s, e, _ in spans):
-                out.append((entity, text[a:b].lower(), a, b))
+def words_outside(text: str, spans) -> list[tuple[str, int, int]]:
+    """All words of a text that overlap no entity."""
+    out, i, reach = [], 0, 0
+    for m in re.finditer(TERM, text):
+        while i < len(spans) and spans[i][0] < m.end():
+            reach = max(reach, spans[i][1])
+            i += 1
+        if m.start() >= reach:
+            out.append((m[0].lower(), *m.span()))
     return out
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pattern spans and the words beside them, one row per document, written once."""
+    """Pattern spans, and all other words of texts that have any, one row per document, written once."""
 
     def search(batches):
         for batch in batches:
@@ -97,31 +91,53 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "row_key": batch["row_key"], "text_key": batch["text_key"],
                 "spans": [[{"start": a, "end": b, "kind": k} for a, b, k in s] for s in spans],
-                "beside": [[dict(zip(("entity", "term", "start", "end"), w)) for w in words_beside(t, s)] if s else []
-                           for t, s in zip(batch["text"], spans)]})
+                "entities": [sorted({f"{k}:{t[a:b].lower()}" for a, b, k in s}) for t, s in zip(batch["text"], spans)],
+                "words": [[dict(zip(("term", "start", "end"), w)) for w in words_outside(t, s)] if s else []
+                          for t, s in zip(batch["text"], spans)]})
 
     return saved(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"),
                              F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text"))
                  .mapInPandas(search, FOUND), "personal-data")
 
 
+def word_counts(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
+    """In how many distinct texts of all documents each word occurs; each of n copies counts as 1/n."""
+    copies = saved(found.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts")
+    words = (docs.select(F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text")).join(lookup(copies), "text_key", "left")
+             .select("copies", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")))
+    return (words.groupBy(F.xxhash64("term").alias("term_key"))
+            .agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("n_term")))
+
+
+def disclosure(n_both: Column, n_term: Column, n_entity: Column, n: int) -> Column:
+    """Mutual information of a word and an entity, as a share of the entity's own."""
+    chance = n_entity / F.lit(float(max(1, n)))
+    given = n_both / F.greatest(n_term, n_both)
+    return F.when(chance < 1, 1 - F.log2(given) / F.log2(chance))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, text: str = "text", support: int = SUPPORT) -> DataFrame:
-    """Pairs (entity, term, action) whose disclosure reaches a limit."""
-    texts = found.select("text_key", F.explode("beside").alias("b")).select("text_key", "b.entity", "b.term").distinct()
-    entities = (texts.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-                .where(F.col("n_entity") >= support))
-    pairs = saved(texts.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
-                  .join(entities, "entity"), "entity-terms")
-    words = (docs.select(F.xxhash64(F.col(text)).alias("text_key"), F.explode(F.array_distinct(F.split(
-        F.lower(F.col(text)), r"[^\p{L}]+"))).alias("term")).join(lookup(pairs.select("term").distinct()), "term"))
-    n_term = words.distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    n = found.agg(F.count_distinct("text_key").alias("n"))
-    information = F.log2(F.col("n") / F.col("n_entity"))
-    mutual = F.log2(F.col("n") * F.col("n_both") / (F.greatest("n_term", "n_both") * F.col("n_entity")))
-    share = F.when(information > 0, mutual / information)
-    return (pairs.join(n_term, "term").join(F.broadcast(n)).withColumn("share", share)
-            .where(F.col("share") >= GENERALISE_AT)
-            .select("entity", "term", F.when(F.col("share") >= REMOVE_AT, REMOVED).otherwise(GENERALISED).alias("action")))
+    """Words whose disclosure of an entity in the same text reaches a limit: text_key, term_key, action.
+
+    Entities that occur in the same texts have the same counts and are judged as one.
+    """
+    rows = found.where(F.size("spans") > 0)
+    held = rows.select("text_key", F.explode("entities").alias("entity")).distinct()
+    alike = held.groupBy("entity").agg(F.count("*").alias("n_entity"), *[
+        f("text_key").alias(f.__name__) for f in (F.bit_xor, F.min, F.max)]).where(F.col("n_entity") >= support)
+    units = saved(held.join(alike, "entity").select(
+        "text_key", "n_entity", F.xxhash64("n_entity", "bit_xor", "min", "max").alias("unit")).distinct(), "entities")
+    n = found.agg(F.count_distinct("text_key")).first()[0]
+    words = rows.select("text_key", F.explode("words.term").alias("term")).select("text_key", F.xxhash64("term").alias("term_key")).distinct()
+    # Words too frequent to reveal an entity, even if all its texts held them, need no counting of pairs.
+    most = F.least("n_entity", "n_term")
+    pairs = (words.join(word_counts(docs, found, text), "term_key").join(units, "text_key")
+             .where(disclosure(most, F.col("n_term"), F.col("n_entity"), n) >= GENERALISE_AT)
+             .groupBy("unit", "term_key", "n_entity", "n_term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support))
+    share = disclosure(F.col("n_both"), F.col("n_term"), F.col("n_entity"), n)
+    revealing = pairs.withColumn("share", share).where(F.col("share") >= GENERALISE_AT).select(
+        "unit", "term_key", F.when(F.col("share") >= REMOVE_AT, REMOVED).otherwise(GENERALISED).alias("action"))
+    return saved(units.join(revealing, "unit").groupBy("text_key", "term_key").agg(F.max("action").alias("action")), "revealing-words")
 
 
 def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -130,10 +146,10 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Null and empty texts have no spans. Repeated rows are each returned.
     """
     found = scan(docs, doc_id, text)
-    added = (found.select("row_key", F.explode("beside").alias("b")).select("row_key", "b.*")
-             .join(revealing_terms(docs, found, text), ["entity", "term"])
-             .groupBy("row_key", "start", "end").agg(F.max("action").alias("kind"))
-             .groupBy("row_key").agg(F.collect_set(F.struct("start", "end", "kind")).alias("added")))
+    added = (found.select("row_key", "text_key", F.explode("words").alias("w"))
+             .select("row_key", "text_key", F.xxhash64("w.term").alias("term_key"), "w.start", "w.end")
+             .join(lookup(revealing_terms(docs, found, text)), ["text_key", "term_key"])
+             .groupBy("row_key").agg(F.collect_set(F.struct("start", "end", F.col("action").alias("kind"))).alias("added")))
     return found.join(added, "row_key", "left").select("doc_id", "row_key", F.col("spans").alias("base"), in_order(
         F.concat("spans", F.coalesce("added", F.array().cast("array<struct<start:int,end:int,kind:string>>")))).alias("spans"))
 

@@ -49,6 +49,15 @@ def test_words_that_reveal_an_entity(spark):
     assert clean[12] == dict(rows)[12] and clean[100] is None and clean[101] == ""
 
 
+def test_revealing_words_go_wherever_they_stand(spark):
+    far = "some other plain words about the weather in this part of the country " * 5
+    rows = [(i, f"Vandermolen {far}{i} ann@example.org {far} vandermolen") for i in range(4)]
+    rows += [(10 + i, f"{far}{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in sanitise(docs, find_private_data(docs)).collect()}
+    assert clean[1] == f" {far}1 [EMAIL] {far} " and clean[12] == rows[6][1]
+
+
 def test_empty_table(spark):
     assert find_private_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
