@@ -23,8 +23,8 @@ from crimpstat.llm.common import lookup, read_table, saved
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISED, REMOVED = "general", "removed"
-#: Distinct texts in which an entity, and a word with it, must occur before they are judged.
-SUPPORT = 3
+#: Texts that are taken to hold a word besides those counted, with the entity as often as any text has it.
+UNSEEN = 0.5
 GENERALISE_AT, REMOVE_AT = 0.9, 0.95
 FOUND = ("doc_id long, row_key long, text_key long, spans array<struct<start:int,end:int,kind:string>>, "
          "entities array<string>, words array<struct<term:string,start:int,end:int>>")
@@ -110,13 +110,17 @@ def word_counts(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
 
 
 def disclosure(n_both: Column, n_term: Column, n_entity: Column, n: int) -> Column:
-    """Mutual information of a word and an entity, as a share of the entity's own."""
+    """Mutual information of a word and an entity, as a share of the entity's own.
+
+    Most entities occur in one text only. ``UNSEEN`` lowers the share of words
+    that were seen as rarely, the more so the fewer texts there are in all.
+    """
     chance = n_entity / F.lit(float(max(1, n)))
-    given = n_both / F.greatest(n_term, n_both)
+    given = (n_both + UNSEEN * chance) / (F.greatest(n_term, n_both) + UNSEEN)
     return F.when(chance < 1, 1 - F.log2(given) / F.log2(chance))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, text: str = "text", support: int = SUPPORT) -> DataFrame:
+def revealing_terms(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
     """Words whose disclosure of an entity in the same text reaches a limit: text_key, term_key, action.
 
     Entities that occur in the same texts have the same counts and are judged as one.
@@ -124,7 +128,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text: str = "text", suppo
     rows = found.where(F.size("spans") > 0)
     held = rows.select("text_key", F.explode("entities").alias("entity")).distinct()
     alike = held.groupBy("entity").agg(F.count("*").alias("n_entity"), *[
-        f("text_key").alias(f.__name__) for f in (F.bit_xor, F.min, F.max)]).where(F.col("n_entity") >= support)
+        f("text_key").alias(f.__name__) for f in (F.bit_xor, F.min, F.max)])
     units = saved(held.join(alike, "entity").select(
         "text_key", "n_entity", F.xxhash64("n_entity", "bit_xor", "min", "max").alias("unit")).distinct(), "entities")
     n = found.agg(F.count_distinct("text_key")).first()[0]
@@ -133,7 +137,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text: str = "text", suppo
     most = F.least("n_entity", "n_term")
     pairs = (words.join(word_counts(docs, found, text), "term_key").join(units, "text_key")
              .where(disclosure(most, F.col("n_term"), F.col("n_entity"), n) >= GENERALISE_AT)
-             .groupBy("unit", "term_key", "n_entity", "n_term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support))
+             .groupBy("unit", "term_key", "n_entity", "n_term").agg(F.count("*").alias("n_both")))
     share = disclosure(F.col("n_both"), F.col("n_term"), F.col("n_entity"), n)
     revealing = pairs.withColumn("share", share).where(F.col("share") >= GENERALISE_AT).select(
         "unit", "term_key", F.when(F.col("share") >= REMOVE_AT, REMOVED).otherwise(GENERALISED).alias("action"))

@@ -58,6 +58,16 @@ def test_revealing_words_go_wherever_they_stand(spark):
     assert clean[1] == f" {far}1 [EMAIL] {far} " and clean[12] == rows[6][1]
 
 
+def test_a_name_beside_an_address_of_one_text_goes(spark):
+    filler = "some other plain words about the weather here"
+    rows = [(i, f"{filler} {i}") for i in range(100)] + [(200, f"{filler} from Vandermolen ann@example.org")]
+    rows += [(300 + i, f"from {filler} {i}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in sanitise(docs, find_private_data(docs)).collect()}
+    assert clean.pop(200) == f"{filler} from [WORD] [EMAIL]"
+    assert clean == {i: t for i, t in rows if i != 200}
+
+
 def test_empty_table(spark):
     assert find_private_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
