@@ -3,9 +3,10 @@
 Every word is the context of a restaurant whose customers are the words that
 follow it. Its tables are the customers of one parent restaurant, which all
 contexts share and which itself backs off to equal chances for all known words
-and one unknown. How many tables serve a dish is drawn customer by customer
-given the rest of the seating, several times, and the predictive probabilities
-of the draws are averaged.
+and one unknown. How many tables serve a dish is drawn customer by customer,
+given how many tables a restaurant of its size is expected to have. This
+approximates Gibbs sampling by a single sweep. The table counts of several
+draws are averaged, and one probability is computed from them.
 
 Nothing is held whole anywhere. Documents are tokenized into chunks. A chunk
 sends its distinct words and pairs, as hashes with counts, to the buckets their
