@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from crimpstat.functions.lines import REPORT, with_canonical_line
 from crimpstat.functions.text import clean, num, parse_time, reading_count, strip_ws
-from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, by_sheet_bucket, forward_fill
+from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill, nearest_above
 from crimpstat.operators.ranking import competition_rank
 from crimpstat.profile import (
     EMPTY_TOKENS, MISSING_CONTACT_LABEL, PIECES_PER_SAMPLE, PREASSEMBLY_LINE, REPORT_DROPPED_LINES,
 )
+from crimpstat.session import new_output_dir
+from crimpstat.sinks.tables import write_and_read
 
 SAMPLE_KEY = ("source_id", "order_id", "line", "contact", "wire_type")
 ORDER_KEY = ("source_id", "order_id", "line")
@@ -30,24 +32,36 @@ SAMPLE_COLUMNS = ("source_id", "row_seq", "order_id", "line", "contact", "wire_t
 ORDER_COLUMNS = ("source_id", "order_id", "line", "started_at", "day", "contacts", "sets", "pieces")
 
 
+def accounting_headers(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
+                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Order, line and time that hold from each row with a header cell on.
+
+    Times written on junk lines are not carried on.
+    """
+    cells = with_canonical_line(raw, "line", "__name", REPORT).select(
+        "source_id", "row_seq", clean("order_id").alias("order_id"), F.col("__name").alias("line"),
+        parse_time("started_at").alias("started_at"))
+    written = cells.filter(F.col("order_id").isNotNull() | F.col("line").isNotNull() | F.col("started_at").isNotNull())
+    named = forward_fill(written, ["order_id", "line"], bucket_rows=bucket_rows)
+    junk = F.coalesce(F.col("line").isin(*dropped_lines), F.lit(False))
+    return forward_fill(named.withColumn("started_at", F.when(~junk, F.col("started_at"))), ["started_at"],
+                        bucket_rows=bucket_rows)
+
+
 def accounting_rows(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
                     bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Main-log rows as the accounting report sees them (filled, junk lines dropped)."""
-    typed = by_sheet_bucket(raw, bucket_rows=bucket_rows).select(
-        "source_id", "row_seq",
-        clean("order_id").alias("order_id"),
-        F.col("line").alias("raw_line"),
-        F.col("started_at").alias("started_raw"),
-        clean("wire_type").alias("wire_type"),
-        clean("contact").alias("contact"),
+    """Main-log rows as the accounting report sees them (filled, junk lines dropped).
+
+    The header rows, a few narrow columns, are written; the log itself is not.
+    """
+    spark = raw.sparkSession
+    headers = write_and_read(spark, accounting_headers(raw, dropped_lines, bucket_rows),
+                             f"{new_output_dir(spark, 'accounting_headers')}/rows")
+    rows = nearest_above(raw, headers, ["order_id", "line", "started_at"], bucket_rows=bucket_rows)
+    return rows.filter(F.coalesce(~F.col("line").isin(*dropped_lines), F.lit(True))).select(
+        "source_id", "row_seq", "order_id", clean("wire_type").alias("wire_type"), clean("contact").alias("contact"),
         reading_count([num("h_pull"), num("h_micro"), num("h_visual")]).alias("n_readings"),
-    )
-    typed = with_canonical_line(typed, "raw_line", "line", REPORT).drop("raw_line")
-    filled = forward_fill(typed, ["order_id", "line"], bucket_rows=bucket_rows, keep_bucket=True)
-    kept = filled.filter(F.coalesce(~F.col("line").isin(*dropped_lines), F.lit(True)))
-    timed = kept.withColumn("started_at", parse_time("started_raw")).drop("started_raw")
-    timed = forward_fill(timed, ["started_at"], bucket_rows=bucket_rows)
-    return timed.withColumn("day", F.to_date("started_at"))
+        "line", "started_at", F.to_date("started_at").alias("day"))
 
 
 def measured_rows(rows: DataFrame) -> DataFrame:

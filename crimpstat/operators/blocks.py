@@ -7,9 +7,10 @@ blocks 1, 2, 1). Every row takes the number of the nearest marker at or above
 it; rows above the first marker get none; an order without markers is all
 block 1. An order that returns later in the sheet continues the same state.
 
-The numbering is computed on marker rows only and attached to the rows with
-one join per order; the carry-down uses the bucketed forward fill, so a very
-long order is spread over many tasks.
+A row's order and side can only change where the sheet has a header cell or a
+marker. So the numbering works on those rows alone; each opens a range of
+sheet rows, and all other rows look up the range they lie in. A very long
+order is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,31 +25,32 @@ from crimpstat.profile import CHARTED_LINES, SIDE_MARKER_TYPE
 GROUP = ("source_id", "order_id", "line")
 
 
-def charted_rows(filled: DataFrame, lines=CHARTED_LINES) -> DataFrame:
-    """Filled rows on a charted line with a known order."""
-    return filled.filter(F.col("line").isin(*lines) & F.col("order_id").isNotNull())
+def on_charted_line(lines=CHARTED_LINES) -> F.Column:
+    """Rows on a charted line with a known order."""
+    return F.col("line").isin(*lines) & F.col("order_id").isNotNull()
 
 
-def assign_blocks(rows: DataFrame, marker: str = SIDE_MARKER_TYPE,
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Add ``block`` (int) to rows of charted orders."""
+def with_blocks(headers: DataFrame, marker: str = SIDE_MARKER_TYPE,
+                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Add ``block`` (int) to filled header and marker rows; null where the order or line is unknown."""
     group = list(GROUP)
+    known = headers.filter(F.col("order_id").isNotNull() & F.col("line").isNotNull())
     is_marker = F.col("wire_type") == F.lit(marker)
-    firsts = (rows.filter(is_marker)
+    firsts = (known.filter(is_marker)
               .groupBy(*group, "contact").agg(F.min("row_seq").alias("first_seq")))
     numbered = firsts.withColumn(
         "number", F.row_number().over(Window.partitionBy(*group).orderBy("first_seq")).cast("int"))
     sides = numbered.groupBy(*group).agg(
         F.collect_list(F.struct("contact", "number")).alias("sides"))
 
-    with_sides = join_on(rows, sides, group, "left")
+    with_sides = join_on(known, sides, group, "left")
     mine = F.filter(F.col("sides"), lambda s: s["contact"].eqNullSafe(F.col("contact")))
     marked = with_sides.select(
-        *rows.columns,
+        *headers.columns,
         F.col("sides").isNotNull().alias("__has_marker"),
-        F.when(is_marker, mine[0]["number"]).alias("__marker_number"),
+        F.when(is_marker, mine[0]["number"]).alias("block"),
     )
-    filled = forward_fill(marked, ["__marker_number"], group=group, bucket_rows=bucket_rows)
-    block = F.coalesce(F.col("__marker_number"),
-                       F.when(~F.col("__has_marker"), F.lit(1))).cast("int")
-    return filled.withColumn("block", block).drop("__marker_number", "__has_marker")
+    filled = forward_fill(marked, ["block"], group=group, bucket_rows=bucket_rows)
+    return filled.select(*headers.columns, F.coalesce(
+        F.col("block"), F.when(~F.col("__has_marker"), F.lit(1))).cast("int").alias("block")).unionByName(
+        headers.filter(F.col("order_id").isNull() | F.col("line").isNull()), allowMissingColumns=True)

@@ -24,7 +24,7 @@ from crimpstat.operators.subgroups import (
     MAIN_SUBGROUP_COLUMNS, SERIES, SUBGROUP_COLUMNS, all_subgroups as union_points,
     main_subgroups, preassembly_subgroups as preassembly_points,
 )
-from crimpstat.operators.typed import filled_main_log, typed_preassembly_log
+from crimpstat.operators.typed import blocked_main_log, typed_preassembly_log
 from crimpstat.profile import SIDE_MARKER_TYPE
 from crimpstat.session import new_output_dir
 from crimpstat.sinks.tables import write_and_read
@@ -41,19 +41,8 @@ MARKER_BLOCK_COLUMNS = ("source_id", "row_seq", "order_id", "line", "wire_type",
 
 # ---------------------------------------------------------------- building blocks
 
-def blocked_rows(raw_main: DataFrame) -> DataFrame:
-    """Filled main-log rows of charted orders with their cable-side block.
-
-    The charted rows feed both the marker numbering and the rows themselves,
-    so they are written once.
-    """
-    spark = raw_main.sparkSession
-    return blk.assign_blocks(write_and_read(spark, blk.charted_rows(filled_main_log(raw_main)),
-                                            f"{new_output_dir(spark, 'charted_rows')}/rows"))
-
-
 def main_points(raw_main: DataFrame) -> DataFrame:
-    return main_subgroups(blocked_rows(raw_main))
+    return main_subgroups(blocked_main_log(raw_main))
 
 
 def preassembly_points_of(raw_pre: DataFrame) -> DataFrame:
@@ -102,13 +91,13 @@ def _signals_lazy(pts: DataFrame, extra=("machine", "iso_year", "iso_week")) ->
 
 def marker_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cable-side block of each main-log row of a charted order."""
-    return blocked_rows(read_main_log(spark, data_dir)).select(*MARKER_BLOCK_COLUMNS)
+    return blocked_main_log(read_main_log(spark, data_dir)).select(*MARKER_BLOCK_COLUMNS)
 
 
 def order_side_summary(spark: SparkSession, data_dir: str,
                        marker: str = SIDE_MARKER_TYPE) -> DataFrame:
     """How each order's rows split into cable sides."""
-    rows = blocked_rows(read_main_log(spark, data_dir)).select(*MARKER_BLOCK_COLUMNS)
+    rows = blocked_main_log(read_main_log(spark, data_dir)).select(*MARKER_BLOCK_COLUMNS)
     is_marker = F.col("wire_type") == F.lit(marker)
     group = list(blk.GROUP)
     markers = rows.filter(is_marker).select(*group, "row_seq", "contact")
@@ -374,7 +363,7 @@ def subgroup_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of single readings per main-log series."""
-    rows = blocked_rows(read_main_log(spark, data_dir)).filter(
+    rows = blocked_main_log(read_main_log(spark, data_dir)).filter(
         F.col("block").isNotNull() & (F.col("n_readings") > 0) & F.col("started_at").isNotNull())
     readings = rows.select(*SERIES, F.explode(F.array_compact(
         F.array("h_pull", "h_micro", "h_visual"))).alias("reading"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crimpstat.operators import accounting as acc
+from crimpstat.operators.typed import blocked_main_log
 from crimpstat.plans import accounting, snapshots, spc
 from crimpstat.plans.accounting import accounting_tables
 from crimpstat.sinks.booking_csv import read_booking_csv, write_booking_csv
@@ -30,7 +31,7 @@ def test_approx_distinct_contacts(spark, medium_dir):
 
 def test_approx_quantiles(spark, small_dir):
     got = spc.approx_reading_quantiles(spark, small_dir).collect()
-    rows = spc.blocked_rows(read_main_log(spark, small_dir)).filter(
+    rows = blocked_main_log(read_main_log(spark, small_dir)).filter(
         F.col("block").isNotNull() & (F.col("n_readings") > 0) & F.col("started_at").isNotNull())
     readings = rows.select(*["line", "block", "wire_type", "cross_section"], F.explode(
         F.array_compact(F.array("h_pull", "h_micro", "h_visual"))).alias("v"))

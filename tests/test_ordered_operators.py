@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crimpstat.operators.fill import forward_fill
+from crimpstat.operators.fill import by_sheet_bucket, forward_fill, nearest_above
 from crimpstat.operators.sequence import lookback, sequence_positions
 from crimpstat.plans.logs import previous_value, running_max_before
 
@@ -43,6 +43,26 @@ def test_forward_fill_matches_naive(spark):
             got = {(r.source_id, r.row_seq): (r.a, r.b)
                    for r in forward_fill(df, ["a", "b"], bucket_rows=bucket).collect()}
             assert got == naive_fill(rows), (seed, bucket)
+            dealt = forward_fill(by_sheet_bucket(df, bucket_rows=bucket), ["a", "b"], unshuffled=df, bucket_rows=bucket)
+            assert {(r.source_id, r.row_seq): (r.a, r.b) for r in dealt.collect()} == naive_fill(rows)
+
+
+def test_nearest_above_matches_naive(spark):
+    for seed in range(3):
+        rows = random_sheet(seed)
+        # States stand on rows of the sheet, between them and above a sheet's first row; values may be null.
+        states = [(src, seq + random.Random(seq).choice([0, 0, -1]), a, b) for src, seq, a, b in rows[::5]]
+        states = list({s[:2]: s for s in states}.values())
+        want = {}
+        for src, seq, *_ in rows:
+            above = [s for s in states if s[0] == src and s[1] <= seq]
+            want[src, seq] = max(above, key=lambda s: s[1])[2:] if above else (None, None)
+        df = spark.createDataFrame(rows, "source_id string, row_seq long, a string, b int").withColumn("c", F.col("b"))
+        table = spark.createDataFrame(states, "source_id string, row_seq long, a string, b int")
+        for bucket in (1, 7, 1000):
+            found = nearest_above(df, table, ["a", "b"], bucket_rows=bucket).collect()
+            assert len(found) == len(rows)
+            assert {(r.source_id, r.row_seq): (r.a, r.b) for r in found} == want, (seed, bucket)
 
 
 def test_running_max_and_previous(spark):

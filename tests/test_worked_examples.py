@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crimpstat.operators import accounting as acc
 from crimpstat.operators import signals as sig
 from crimpstat.operators.limits import limits_from_points
-from crimpstat.operators.typed import preassembly_rows
-from crimpstat.plans.spc import blocked_rows, main_points, preassembly_points_of
+from crimpstat.operators.typed import blocked_main_log, preassembly_rows
+from crimpstat.plans.spc import main_points, preassembly_points_of
 from crimpstat.sources.tables import main_log_frame, preassembly_log_frame
 
 MAIN_COLUMNS = ("row_seq order_id line started_at wire_type contact machine cross_section "
@@ -53,7 +53,7 @@ def test_accounting(main_raw):
 
 
 def test_blocks_and_subgroups(main_raw):
-    blocks = {r.row_seq: r.block for r in blocked_rows(main_raw).collect()}
+    blocks = {r.row_seq: r.block for r in blocked_main_log(main_raw).collect()}
     assert blocks == {1: None, 2: 1, 3: 1, 4: 2, 5: 2, 6: 1, 7: 1, 9: 1}
     pts = {(r.order_id, r.block, r.wire_type): r for r in main_points(main_raw).collect()}
     assert set(pts) == {("A100", 1, "CP"), ("A100", 1, "L1"), ("A100", 2, "L1"), ("B200", 1, "DC"),
