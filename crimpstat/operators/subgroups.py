@@ -48,7 +48,7 @@ def _sums(cols) -> tuple[F.Column, F.Column]:
 
 def _mean(exact, plain, n) -> F.Column:
     """The exact mean; readings beyond the decimal's range or places are averaged as doubles."""
-    return F.coalesce((exact.cast(MEAN_DECIMAL) / n).cast("double"), plain / n)
+    return F.coalesce((exact.try_cast(MEAN_DECIMAL) / n).cast("double"), plain / n)
 
 
 def main_subgroups(blocked: DataFrame) -> DataFrame:

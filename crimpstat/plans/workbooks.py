@@ -18,7 +18,8 @@ from crimpstat.session import new_output_dir
 from crimpstat.sinks.tables import write_and_read
 from crimpstat.sources.sheets import SHEET_KEY
 from crimpstat.sources.tables import main_log_frame, preassembly_log_frame, table_path
-from crimpstat.sources.workbook_files import decode_files
+from crimpstat.sources.workbook_files import decode_files, whole_files
+from crimpstat.sources.workbook_source import scan_folder
 
 ORDER_COLUMNS = ("origin", *acc.ORDER_COLUMNS)
 CHART_COLUMNS = ("origin", "source_id", "first_seq", "line", "block", "wire_type", "cross_section", "order_id", "started_at",
@@ -32,7 +33,16 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_file_ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> IngestTables:
     """Decode workbook files and load their sheets; writes a status per file and per sheet, and the log rows."""
-    cells, status = decode_files(files, out_dir, (MAIN_SHEET, PREASSEMBLY_SHEET))
+    return _load_sheets(spark, decode_files(files, out_dir, (MAIN_SHEET, PREASSEMBLY_SHEET)), out_dir)
+
+
+def run_folder_ingest(spark: SparkSession, folder: str, out_dir: str) -> IngestTables:
+    """As :func:`run_file_ingest`, but reading the files below ``folder`` where they lie, however large."""
+    return _load_sheets(spark, whole_files(scan_folder(spark, folder, (MAIN_SHEET, PREASSEMBLY_SHEET)), out_dir), out_dir)
+
+
+def _load_sheets(spark: SparkSession, decoded: tuple[DataFrame, DataFrame], out_dir: str) -> IngestTables:
+    cells, status = decoded
     return run_sheet_ingest(spark, cells.drop("file_name"), status.select("source_id"), out_dir)
 
 

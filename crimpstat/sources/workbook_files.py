@@ -7,6 +7,10 @@ the cell texts left to right, as in ``sheet_rows``, and one status row per
 file. A file counts only as a whole: if any part of it cannot be read, it has
 a status with the error and no cells.
 
+Sheets are parsed as a stream and rows leave in batches, so a worker holds a
+file's distinct texts but never a whole sheet. A file that turns out to be
+damaged has then given rows already; they are dropped once its status is known.
+
 Cell text: strings as stored; booleans as ``TRUE``/``FALSE``; numbers in their
 shortest decimal form, whole numbers without ``.0``; numbers in a date format
 as ``yyyy-MM-dd HH:mm:ss`` (1900 or 1904 date system); stored results of
@@ -25,11 +29,13 @@ import zipfile
 import zlib
 import xml.etree.ElementTree as ET
 from decimal import Decimal
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crimpstat.operators.keys import join_on
 from crimpstat.sinks.tables import write_and_read
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -54,10 +60,7 @@ def _col_index(letters: str) -> int:
 
 
 def _number_text(value: str) -> str:
-    x = float(value)
-    if x.is_integer() and abs(x) < 1e15:
-        return str(int(x))
-    return format(Decimal(repr(x)), "f")
+    return format(Decimal(repr(float(value) + 0.0)), "f").removesuffix(".0")
 
 
 def _date_text(value: str, date1904: bool) -> str:
@@ -75,6 +78,19 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in [*node.iterfind("m:t", NS), *node.iterfind("m:r/m:t", NS)])
 
 
+def _stream(part, name: str):
+    """The elements ``name`` of an XML part one by one; each is freed before the next is read."""
+    tag, above = f"{{{NS['m']}}}{name}", []
+    for event, node in ET.iterparse(part, ("start", "end")):
+        if event == "start":
+            above.append(node)
+            continue
+        above.pop()
+        if node.tag == tag:
+            yield node
+            above[-1].clear()
+
+
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     """Indexes of cell styles whose number format is a date or time."""
     try:
@@ -94,18 +110,21 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return styles
 
 
-def decode_workbook(content: bytes, sheets=None, missing=MISSING_TEXTS):
-    """Yield ``(sheet, row_seq, cells)`` for every non-empty row of the wanted sheets."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
+def decode_workbook(content, sheets=None, missing=MISSING_TEXTS):
+    """Yield ``(sheet, row_seq, cells)`` for every non-empty row of the wanted sheets.
+
+    ``content`` is a file's bytes or an open file. Damage may show only after rows were given.
+    """
+    zf = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
     book = ET.fromstring(zf.read("xl/workbook.xml"))
     pr = book.find("m:workbookPr", NS)
     date1904 = pr is not None and pr.get("date1904") in ("1", "true")
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.iterfind("pr:Relationship", NS)}
-    try:
-        shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml"))]
-    except KeyError:
-        shared = []
+    shared = []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        with zf.open("xl/sharedStrings.xml") as part:
+            shared = [_text(si) for si in _stream(part, "si")]
     date_styles = _date_styles(zf)
     for sheet in book.iterfind("m:sheets/m:sheet", NS):
         name = sheet.get("name")
@@ -113,39 +132,44 @@ def decode_workbook(content: bytes, sheets=None, missing=MISSING_TEXTS):
             continue
         target = targets[sheet.get(f"{{{NS['r']}}}id")]
         part = target.lstrip("/") if target.startswith("/") else posixpath.normpath("xl/" + target)
-        root = ET.fromstring(zf.read(part))
-        number = 0
-        for row in root.iterfind("m:sheetData/m:row", NS):
-            number = int(row.get("r", number + 1))
-            cells: dict[int, str] = {}
-            col = -1
-            for c in row.iterfind("m:c", NS):
-                ref = _CELL_REF.match(c.get("r", ""))
-                col = _col_index(ref.group(1)) if ref else col + 1
-                kind = c.get("t", "n")
-                v = c.find("m:v", NS)
-                if kind == "inlineStr":
-                    node = c.find("m:is", NS)
-                    text = _text(node) if node is not None else None
-                elif v is None or v.text is None:
-                    text = None
-                elif kind == "s":
-                    text = shared[int(v.text)]
-                elif kind == "b":
-                    text = "TRUE" if v.text == "1" else "FALSE"
-                elif kind == "e":
-                    text = None
-                elif kind in ("str", "d"):
-                    text = v.text
-                elif int(c.get("s", "0")) in date_styles:
-                    text = _date_text(v.text, date1904)
-                else:
-                    text = _number_text(v.text)
-                if text is not None and text not in missing:
-                    cells[col] = text
-            if cells:
-                width = max(cells) + 1
-                yield name, number - 1, [cells.get(i) for i in range(width)]
+        with zf.open(part) as sheet_part:
+            for row_seq, cells in _sheet_cells(sheet_part, shared, date_styles, date1904, missing):
+                yield name, row_seq, cells
+
+
+def _sheet_cells(part, shared: list[str], date_styles: set[int], date1904: bool, missing):
+    """Row number and cell texts of every non-empty row of a sheet."""
+    number = 0
+    for row in _stream(part, "row"):
+        number = int(row.get("r", number + 1))
+        cells: dict[int, str] = {}
+        col = -1
+        for c in row.iterfind("m:c", NS):
+            ref = _CELL_REF.match(c.get("r", ""))
+            col = _col_index(ref.group(1)) if ref else col + 1
+            kind = c.get("t", "n")
+            v = c.find("m:v", NS)
+            if kind == "inlineStr":
+                node = c.find("m:is", NS)
+                text = _text(node) if node is not None else None
+            elif v is None or v.text is None:
+                text = None
+            elif kind == "s":
+                text = shared[int(v.text)]
+            elif kind == "b":
+                text = "TRUE" if v.text == "1" else "FALSE"
+            elif kind == "e":
+                text = None
+            elif kind in ("str", "d"):
+                text = v.text
+            elif int(c.get("s", "0")) in date_styles:
+                text = _date_text(v.text, date1904)
+            else:
+                text = _number_text(v.text)
+            if text is not None and text not in missing:
+                cells[col] = text
+        if cells:
+            yield number - 1, [cells.get(i) for i in range(max(cells) + 1)]
 
 
 #: What damaged, encrypted and foreign files raise while they are read.
@@ -153,36 +177,47 @@ UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, ET.ParseError, Value
               OverflowError, ArithmeticError, RuntimeError, NotImplementedError, EOFError, AttributeError, OSError)
 
 
+def file_rows(path: str, content, sheets, missing):
+    """Rows of one file in OUTPUT_SCHEMA; the last one has no sheet but the file's error, if any."""
+    name, error = posixpath.basename(path), None
+    try:
+        for row in decode_workbook(content, sheets, missing):
+            yield path, name, None, *row
+    except UNREADABLE as problem:
+        error = type(problem).__name__
+    yield path, name, error, None, None, None
+
+
 def _decode_partition(sheets, missing):
     columns = ["source_id", "file_name", "error", "sheet", "row_seq", "cells"]
 
     def run(batches):
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                name = posixpath.basename(path)
-                try:
-                    rows, error = [(path, name, None, *r) for r in decode_workbook(bytes(content), sheets, missing)], None
-                except UNREADABLE as problem:
-                    rows, error = [], type(problem).__name__
-                rows.append((path, name, error, None, None, None))
-                for at in range(0, len(rows), BATCH_ROWS):
-                    yield pd.DataFrame(rows[at:at + BATCH_ROWS], columns=columns).astype({"row_seq": "Int64"})
+        rows = (row for pdf in batches for path, content in zip(pdf["path"], pdf["content"])
+                for row in file_rows(path, bytes(content), sheets, missing))
+        while batch := list(islice(rows, BATCH_ROWS)):
+            yield pd.DataFrame(batch, columns=columns).astype({"row_seq": "Int64"})
     return run
 
 
+def whole_files(decoded: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write decoded rows; return the cell rows of whole files and one status row per file."""
+    spark = decoded.sparkSession
+    decoded = write_and_read(spark, decoded, f"{out_dir}/decoded")
+    status = write_and_read(spark, decoded.filter(F.col("sheet").isNull()).select(
+        "source_id", "file_name", F.when(F.col("error").isNull(), "read").otherwise("unreadable").alias("status"), "error"),
+        f"{out_dir}/file_status")
+    cells = decoded.filter(F.col("sheet").isNotNull()).select("source_id", "file_name", "sheet", "row_seq", "cells")
+    return join_on(cells, status.filter(F.col("status") != "read").select("source_id"), ["source_id"], "left_anti"), status
+
+
 def decode_files(files: DataFrame, out_dir: str, sheets=None, missing=MISSING_TEXTS) -> tuple[DataFrame, DataFrame]:
     """Decode a table (path, content) of workbook files; return cell rows and one status row per file.
 
     ``source_id`` is the whole path, since equal file names occur in several folders.
     """
-    spark = files.sparkSession
     wanted = None if sheets is None else list(sheets)
-    decoded = write_and_read(spark, files.select("path", "content").mapInPandas(
-        _decode_partition(wanted, tuple(missing)), OUTPUT_SCHEMA), f"{out_dir}/decoded")
-    status = decoded.filter(F.col("sheet").isNull()).select(
-        "source_id", "file_name", F.when(F.col("error").isNull(), "read").otherwise("unreadable").alias("status"), "error")
-    cells = decoded.filter(F.col("sheet").isNotNull()).select("source_id", "file_name", "sheet", "row_seq", "cells")
-    return cells, write_and_read(spark, status, f"{out_dir}/file_status")
+    return whole_files(files.select("path", "content").mapInPandas(
+        _decode_partition(wanted, tuple(missing)), OUTPUT_SCHEMA), out_dir)
 
 
 def folder_files(spark: SparkSession, folder: str, pattern: str = "*.xls[xm]") -> DataFrame:

@@ -1,11 +1,13 @@
 """Workbook files built for the test: odd cells, damaged files, and the way to orders."""
 
 import re
+import tracemalloc
 import zipfile
 from io import BytesIO
 
 from crimpstat.plans.workbooks import workbook_file_decode, workbook_files_to_orders, workbook_files_to_signals
-from crimpstat.sources.workbook_files import decode_files, decode_workbook
+from crimpstat.sources.workbook_files import decode_files, decode_workbook, whole_files
+from crimpstat.sources.workbook_source import scan_folder
 from tests.workbook_builder import build_workbook
 
 
@@ -30,6 +32,36 @@ def test_odd_cells():
     assert list(decode_workbook(unnumbered)) == CELLS
 
 
+def test_large_whole_numbers_have_no_fraction():
+    book = build_workbook({"S": [(0, ["1", "2", "3", "4"])]})
+    texts = ["1234567890123450", "1e+22", "-0", "0.000001"]
+    numbers = iter(texts)
+    book = changed(book, "xl/worksheets/sheet1.xml", lambda x: re.sub("<v>[0-9]</v>", lambda _: f"<v>{next(numbers)}</v>", x))
+    assert list(decode_workbook(book)) == [("S", 0, ["1234567890123450", "1" + "0" * 22, "0", "0.000001"])]
+
+
+def test_a_long_sheet_is_never_held_whole():
+    def peak(rows):
+        book = build_workbook({"S": [(i, ["a", str(i), "1.5"] * 3) for i in range(rows)]})
+        tracemalloc.start()
+        assert sum(1 for _ in decode_workbook(book)) == rows
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size - len(book)
+    assert peak(20_000) < 1.5 * peak(1_000) + 100_000
+
+
+def test_folder_source(spark, tmp_path):
+    book = build_workbook({"S": SHEET["S"], "other sheet": [(0, ["x"])]})
+    (tmp_path / "in" / "x").mkdir(parents=True)
+    for name, content in (("x/a.xlsx", book), ("b.XLSM", book), ("c.xls", book), ("cut.xlsx", book[:-200])):
+        (tmp_path / "in" / name).write_bytes(content)
+    cells, status = whole_files(scan_folder(spark, str(tmp_path / "in"), ["S"]), str(tmp_path / "out"))
+    assert {r["source_id"]: r["status"] for r in status.collect()} == {"x/a.xlsx": "read", "b.XLSM": "read", "cut.xlsx": "unreadable"}
+    got = sorted((r["source_id"], r["sheet"], r["row_seq"], r["cells"]) for r in cells.collect())
+    assert got == sorted((p, *c) for p in ("x/a.xlsx", "b.XLSM") for c in CELLS)
+
+
 def test_a_file_counts_as_a_whole(spark, tmp_path):
     book = build_workbook(SHEET)
     cut = changed(book, "xl/worksheets/sheet1.xml", lambda x: x[:-40])
