@@ -50,9 +50,20 @@ def held_out(doc_id: Column, parts: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 2, F.lit(False))
 
 
-def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
-    """About ``limit`` rows at most, chosen by a hash of ``key``, the same on every run."""
-    n, steps = df.count(), 1 << 20
-    if n <= limit:
+def bounded_sample(df: DataFrame, keys: str | list[str], limit: int, by: str | None = None) -> DataFrame:
+    """About ``limit`` rows at most, chosen by a hash of ``keys``, the same on every run.
+
+    With ``by``, each of its values gets an equal part of the limit, so that
+    rare ones are not lost. Where rows must be left out, rows with equal keys
+    count once, as a frequent key would otherwise exceed the limit.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    sizes = df.groupBy(*[by] if by else []).agg(F.count("*").alias("_rows")).where("_rows > 0")
+    sizes = saved(sizes.toDF(*["_by"] * bool(by), "_rows"), "group-sizes")
+    total, groups = sizes.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count("*")).first()
+    if total <= limit:
         return df
-    return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(steps)) < limit * steps // n)
+    draw = F.pmod(F.xxhash64(*keys), F.lit(1 << 53)) / float(1 << 53)
+    rated = df.join(lookup(sizes), F.col(by).eqNullSafe(F.col("_by"))) if by else df.withColumn("_rows", F.lit(total))
+    return (rated.where(draw < limit / groups / F.col("_rows")).withColumn("_key", F.xxhash64(*keys))
+            .dropDuplicates(["_key"]).select(df.columns))

@@ -4,11 +4,13 @@ Each language gets a codeword of bits. One binary classifier over hashed byte
 n-grams predicts each bit, and a text gets the language whose codeword fits the
 predicted bits at the least loss. Bits that were predicted well on the training
 rows weigh more. A text whose best two languages are nearly as close to each
-other as to the text is flagged as ambiguous.
+other as to the text is flagged as ambiguous. A text fits no known language if
+no codeword is close or if most of its letters occur in none of the languages.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +26,7 @@ UNKNOWN = "und"
 NO_FIT = float(np.log(2))
 #: Labelled documents that the bit classifiers are fitted on.
 TRAINING_ROWS = 3000
-PREDICTION = "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean, row_key long"
+PREDICTION = "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean, fits boolean, row_key long"
 
 
 @dataclass
@@ -34,6 +36,13 @@ class LanguageModel:
     bit_weights: np.ndarray
     weights: np.ndarray  # n-grams and intercept x bits
     sharpness: float
+    letters: frozenset[str]
+
+    def fits(self, text: str, losses: np.ndarray) -> bool:
+        """Whether the text may be in one of the languages at all."""
+        letters = {x: n for x, n in Counter(text.lower()).items() if x.isalpha()}
+        known = sum(n for x, n in letters.items() if x in self.letters)
+        return bool(losses.min() <= NO_FIT and 2 * known >= sum(letters.values()))
 
     def losses(self, text: str) -> np.ndarray:
         """The weighted loss of each language's codeword."""
@@ -63,7 +72,7 @@ def codewords(n: int) -> np.ndarray:
     return min(tries, key=lambda c: (c @ c.T - 2 * bits * np.eye(n)).max())
 
 
-def fit_languages(texts: list[np.ndarray], languages: list[str]) -> LanguageModel | None:
+def fit_languages(texts: list[np.ndarray], languages: list[str], letters: frozenset[str]) -> LanguageModel | None:
     """A model from n-gram shares and their languages; None without any."""
     names = sorted(set(languages))
     if not names:
@@ -74,31 +83,31 @@ def fit_languages(texts: list[np.ndarray], languages: list[str]) -> LanguageMode
     weights = least_squares(features, targets, 0.05)
     right = ((features @ weights[:-1] + weights[-1]) * targets > 0).mean(axis=0)
     bits = np.maximum(right - 0.5, 0.01)
-    return LanguageModel(names, codes, bits / bits.sum(), weights, 4.0)
+    return LanguageModel(names, codes, bits / bits.sum(), weights, 4.0, letters)
 
 
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
           limit: int = TRAINING_ROWS) -> LanguageModel | None:
-    """Fit on about ``limit`` documents at most that have a language and are not held out."""
+    """Fit on about ``limit`` documents at most that have a language and are not held out, as many of each language."""
     known = docs.where(~held_out(F.col(doc_id), 4) & F.col(lang).isNotNull() & (F.length(F.col(text)) > 0))
 
     def shares(batches):
         for batch in batches:
-            yield pd.DataFrame({"lang": batch["lang"], "shares": [
-                ngram_shares(t).astype(np.float32).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"lang": batch["lang"], "letters": ["".join(filter(str.isalpha, set(t.lower()))) for t in batch["text"]],
+                                "shares": [ngram_shares(t).astype(np.float32).tobytes() for t in batch["text"]]})
 
-    rows = (bounded_sample(known, doc_id, limit)
+    rows = (bounded_sample(known, [doc_id, text], limit, by=lang)
             .select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-            .mapInPandas(shares, "lang string, shares binary").toPandas())
-    return fit_languages([np.frombuffer(x, np.float32).astype(float) for x in rows["shares"]], list(rows["lang"]))
+            .mapInPandas(shares, "lang string, letters string, shares binary").toPandas())
+    return fit_languages([np.frombuffer(x, np.float32).astype(float) for x in rows["shares"]], list(rows["lang"]),
+                         frozenset("".join(rows["letters"])))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id", text: str = "text",
              margin: float = 0.2) -> DataFrame:
-    """Language, score, ambiguity flag and row_key of every document.
+    """Nearest language of every document, with its score and whether it is ambiguous and fits.
 
-    Null texts, texts without a letter and texts that fit no codeword are
-    ``und`` with score 0. Without a model the language of all other texts is
+    Null texts and texts without a letter are ``und`` with score 0 and do not fit. Without a model the language of all other texts is
     null, with score 0. A text is ambiguous if its best language leads the
     next by less than ``margin``. Repeated rows are each returned.
     """
@@ -108,20 +117,18 @@ def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id
             found = []
             for value in batch["text"]:
                 if not value or not any(map(str.isalpha, value)):
-                    found.append((UNKNOWN, 0.0, False))
+                    found.append((UNKNOWN, 0.0, False, False))
                     continue
                 if model is None:
-                    found.append((None, 0.0, False))
+                    found.append((None, 0.0, False, True))
                     continue
                 losses = model.losses(value)
-                if losses.min() > NO_FIT:
-                    found.append((UNKNOWN, 0.0, False))
-                    continue
                 shares = model.shares(losses)
                 best = int(shares.argmax())
                 rest = np.delete(shares, best).max(initial=0.0)
-                found.append((model.languages[best], float(shares[best]), bool(shares[best] - rest < margin)))
-            out = pd.DataFrame(found, columns=["lang_pred", "score", "ambiguous"])
+                found.append((model.languages[best], float(shares[best]), bool(shares[best] - rest < margin),
+                              model.fits(value, losses)))
+            out = pd.DataFrame(found, columns=["lang_pred", "score", "ambiguous", "fits"])
             yield pd.concat([batch[["doc_id", "held_out", "row_key"]].reset_index(drop=True), out], axis=1)
 
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), held_out(F.col(doc_id), 4).alias("held_out"),

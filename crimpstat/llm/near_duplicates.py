@@ -17,6 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ THRESHOLD = 0.8
 TOLERANCE = 1e-6
 STEP = 21
 BLOCK = 1000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 100_000
 SETS = "doc_id long, row_key long, node long, bands array<long>"
 
 
@@ -146,18 +147,19 @@ def group_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def run_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     def build(batches):
+        # Texts are read from Arrow one at a time, which keeps the worker small.
         sets = RunSets()
         for batch in batches:
             nodes, bands = [], []
             for value in batch["text"]:
-                runs = sets.runs(value)
+                runs = sets.runs(value.as_py())
                 nodes.append(node_of(runs) if len(runs) else None)
                 bands.append(sets.bands(sets.signature(runs)) if len(runs) else None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"],
-                                "node": pd.array(nodes, "Int64"), "bands": bands})
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(nodes, pa.int64()),
+                                              pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "row_key", "node", "bands"])
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), row_key(doc_id, text).alias("row_key"),
-                       F.col(text).alias("text")).mapInPandas(build, SETS)
+                       F.col(text).alias("text")).mapInArrow(build, SETS)
 
 
 def node_of(runs: np.ndarray) -> int:

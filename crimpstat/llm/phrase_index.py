@@ -1,9 +1,9 @@
 """Find benchmark passages in training documents with a positional inverted index.
 
-The index holds one posting (term, document, position) for every occurrence of
-a term that the benchmark uses. Each benchmark window is looked up by its two
-rarest terms: their posting lists, shifted by the terms' offsets in the window,
-meet where the phrase may start. Lists that meet exactly are compared with the
+Each benchmark window is looked up by its two rarest terms, which a count over
+all documents finds. The index holds one posting (term, document, position) for
+every occurrence of such a term. The two posting lists of a window, shifted by
+the terms' offsets in it, meet where the phrase may start. Lists that meet exactly are compared with the
 document's words. Lists that meet within a few words are proximity matches.
 
 A window of which any term is missing from the corpus is never looked up, and
@@ -31,12 +31,11 @@ def document_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
-def build_index(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Postings (term, doc_key, pos) of ``terms`` in all documents, written once."""
+def postings(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Postings (term, doc_key, pos) of ``terms`` in all documents."""
     words = docs.select(document_key(doc_id, text).alias("doc_key"),
                         F.posexplode(phrase_words(F.col(text))).alias("pos", "word"))
-    found = words.select(F.xxhash64("word").alias("term"), "doc_key", "pos").join(lookup(terms), "term")
-    return saved(found, "postings")
+    return words.select(F.xxhash64("word").alias("term"), "doc_key", "pos").join(lookup(terms), "term")
 
 
 def windows_of(items: DataFrame, frequency: DataFrame) -> DataFrame:
@@ -92,21 +91,24 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     items = saved(items.groupBy("words").agg(F.collect_set("item_id").alias("ids"))
                   .select(F.xxhash64("words").alias("item_id"), "ids", "words"), "benchmark-items")
     terms = items.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("term")).distinct()
-    index = build_index(docs, saved(terms, "benchmark-vocabulary"), doc_id, text)
-    windows = saved(windows_of(items, index.groupBy("term").agg(F.count("*").alias("n"))), "benchmark-windows")
+    frequency = postings(docs, saved(terms, "benchmark-vocabulary"), doc_id, text).groupBy("term").agg(F.count("*").alias("n"))
+    windows = saved(windows_of(items, saved(frequency, "term-frequency")), "benchmark-windows")
+    rarest = windows.select(F.explode(F.array("rare.term", "next.term")).alias("term")).where("term is not null").distinct()
+    index = saved(postings(docs, saved(rarest, "rarest-terms"), doc_id, text), "postings")
     found = meetings(index, windows, slop).join(lookup(windows.select("window", "phrase", "length")), "window")
     by_doc = found.groupBy("doc_key").agg(
         F.sort_array(F.collect_set(F.when(F.col("gap") == 0, F.struct(
             F.col("at").cast("long").alias("start"), F.col("length").cast("long").alias("length"), "phrase", "window"))))
-        .alias("candidates"), F.count_if(F.col("gap") > 0).alias("near"))
+        .alias("candidates"), F.collect_set("window").alias("met"))
     exact = let(phrase_words(F.col("text")), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.filter(F.coalesce(F.col("candidates"), F.array()), lambda c: (c.start >= 0) & (
             F.array_join(F.slice(words, F.greatest(c.start, F.lit(0)).cast("int") + 1, c.length.cast("int")), " ") == c.phrase)).alias("spans")))
     checked = saved(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), document_key(doc_id, text).alias("doc_key"))
-        .join(by_doc, "doc_key", "left").select("doc_id", "doc_key", exact.alias("e"), F.coalesce("near", F.lit(0)).alias("near"))
-        .select("doc_id", "doc_key", "near", F.col("e.n_words").alias("n_words"), F.transform(
+        .join(by_doc, "doc_key", "left").select("doc_id", "doc_key", exact.alias("e"), "met")
+        .select("doc_id", "doc_key", F.coalesce(F.size(F.array_except("met", F.transform("e.spans", lambda s: s.window))), F.lit(0)).cast("long").alias("near"),
+                F.col("e.n_words").alias("n_words"), F.transform(
             "e.spans", lambda s: F.struct(s.start.alias("start"), s.length.alias("length"), s.window.alias("window"))).alias("spans")),
         "passages")
     ids = windows.select("window", F.explode("items").alias("item_id")).join(items.select("item_id", "ids"), "item_id")

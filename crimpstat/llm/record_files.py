@@ -173,7 +173,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                             start += len(ids) // 4
         yield from _record_batches(records())
 
-    files = index.select("part", "file").distinct().repartition("part")
+    # The list of files is tiny, so Spark would hand it to one task unless told how many to use.
+    tasks = max(1, index.agg(F.count_distinct("file")).first()[0])
+    files = index.select("part", "file").distinct().repartition(tasks, "part")
     return files.mapInArrow(read, RECORD_SCHEMA)
 
 

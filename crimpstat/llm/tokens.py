@@ -20,6 +20,8 @@ ID_TYPE = np.dtype("<u4")
 #: How a byte-level vocabulary writes a space.
 SPACE = "\u0120"
 _CUT = re.compile(r" (?=\S)")
+#: A space that ends a text or stands before another white space.
+_ODD_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -56,7 +58,7 @@ class TextEncoder:
         starts = (np.flatnonzero(self.begins[ids]) * ID_TYPE.itemsize).tolist()
         data = ids.tobytes()
         starts.append(len(data))
-        self.words.update((w, data[a:b]) for w, a, b in zip(new, starts[:-1], starts[1:], strict=True))
+        self.words.update(zip(new, map(data.__getitem__, map(slice, starts[:-1], starts[1:])), strict=True))
         return data[:starts[0]]
 
     def encode(self, text: str | None) -> bytes:
@@ -66,7 +68,7 @@ class TextEncoder:
         first, *rest = text.split(" ")
         found = list(map(self.words.get, rest))
         new = {w for w, ids in zip(rest, found) if ids is None} if None in found else set()
-        if any(not w or w[0].isspace() for w in new):
+        if new and _ODD_SPACE.search(text):
             first, *rest = _CUT.split(text)
             new = set(rest).difference(self.words)
         if len(self.words) + len(new) > self.keep:

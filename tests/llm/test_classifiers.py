@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from crimpstat.llm import cotraining, languages, toxicity
+from crimpstat.llm.common import bounded_sample
 
 DOCS = "doc_id long, text string, lang string, source string, label int, score string"
 SYLLABLES = {"xx": ["ka", "mo", "ri", "tu"], "yy": ["ßen", "äu", "cht", "ung"], "zz": ["lle", "ión", "ñ", "que"]}
@@ -48,6 +49,26 @@ def test_languages(corpus):
     assert np.mean([by_id[r[0]]["lang_pred"] == r[2] for r in tested]) > 0.97
 
 
+def test_every_language_is_learned_from_few_rows_of_a_large_table(spark):
+    draw = random.Random(5)
+    sizes = {"xx": 3000, "yy": 400, "zz": 12}
+    rows = [(i, " ".join("".join(draw.choices(SYLLABLES[lang], k=3)) for _ in range(20)), lang)
+            for lang, n in sizes.items() for i in range(n)] + [(7, "ka mo", "xx")] * 2000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    got = {r["lang"]: r["count"] for r in bounded_sample(docs, ["doc_id", "text"], 300, by="lang").groupBy("lang").count().collect()}
+    assert got["zz"] == 12 and 60 < got["yy"] < 140 and 30 < got["xx"] < 140
+    assert 250 < bounded_sample(docs.where("lang != 'xx' or text != 'ka mo'"), ["doc_id", "text"], 300).count() < 350
+
+
+def test_texts_in_letters_of_no_language_do_not_fit(corpus):
+    docs, _, _ = corpus
+    model = languages.train(docs)
+    other = docs.sparkSession.createDataFrame([(1, "мама мыла раму"), (2, "天地玄黃 宇宙洪荒"), (3, "katu mori 天")], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in languages.identify(other, model).collect()}
+    assert [got[i]["fits"] for i in (1, 2, 3)] == [False, False, True]
+    assert all(r["lang_pred"] in SYLLABLES for r in got.values())
+
+
 def test_codewords_differ():
     for n in (1, 2, 3, 5, 12, 40):
         codes = languages.codewords(n)
