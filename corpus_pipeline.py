@@ -14,18 +14,27 @@ from crimpstat.llm import languages, near_duplicates, packing, phrase_index, pri
 from crimpstat.llm.common import read_table, saved, without
 
 
+#: Documents that a Python worker takes at a time. Whole texts are long, and workers live through all stages.
+DOCUMENTS_AT_A_TIME = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_A_TIME)
+    return docs
+
+
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without a letter and texts that fit none of the known languages.
 
     If no document names its language, none is known and all texts with a letter stay.
     """
-    found = languages.identify(docs, languages.train(docs))
-    return without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN).select("row_key"))
+    found = languages.identify(in_small_batches(docs), languages.train(docs))
+    return without(docs, found.where("not fits").select("row_key"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near duplicates."""
-    return near_duplicates.one_of_each(docs)
+    return near_duplicates.one_of_each(in_small_batches(docs))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +45,7 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and the words that would reveal it."""
-    masked = private_data.sanitise(docs, private_data.find_private_data(docs))
+    masked = private_data.sanitise(in_small_batches(docs), private_data.find_private_data(docs))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked
@@ -44,7 +53,7 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences."""
-    return packing.pack(docs)
+    return packing.pack(in_small_batches(docs))
 
 
 STAGES = [
