@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crimpstat.functions.lines import REPORT, with_canonical_line
 from crimpstat.functions.text import clean, num, parse_time, reading_count, strip_ws
 from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill, nearest_above
+from crimpstat.operators.keys import join_on
 from crimpstat.operators.ranking import competition_rank
 from crimpstat.profile import (
     EMPTY_TOKENS, MISSING_CONTACT_LABEL, PIECES_PER_SAMPLE, PREASSEMBLY_LINE, REPORT_DROPPED_LINES,
@@ -82,6 +83,29 @@ def active_order_days(rows: DataFrame) -> DataFrame:
     return agg.filter(F.col("measured_rows") > 0)
 
 
+def active_day_rows(rows: DataFrame) -> DataFrame:
+    """All rows of each order day that has a reading, rows without one included."""
+    key = ["source_id", "order_id", "line", "day"]
+    return join_on(rows, active_order_days(rows).select(*key), key, "left_semi")
+
+
+def unmeasured_contacts(rows: DataFrame) -> DataFrame:
+    """Contacts and types entered for an order but never measured in it, with the order's number of samples."""
+    spark = rows.sparkSession
+    known = rows.filter(F.col("order_id").isNotNull() & F.col("line").isNotNull())
+    entered = write_and_read(spark, known.groupBy(*SAMPLE_KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("n_readings") > 0).alias("measured"),
+        F.max((F.col("n_readings") > 0) & F.col("day").isNotNull()).alias("is_sample"),
+        F.min(F.struct("row_seq", "started_at")).alias("first"),
+    ), f"{new_output_dir(spark, 'entered_contacts')}/contacts")
+    samples = entered.filter("is_sample").groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("order_samples"))
+    missed = entered.filter((F.col("measured") == 0) & F.col("contact").isNotNull())
+    return join_on(missed, samples, ORDER_KEY, "left").select(
+        *SAMPLE_KEY, "rows", F.col("first.row_seq").alias("first_row_seq"), F.col("first.started_at").alias("started_at"),
+        F.coalesce("order_samples", F.lit(0)).cast("long").alias("order_samples"))
+
+
 def unique_samples(rows: DataFrame, pieces: int = PIECES_PER_SAMPLE) -> DataFrame:
     """First measured row of each sample key; a partial aggregate, so hot keys combine map-side."""
     first = measured_rows(rows).groupBy(*SAMPLE_KEY).agg(
@@ -150,6 +174,12 @@ def preassembly_orders(typed: DataFrame, line: str = PREASSEMBLY_LINE) -> DataFr
     )
 
 
+def preassembly_pieces(rows: DataFrame) -> DataFrame:
+    """Readings per order, contact and type with their latest time: all that orders and bookings need of the rows."""
+    return rows.filter(F.col("n_readings") > 0).groupBy("source_id", "order_id", "booking_contact", "wire_type").agg(
+        F.sum("n_readings").cast("long").alias("n_readings"), F.max("started_at").alias("started_at"))
+
+
 def booking_contact(raw_contact) -> F.Column:
     """Pre-assembly booking contact: stripped cell, blanks labelled as missing."""
     s = strip_ws(raw_contact)

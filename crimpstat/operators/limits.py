@@ -8,6 +8,8 @@ Cp and Cpk exist only with both tolerances and a positive sigma estimate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from crimpstat.operators.sequence import DEFAULT_CHUNK, lookback
 from crimpstat.operators.subgroups import SERIES
 from crimpstat.profile import CHART_CONSTANTS, MAX_CHART_N, MIN_CHART_N
 
+#: What limits average over the points.
+SUMMED = ("xbar", "r", "lsl", "usl")
 LIMIT_COLUMNS = (
     "line", "block", "wire_type", "cross_section", "n_subgroups", "n_used", "center", "rbar",
     "ucl_x", "lcl_x", "ucl_r", "lcl_r", "lsl", "usl", "sigma_hat", "cp", "cpk", "capability",
@@ -39,6 +43,56 @@ def limits_from_points(points: DataFrame, keys=SERIES) -> DataFrame:
         F.avg("lsl").alias("lsl"),
         F.avg("usl").alias("usl"),
     )
+    return limits_from_means(agg, keys)
+
+
+def daily_summaries(points: DataFrame, keys=SERIES) -> DataFrame:
+    """Totals of the points of each series, day and subgroup size.
+
+    They add up: limits of any range of days follow from them without the
+    points, and the summaries of new points can simply be stored beside the old ones.
+    """
+    return points.groupBy(*keys, F.to_date("started_at").alias("day"), "n").agg(
+        F.count(F.lit(1)).alias("points"),
+        *[F.sum(c).alias(f"{c}_sum") for c in SUMMED],
+        *[F.count(c).alias(f"{c}_points") for c in SUMMED],
+    )
+
+
+def limits_from_summaries(summaries: DataFrame, keys=SERIES) -> DataFrame:
+    """The same limits as :func:`limits_from_points` gives for the summarised points."""
+    totals = ["points", *[f"{c}_{part}" for c in SUMMED for part in ("sum", "points")]]
+    sizes = summaries.groupBy(*keys, "n").agg(*[F.sum(c).alias(c) for c in totals])
+    agg = sizes.groupBy(*keys).agg(
+        F.sum("points").alias("n_subgroups"),
+        F.max_by("n", F.struct("points", -F.col("n"))).alias("n_mode"),
+        *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_points")).alias(c) for c in SUMMED],
+    )
+    return limits_from_means(agg.withColumnsRenamed({"xbar": "center", "r": "rbar"}), keys)
+
+
+def limits_between(summaries: DataFrame, points: DataFrame, since, until, keys=SERIES) -> DataFrame:
+    """Limits of the points with ``since <= started_at < until`` (None: open).
+
+    Whole days come from their summaries. Only the points of a day that the
+    range cuts through are read.
+    """
+    day, time = F.col("day"), F.col("started_at")
+    whole, cut = F.lit(True), F.lit(False)
+    inside = F.lit(True)
+    if since is not None:
+        first = since.date() + dt.timedelta(days=since.time() > dt.time())
+        whole, inside = whole & (day >= F.lit(first)), inside & (time >= F.lit(since).cast("timestamp_ntz"))
+        cut = cut | (time < F.lit(first).cast("timestamp_ntz"))
+    if until is not None:
+        whole, inside = whole & (day < F.lit(until.date())), inside & (time < F.lit(until).cast("timestamp_ntz"))
+        cut = cut | (time >= F.lit(until.date()).cast("timestamp_ntz"))
+    edges = daily_summaries(points.filter(inside & cut), keys)
+    return limits_from_summaries(summaries.filter(whole).unionByName(edges), keys)
+
+
+def limits_from_means(agg: DataFrame, keys) -> DataFrame:
+    """Limits and capability from mean X-bar, R and tolerances and the most frequent subgroup size."""
     n_used = F.least(F.greatest(F.col("n_mode"), F.lit(MIN_CHART_N)), F.lit(MAX_CHART_N)).cast("int")
     a2, d3, d4, d2 = (_constant(F.col("n_used"), i) for i in range(4))
     out = agg.withColumn("n_used", n_used).withColumns({

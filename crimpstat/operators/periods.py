@@ -28,6 +28,11 @@ class Period:
         upper = (c <= hi) if self.closed_right else (c < hi)
         return (c >= lo) & upper
 
+    def months(self) -> tuple[str, str]:
+        """First and last month (``yyyy-MM``) that the period touches."""
+        last = self.hi if self.closed_right else self.hi - dt.timedelta(microseconds=1)
+        return f"{self.lo:%Y-%m}", f"{last:%Y-%m}"
+
 
 def _hhmm(text: str) -> dt.time:
     h, m = text.split(":")
@@ -61,7 +66,9 @@ def date_range(first: str | dt.date, last: str | dt.date) -> Period:
 
 
 def in_period(df: DataFrame, period: Period, ts: str = "started_at") -> DataFrame:
-    return df.filter(period.contains(ts))
+    """Rows of a period. Of a table stored by month, only the files of its months are read."""
+    inside = df.filter(period.contains(ts))
+    return inside.filter(F.col("month").between(*period.months())) if "month" in df.columns else inside
 
 
 def in_lines(df: DataFrame, lines=None) -> DataFrame:

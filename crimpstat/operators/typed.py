@@ -17,6 +17,7 @@ from crimpstat.functions.text import clean, num, parse_time, reading_count
 from crimpstat.operators.accounting import booking_contact
 from crimpstat.operators.blocks import on_charted_line, with_blocks
 from crimpstat.operators.fill import BUCKET, DEFAULT_BUCKET_ROWS, by_sheet_bucket, forward_fill, nearest_above
+from crimpstat.operators.keys import join_on
 from crimpstat.profile import SIDE_MARKER_TYPE
 from crimpstat.session import new_output_dir
 from crimpstat.sinks.tables import write_and_read
@@ -70,6 +71,12 @@ def filled_main_log(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> D
             .select(*FILLED_MAIN_COLUMNS))
 
 
+def sheets_with_line(raw: DataFrame, line: str) -> DataFrame:
+    """All rows of the sheets that name ``line`` at all; no other sheet can have a row on it."""
+    named = with_canonical_line(raw.select("source_id", "line").filter(F.col("line").isNotNull()), "line", "__name", SPC)
+    return join_on(raw, named.filter(F.col("__name") == line).select("source_id").distinct(), ["source_id"], "left_semi")
+
+
 def blocked_main_log(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Filled rows of charted orders with their cable-side ``block``.
 

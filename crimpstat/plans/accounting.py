@@ -23,7 +23,7 @@ class AccountingTables:
 
 
 def accounting_tables(raw_main: DataFrame) -> AccountingTables:
-    """Samples and orders of a main log (lazy, nothing written)."""
+    """Samples and orders of a main log (only the sheets' header rows are written)."""
     samples = acc.unique_samples(acc.accounting_rows(raw_main)).select(*acc.SAMPLE_COLUMNS)
     return AccountingTables(samples, acc.order_rollup(samples).select(*acc.ORDER_COLUMNS))
 
@@ -56,6 +56,12 @@ def active_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.active_order_days(acc.accounting_rows(read_main_log(spark, data_dir)))
 
 
+def active_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main-log rows of each order day that has a measurement, unmeasured rows included."""
+    return acc.active_day_rows(acc.accounting_rows(read_main_log(spark, data_dir))).select(
+        "source_id", "row_seq", "order_id", "line", "day", "started_at", "contact", "wire_type", "n_readings")
+
+
 def duplicate_sample_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts measured more than once in an order (rows not booked again)."""
     return acc.duplicate_samples(acc.accounting_rows(read_main_log(spark, data_dir))).select(

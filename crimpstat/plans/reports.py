@@ -7,16 +7,21 @@ own time), so a period never changes which row is a sample.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimpstat.operators import accounting as acc
 from crimpstat.operators import periods, report
 from crimpstat.operators.keys import join_on
+from crimpstat.operators.ranking import competition_rank
 from crimpstat.operators.typed import preassembly_rows
-from crimpstat.plans.accounting import accounting_tables, run_sample_accounting
+from crimpstat.plans.accounting import accounting_tables
 from crimpstat.session import new_output_dir
-from crimpstat.sinks.tables import write_and_read, write_table
+from crimpstat.sinks.publication import Publication, published
+from crimpstat.sinks.tables import write_and_read, write_by_month
 from crimpstat.sources.tables import read_main_log, read_preassembly_log
 
 
@@ -43,50 +48,88 @@ def _side_by_side(one: DataFrame, other: DataFrame) -> DataFrame:
     return a.join(b, "__one").drop("__one")
 
 
-def write_report(raw_main: DataFrame, raw_pre: DataFrame, period: periods.Period, out: str,
-                 lines=None, with_trend: bool = True, with_rank: bool = True) -> DataFrame:
-    """Write the report of one period below ``out`` and return its line summary.
+@dataclass
+class ReportSources:
+    """Both logs accounted for. Orders and samples are stored by month."""
+    orders: DataFrame
+    samples: DataFrame
+    preassembly: DataFrame
 
-    The whole log is accounted for first. Every report holds line_summary,
-    booking_list, key_figures and preassembly_figures; with a trend also
-    daily_trend and trend_statistics.
-    """
+
+def account_for_reports(raw_main: DataFrame, raw_pre: DataFrame, out: str) -> ReportSources:
+    """Account for the whole of both logs once, for reports of any number of periods."""
     spark = raw_main.sparkSession
-    tables = run_sample_accounting(spark, raw_main, f"{out}/accounting")
-    orders = periods.in_lines(periods.in_period(tables.orders, period), lines)
-    samples = periods.in_lines(periods.in_period(tables.samples, period), lines)
-    summary = write_and_read(spark, report.line_summary(orders, with_rank), f"{out}/line_summary")
-    write_table(acc.booking_list(samples), f"{out}/booking_list")
-    write_table(report.report_kpis(orders).drop("orders"), f"{out}/key_figures")
-    pre_rows = preassembly_rows(raw_pre)
-    write_table(preassembly_month_figures(pre_rows, acc.preassembly_orders(pre_rows), period),
-                f"{out}/preassembly_figures")
-    if with_trend:
-        trend = write_and_read(spark, report.daily_trend(orders), f"{out}/daily_trend")
-        write_table(report.trend_stats(trend), f"{out}/trend_statistics")
-    return summary
+    samples = write_by_month(spark, acc.unique_samples(acc.accounting_rows(raw_main)).select(*acc.SAMPLE_COLUMNS),
+                             f"{out}/samples")
+    orders = write_by_month(spark, acc.order_rollup(samples).select(*acc.ORDER_COLUMNS), f"{out}/orders")
+    pieces = acc.preassembly_pieces(preassembly_rows(raw_pre))
+    return ReportSources(orders, samples, write_and_read(spark, pieces, f"{out}/preassembly"))
+
+
+def write_report(sources: ReportSources, period: periods.Period, folder: str,
+                 lines=None, with_trend: bool = True, with_rank: bool = True) -> dict[str, DataFrame]:
+    """Publish the report of one period below ``folder`` and return its tables.
+
+    Every report holds orders, line_summary, key_figures, booking_list and
+    booking_totals, preassembly_figures and preassembly_booking_list (which
+    ignores the period); with a trend also daily_trend and trend_statistics.
+    """
+    spark = sources.orders.sparkSession
+    orders = periods.in_lines(periods.in_period(sources.orders, period), lines)
+    samples = periods.in_lines(periods.in_period(sources.samples, period), lines)
+    pre = sources.preassembly
+    with Publication(spark, folder) as out:
+        out.write("orders", report.order_detail(orders))
+        out.write("line_summary", report.line_summary(orders, with_rank))
+        out.write("key_figures", report.report_kpis(orders).drop("orders"))
+        booking = out.write("booking_list", acc.booking_list(samples))
+        out.write("booking_totals", acc.booking_totals(booking))
+        out.write("preassembly_figures", preassembly_month_figures(pre, acc.preassembly_orders(pre), period))
+        out.write("preassembly_booking_list", competition_rank(acc.preassembly_booking(pre), "pieces"))
+        if with_trend:
+            trend = out.write("daily_trend", report.daily_trend(orders).withColumn("label", F.date_format("day", "dd.MM")))
+            out.write("trend_statistics", report.trend_stats(trend))
+    return published(spark, folder)
+
+
+def _report_of(spark: SparkSession, data_dir: str, period: periods.Period, job: str, lines, **options) -> DataFrame:
+    out = new_output_dir(spark, job)
+    sources = account_for_reports(read_main_log(spark, data_dir), read_preassembly_log(spark, data_dir), f"{out}/accounting")
+    return write_report(sources, period, f"{out}/report", lines, **options)["line_summary"]
 
 
 def monthly_production_report(spark: SparkSession, data_dir: str, month: str = "2026-03",
                               lines=None) -> DataFrame:
-    """Line summary of one month; the full report is written beside it."""
-    return write_report(read_main_log(spark, data_dir), read_preassembly_log(spark, data_dir),
-                        periods.month(month), new_output_dir(spark, f"monthly_report_{month}"), lines)
+    """Line summary of one month; the full report is published beside it."""
+    return _report_of(spark, data_dir, periods.month(month), f"monthly_report_{month}", lines)
 
 
 def range_production_report(spark: SparkSession, data_dir: str, first: str = "2025-12-15",
                             last: str = "2026-01-15", lines=None) -> DataFrame:
-    """Line summary of the days ``first`` to ``last``; the full report is written beside it."""
-    return write_report(read_main_log(spark, data_dir), read_preassembly_log(spark, data_dir),
-                        periods.date_range(first, last), new_output_dir(spark, f"range_report_{first}"), lines)
+    """Line summary of the days ``first`` to ``last``; the full report is published beside it."""
+    return _report_of(spark, data_dir, periods.date_range(first, last), f"range_report_{first}", lines)
 
 
 def shift_production_report(spark: SparkSession, data_dir: str, day: str = "2026-03-03",
                             start: str = "06:00", end: str = "14:00", lines=None) -> DataFrame:
-    """Line summary of one shift (both edges inclusive); its report, without a trend, is written beside it."""
-    return write_report(read_main_log(spark, data_dir), read_preassembly_log(spark, data_dir),
-                        periods.shift(day, start, end), new_output_dir(spark, f"shift_report_{day}"), lines,
-                        with_trend=False, with_rank=False)
+    """Line summary of one shift (both edges inclusive); its report, without a trend, is published beside it."""
+    return _report_of(spark, data_dir, periods.shift(day, start, end), f"shift_report_{day}", lines,
+                      with_trend=False, with_rank=False)
+
+
+#: Reports of one shift, one month and one range of days.
+REPORTS = {"shift": periods.shift("2026-06-11"), "month": periods.month("2026-06"),
+           "range": periods.date_range("2026-05-15", "2026-06-15")}
+
+
+def complete_production_reports(spark: SparkSession, data_dir: str, reports=REPORTS) -> DataFrame:
+    """Order detail of several reports from one accounting run; each report is published as a whole."""
+    out = new_output_dir(spark, "production_reports")
+    sources = account_for_reports(read_main_log(spark, data_dir), read_preassembly_log(spark, data_dir), f"{out}/accounting")
+    orders = [write_report(sources, period, f"{out}/{name}", with_trend=name != "shift")["orders"]
+              .select(F.lit(name).alias("report"), "source_id", "order_id", "line", "day", "contacts", "pieces")
+              for name, period in reports.items()]
+    return reduce(DataFrame.unionByName, orders)
 
 
 def shift_key_figures(spark: SparkSession, data_dir: str) -> DataFrame:

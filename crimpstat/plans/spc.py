@@ -18,17 +18,20 @@ from crimpstat.operators import blocks as blk
 from crimpstat.operators import series as ser
 from crimpstat.operators import signals as sig
 from crimpstat.operators.keys import join_on
-from crimpstat.operators.limits import LIMIT_COLUMNS, ROLLING_COLUMNS, limits_from_points, rolling_capability
+from crimpstat.operators.limits import (
+    LIMIT_COLUMNS, ROLLING_COLUMNS, daily_summaries, limits_between, limits_from_points, limits_from_summaries,
+    rolling_capability,
+)
 from crimpstat.operators.sequence import sequence_positions
 from crimpstat.operators.subgroups import (
     MAIN_SUBGROUP_COLUMNS, SERIES, SUBGROUP_COLUMNS, all_subgroups as union_points,
     main_subgroups, preassembly_subgroups as preassembly_points,
 )
-from crimpstat.operators.typed import blocked_main_log, typed_preassembly_log
+from crimpstat.operators.typed import blocked_main_log, sheets_with_line, typed_preassembly_log
 from crimpstat.profile import SIDE_MARKER_TYPE
 from crimpstat.session import new_output_dir
-from crimpstat.sinks.tables import write_and_read
-from crimpstat.sources.tables import read_main_log, read_preassembly_log
+from crimpstat.sinks.tables import write_and_read, write_by_month
+from crimpstat.sources.tables import read_main_log, read_preassembly_log, read_workbooks
 from crimpstat.plans.logs import previous_value
 
 SIGNAL_COLUMNS = (
@@ -49,18 +52,25 @@ def preassembly_points_of(raw_pre: DataFrame) -> DataFrame:
     return preassembly_points(typed_preassembly_log(raw_pre))
 
 
-def points(spark: SparkSession, data_dir: str, chosen: Column | None = None) -> DataFrame:
+def points(spark: SparkSession, data_dir: str, chosen: Column | None = None, line: str | None = None) -> DataFrame:
     """Chart points of both logs, written once and shared by every step that needs them.
 
-    A condition ``chosen`` on the series keeps all others from being built.
+    A condition ``chosen`` on the series keeps all others from being built;
+    with a ``line``, only sheets that name it are filled.
     """
-    pts = union_points(main_points(read_main_log(spark, data_dir)),
-                       preassembly_points_of(read_preassembly_log(spark, data_dir)))
+    pts = _both_logs(spark, data_dir, line)
     if chosen is not None:
         pts = pts.filter(chosen)
     return write_and_read(spark, pts, f"{new_output_dir(spark, 'chart_points')}/subgroups")
 
 
+def _both_logs(spark: SparkSession, data_dir: str, line: str | None = None) -> DataFrame:
+    raw = read_main_log(spark, data_dir)
+    if line is not None:
+        raw = sheets_with_line(raw, line)
+    return union_points(main_points(raw), preassembly_points_of(read_preassembly_log(spark, data_dir)))
+
+
 @dataclass
 class SpcTables:
     subgroups: DataFrame
@@ -242,6 +252,63 @@ def series_capability_trend(spark: SparkSession, data_dir: str, window: int = 25
                          F.col("cpk").alias("series_cpk"))
 
 
+@dataclass
+class ChartStore:
+    """Chart points by month, and their daily summaries."""
+    points: DataFrame
+    summaries: DataFrame
+
+
+def write_chart_store(spark: SparkSession, data_dir: str, out: str) -> ChartStore:
+    """Store the points of both logs so that limits of any period need neither the logs nor most points."""
+    pts = write_by_month(spark, _both_logs(spark, data_dir), f"{out}/points")
+    return ChartStore(pts, write_and_read(spark, daily_summaries(pts), f"{out}/daily_summaries"))
+
+
+def rolling_week_limits(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """Limits and capability of every series over the last ``weeks`` weeks, for every week with points.
+
+    The overlapping ranges are added up from daily summaries; no point is read again.
+    """
+    store = write_chart_store(spark, data_dir, new_output_dir(spark, "chart_store"))
+    monday = F.date_trunc("week", F.col("day").cast("timestamp")).cast("date")
+    daily = store.summaries.withColumn("week", monday)
+    own = daily.select(*SERIES, "week").distinct()
+    spread = daily.withColumn("week", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(weeks - 1)), lambda k: F.date_add("week", k * 7))))
+    limits = limits_from_summaries(spread, [*SERIES, "week"])
+    return join_on(limits, own, [*SERIES, "week"], "left_semi", null_safe=SERIES).select(
+        *SERIES, "week", "n_subgroups", "n_used", "center", "rbar", "ucl_x", "lcl_x", "cp", "cpk", "capability")
+
+
+def process_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capability, signals and latest state of every series, from the latest upload of each workbook file."""
+    from crimpstat.plans.upload_booking import without_superseded
+    workbooks = read_workbooks(spark, data_dir)
+    out = new_output_dir(spark, "status_board")
+    tables = run_spc(spark, without_superseded(read_main_log(spark, data_dir), workbooks),
+                     without_superseded(read_preassembly_log(spark, data_dir), workbooks), out)
+    return series_status(tables.signals, tables.limits)
+
+
+def series_status(signals: DataFrame, limits: DataFrame) -> DataFrame:
+    """One row per series: its capability, how often it signalled, its last point, and since when it signals."""
+    signalled = F.col("signal") != "none"
+    agg = signals.groupBy(*SERIES).agg(
+        F.count_if(signalled).alias("signalled"),
+        F.count_if("range_breach").alias("breaches"),
+        F.max_by(F.struct("started_at", "xbar", "signal"), "idx").alias("last"),
+        # The current run of signals begins just behind the last point without one.
+        (F.coalesce(F.max(F.when(~signalled, F.col("idx"))), F.lit(-1)) + 1).alias("idx"),
+    )
+    begun = signals.filter(signalled).select(*SERIES, "idx", F.col("started_at").alias("signal_since"))
+    state = join_on(agg, begun, [*SERIES, "idx"], "left", null_safe=SERIES)
+    return join_on(limits, state, SERIES, "inner", null_safe=SERIES).select(
+        *SERIES, "n_subgroups", "center", "cpk", "capability", "signalled", "breaches",
+        F.col("last.started_at").alias("last_at"), F.col("last.xbar").alias("last_xbar"),
+        F.col("last.signal").alias("last_signal"), "signal_since")
+
+
 def out_of_control_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with points beyond three sigma, for follow-up."""
     s = _signals_lazy(points(spark, data_dir))
@@ -286,7 +353,7 @@ def selected_series_chart(spark: SparkSession, data_dir: str, line: str = "1", b
     """One chosen series over a week range: limits from the kept points, then signals."""
     chosen = (F.col("line").eqNullSafe(line) & F.col("block").eqNullSafe(block)
               & F.col("wire_type").eqNullSafe(wire_type) & F.col("cross_section").eqNullSafe(cross_section))
-    return week_charts(points(spark, data_dir, chosen), first_week, last_week).select(
+    return week_charts(points(spark, data_dir, chosen, line), first_week, last_week).select(
         "origin", "source_id", "first_seq", "started_at", "idx", "xbar", "r", "center", "ucl_x",
         "lcl_x", "ucl_r", "signal", "severity", "range_breach", "cpk")
 

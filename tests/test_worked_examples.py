@@ -1,14 +1,16 @@
 """Small hand-made logs with worked-out results: accounting, sides, subgroups, limits, rules."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from crimpstat.operators import accounting as acc
 from crimpstat.operators import signals as sig
-from crimpstat.operators.limits import limits_from_points
+from crimpstat.operators.limits import daily_summaries, limits_between, limits_from_points
 from crimpstat.operators.typed import blocked_main_log, preassembly_rows
+from crimpstat.plans import spc
 from crimpstat.plans.spc import main_points, preassembly_points_of
 from crimpstat.sources.tables import main_log_frame, preassembly_log_frame
 
@@ -148,3 +150,41 @@ def test_run_rules(spark, xbars, expected):
         got = {r.idx: r.signal for r in sig.signals(pts, limits, chunk=chunk).collect()}
         want = {i: expected.get(i, "none") for i in range(len(xbars))}
         assert got == want, chunk
+
+
+def test_limits_from_summaries(spark, main_raw):
+    """Summaries of any range of days give the limits that its points give."""
+    draw = random.Random(2)
+    moment = dt.datetime(2026, 3, 1)
+    rows = [(draw.choice(["1", None]), draw.choice([1, 2]), "PP", None, moment + dt.timedelta(hours=draw.randint(0, 200)),
+             draw.choice([1, 3, 3, 7]), draw.uniform(1, 2), draw.choice([0.0, 0.1]), draw.choice([None, 1.0]), None) for _ in range(300)]
+    pts = spark.createDataFrame(rows, "line string, block int, wire_type string, cross_section string, started_at timestamp_ntz, "
+                                      "n long, xbar double, r double, lsl double, usl double")
+    summaries = daily_summaries(pts)
+    for since, until in ((None, None), (moment + dt.timedelta(hours=30), None), (None, moment + dt.timedelta(days=3)),
+                         (moment + dt.timedelta(hours=5), moment + dt.timedelta(hours=20)),
+                         (moment + dt.timedelta(days=1), moment + dt.timedelta(hours=101))):
+        kept = pts.filter(F.lit(since is None) | (F.col("started_at") >= F.lit(since).cast("timestamp_ntz"))) \
+                  .filter(F.lit(until is None) | (F.col("started_at") < F.lit(until).cast("timestamp_ntz")))
+        plain = lambda df: sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+        assert plain(limits_between(summaries, pts, since, until)) == plain(limits_from_points(kept))
+
+
+def test_series_status(spark):
+    signals = [(0, "none", False), (1, "run_of_eight", True), (2, "none", False), (3, "beyond_3sigma", False), (4, "two_of_three", True)]
+    at = lambda i: dt.datetime(2026, 3, 1 + i)
+    rows = [("1", 1, None, "6", i, s, b, at(i), float(i)) for i, s, b in signals] + [("2", 1, None, "6", 0, "none", False, at(0), 5.0)]
+    table = spark.createDataFrame(rows, "line string, block int, wire_type string, cross_section string, idx long, signal string, "
+                                        "range_breach boolean, started_at timestamp_ntz, xbar double")
+    limits = table.select("line", "block", "wire_type", "cross_section").distinct().selectExpr(
+        "*", "5L n_subgroups", "1.0D center", "1.0D cpk", "'x' capability")
+    got = {r["line"]: tuple(r)[8:] for r in spc.series_status(table, limits).collect()}
+    assert got == {"1": (3, 2, at(4), 4.0, "two_of_three", at(3)), "2": (0, 0, at(0), 5.0, "none", None)}
+
+
+def test_very_large_readings_are_averaged(spark):
+    rows = [("wb", i, "A" if i == 0 else None, "1", "2026-03-02" if i == 0 else None, "PP", "K", "M", "6", None, None, "9e13", "9e13", "9e13")
+            for i in range(40)]
+    schema = "source_id string, row_seq long, " + ", ".join(f"{c} string" for c in MAIN_COLUMNS[1:])
+    point, = main_points(main_log_frame(spark.createDataFrame(rows, schema))).collect()
+    assert (point["n"], point["xbar"], point["r"]) == (120, 9e13, 0.0)
