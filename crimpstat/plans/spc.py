@@ -383,10 +383,19 @@ def judge_later_points(pts: DataFrame, cut: str, out: str) -> DataFrame:
     The frozen limits are written below ``out``. Run rules look back over later
     points only. A series without earlier points has neither limits nor signals.
     """
-    moment = F.lit(cut).cast("timestamp_ntz")
-    limits = write_and_read(pts.sparkSession, limits_from_points(pts.filter(F.col("started_at") < moment)),
-                            f"{out}/frozen_limits")
-    flagged = sig.rule_flags(sig.indexed_points(pts.filter(F.col("started_at") >= moment), limits, how="left"))
+    return judge_against(pts, freeze_limits(pts, cut, out), cut)
+
+
+def freeze_limits(pts: DataFrame, cut: str, out: str) -> DataFrame:
+    """Write the limits of the points before ``cut`` below ``out``."""
+    earlier = pts.filter(F.col("started_at") < F.lit(cut).cast("timestamp_ntz"))
+    return write_and_read(pts.sparkSession, limits_from_points(earlier), f"{out}/frozen_limits")
+
+
+def judge_against(pts: DataFrame, limits: DataFrame, cut: str) -> DataFrame:
+    """Signals of the points from ``cut`` on against given limits; null for series that have none."""
+    later = pts.filter(F.col("started_at") >= F.lit(cut).cast("timestamp_ntz"))
+    flagged = sig.rule_flags(sig.indexed_points(later, limits, how="left"))
     known = F.col("center").isNotNull()
     return (flagged.withColumn("signal", F.when(known, sig.first_signal()))
             .withColumn("severity", F.when(known, sig.severity("signal"))))

@@ -2,9 +2,10 @@
 
 import pytest
 
+from crimpstat.operators.limits import limits_from_points
 from crimpstat.operators.subgroups import SUBGROUP_COLUMNS
 from crimpstat.plans.accounting import accounting_tables
-from crimpstat.plans.spc import main_points
+from crimpstat.plans.spc import judge_against, main_points
 from crimpstat.streaming.accounting_stream import read_stream_orders, start_accounting_stream
 from crimpstat.streaming.common import MAIN_LOG_SCHEMA
 from crimpstat.streaming.corrections import read_corrections, start_corrections_stream
@@ -64,6 +65,17 @@ def test_late_rows_leave_no_old_points(spark, arrivals, tmp_path):
     assert rows_of(read_stream_signals(spark, state).select(*keys)) == rows_of(want.select(*keys))
 
 
+def test_late_rows_revise_signals_against_frozen_limits(spark, arrivals, tmp_path):
+    state, empty, cut = str(tmp_path / "state"), str(tmp_path / "none"), "2026-03-02 00:00:00"
+    spark.createDataFrame([], "source_id string").write.parquet(empty)
+    pts = main_points(spark.read.schema(MAIN_LOG_SCHEMA).parquet(arrivals)).select(*SUBGROUP_COLUMNS)
+    limits = limits_from_points(pts.where("wire_type = 'PP'"))  # other series have none
+    judge = lambda points: judge_against(points, limits, cut)
+    start_spc_streams(spark, arrivals, empty, state, max_files_per_trigger=1, judge=judge)
+    got = read_stream_signals(spark, state)
+    assert rows_of(got) == rows_of(judge(pts).select(*got.columns)) != []
+
+
 def test_huge_and_fine_readings_give_points(spark):
     rows = [row("a", 1, "1", "1", TIME, "CP", "S1", (None,) * 3), row("a", 2, readings=("1.5e11", None, None)),
             row("a", 3, wire="PE", readings=("1.00000000001", "1.00000000003", None))]
