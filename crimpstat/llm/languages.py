@@ -10,7 +10,6 @@ no codeword is close or if most of its letters occur in none of the languages.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,9 +39,10 @@ class LanguageModel:
 
     def fits(self, text: str, losses: np.ndarray) -> bool:
         """Whether the text may be in one of the languages at all."""
-        letters = {x: n for x, n in Counter(text.lower()).items() if x.isalpha()}
-        known = sum(n for x, n in letters.items() if x in self.letters)
-        return bool(losses.min() <= NO_FIT and 2 * known >= sum(letters.values()))
+        text = text.lower()
+        letters = set(filter(str.isalpha, set(text)))
+        other = letters - self.letters
+        return bool(losses.min() <= NO_FIT and (not other or 2 * sum(map(text.count, other)) <= sum(map(text.count, letters))))
 
     def losses(self, text: str) -> np.ndarray:
         """The weighted loss of each language's codeword."""

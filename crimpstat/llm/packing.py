@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crimpstat.llm.common import read_table, saved
-from crimpstat.llm.tokens import ID_TYPE, tokenizer_path, worker_encoder
+from crimpstat.llm.tokens import ID_TYPE, KEPT_WORDS, tokenizer_path, worker_encoder
 
 CAPACITY = 1024
 END_ID = 2
@@ -83,7 +83,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
-                 end_id: int = END_ID, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                 end_id: int = END_ID, doc_id: str = "doc_id", text: str = "text", kept_words: int = KEPT_WORDS) -> DataFrame:
     """Ids of every document, cut into pieces of at most ``capacity`` where longer.
 
     Only a document's first piece may be shorter than the capacity. ``nth``
@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        encoder = worker_encoder(tokenizer_path(tokenizer))
+        encoder = worker_encoder(tokenizer_path(tokenizer), kept_words)
         end = struct.pack("<I", end_id)
         nth = np.zeros(capacity + 1, np.int64)
         names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
@@ -130,14 +130,15 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
-         end_id: int = END_ID, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+         end_id: int = END_ID, doc_id: str = "doc_id", text: str = "text", kept_words: int = KEPT_WORDS) -> DataFrame:
     """One row per piece with its ids, its sequence and its offset there.
 
+    ``kept_words`` bounds the words whose ids a worker remembers: fewer take less memory and more time.
     Null and empty texts are packed as their end id alone, repeated rows each
     on their own, and an empty table gives no rows. Other columns are ignored.
     """
     spark = docs.sparkSession
-    pieces = saved(token_pieces(docs, tokenizer, capacity, end_id, doc_id, text), "token-pieces")
+    pieces = saved(token_pieces(docs, tokenizer, capacity, end_id, doc_id, text, kept_words), "token-pieces")
     made = pieces.groupBy("length", "part").agg(F.count("*").alias("made"))
     # One entry per length, at most `capacity` of them.
     histogram = {r["length"]: r["n"] for r in

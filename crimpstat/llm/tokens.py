@@ -19,6 +19,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 #: How a byte-level vocabulary writes a space.
 SPACE = "\u0120"
+#: Words whose ids a worker remembers; a million take about 160 MB.
+KEPT_WORDS = 1_000_000
 _CUT = re.compile(r" (?=\S)")
 #: A space that ends a text or stands before another white space.
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
@@ -37,7 +39,7 @@ class TextEncoder:
     tell where each word's ids begin.
     """
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, keep: int = KEPT_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -86,9 +88,11 @@ class TextEncoder:
         return start + b"".join(map(self.words.__getitem__, rest))
 
 
-def worker_encoder(path: str) -> TextEncoder:
+def worker_encoder(path: str, keep: int = KEPT_WORDS) -> TextEncoder:
     """The encoder of this Python worker, which Spark uses for many tasks in turn."""
     kept = sys.modules.setdefault("kept_text_encoders", types.ModuleType("kept_text_encoders"))
     if path not in vars(kept):
         vars(kept)[path] = TextEncoder(path)
-    return vars(kept)[path]
+    encoder = vars(kept)[path]
+    encoder.keep = keep
+    return encoder
