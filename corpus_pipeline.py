@@ -16,6 +16,8 @@ from crimpstat.llm.common import read_table, saved, without
 
 #: Documents that a Python worker takes at a time. Whole texts are long, and workers live through all stages.
 DOCUMENTS_AT_A_TIME = 1000
+#: Words whose token ids a worker remembers, beside what earlier stages left in its executor.
+KEPT_WORDS = 200_000
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences."""
-    return packing.pack(in_small_batches(docs))
+    return packing.pack(in_small_batches(docs), kept_words=KEPT_WORDS)
 
 
 STAGES = [
