@@ -1,7 +1,6 @@
 """Shift figures, upload bookings and frozen limits on small tables with worked-out results."""
 
 import datetime as dt
-import os
 
 import pytest
 
@@ -82,11 +81,12 @@ def test_report_tables(spark, tmp_path, small_dir, trend):
             ("wb", 2, "B1", "2", "2026-03-04 00:00:00", "CP", "K2", "M", "1", None, None, "1.0", None, None)]
     raw = main_log_frame(spark.createDataFrame(
         rows, "source_id string, row_seq long, " + ", ".join(f"{c} string" for c in names)))
-    summary = reports.write_report(raw, read_preassembly_log(spark, small_dir), periods.date_range("2026-03-01", "2026-03-03"),
-                                   str(tmp_path), with_trend=trend)
-    assert [tuple(r) for r in summary.collect()] == [("1", 1, 1, 3, 100.0, 1)]
-    figures = {"line_summary", "booking_list", "key_figures", "preassembly_figures", "accounting"}
-    assert set(os.listdir(tmp_path)) == figures | ({"daily_trend", "trend_statistics"} if trend else set())
+    sources = reports.account_for_reports(raw, read_preassembly_log(spark, small_dir), str(tmp_path / "accounting"))
+    tables = reports.write_report(sources, periods.date_range("2026-03-01", "2026-03-03"), str(tmp_path / "report"), with_trend=trend)
+    assert [tuple(r) for r in tables["line_summary"].collect()] == [("1", 1, 1, 3, 100.0, 1)]
+    figures = {"orders", "line_summary", "key_figures", "booking_list", "booking_totals", "preassembly_figures",
+               "preassembly_booking_list"}
+    assert set(tables) == figures | ({"daily_trend", "trend_statistics"} if trend else set())
 
 
 def test_frozen_limits(spark, tmp_path):
