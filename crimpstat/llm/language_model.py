@@ -3,16 +3,19 @@
 Every word is the context of a restaurant whose customers are the words that
 follow it. Its tables are the customers of one parent restaurant, which all
 contexts share and which itself backs off to equal chances for all known words
-and one unknown. How many tables serve a dish is drawn customer by customer,
-given how many tables a restaurant of its size is expected to have. This
-approximates Gibbs sampling by a single sweep. The table counts of several
-draws are averaged, and one probability is computed from them.
+and one unknown.
+
+The seating is sampled by Gibbs: in each sweep, all customers of a dish leave
+their restaurant together and sit down again, given how the others sat after
+the sweep before. Several chains run side by side; the probabilities that they
+predict are averaged.
 
 Nothing is held whole anywhere. Documents are tokenized into chunks. A chunk
 sends its distinct words and pairs, as hashes with counts, to the buckets their
 hashes fall in, and gets back totals over the whole corpus. A frequent pair is
 therefore one entry per chunk. Draws depend only on a pair's hash and totals,
-so all chunks seat a pair alike without talking to each other.
+so all chunks seat a pair alike without talking to each other; the first chunk
+that holds a pair reports its tables.
 """
 
 from __future__ import annotations
@@ -30,13 +33,14 @@ from crimpstat.llm.common import held_out, read_table, saved
 CHUNK_BYTES = 24_000_000
 BUCKET_TOKENS = 2_000_000
 KEPT_WORDS = 1_000_000
-DRAWS = 4
+CHAINS = 3
+SWEEPS = 2
 CONCENTRATION = 1.0
 START, END = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 BLOBS = "chunk long, kind int, bucket int, a binary, b binary, c binary"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
-STATE, TOTALS, TABLES = range(3)
+STATE, TOTALS, TABLES, SEATS = range(4)
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -57,29 +61,57 @@ def mixed(keys: np.ndarray, turn: int = 0) -> np.ndarray:
     return keys ^ keys >> np.uint64(32)
 
 
-def tables(keys: np.ndarray, customers: np.ndarray, new: np.ndarray, discount: float) -> np.ndarray:
-    """Mean number of tables of each dish over several draws.
+class TableCounts:
+    """How many tables serve a dish, drawn given its customers and the weight of a new table.
 
-    Customers sit down one after another; each opens a table with a weight of
-    ``new``, against the customers already seated less a discount per table.
-    Beyond 32 customers a growing party sits down at once.
+    With all others seated, t tables for c customers have a chance in proportion
+    to S(c, t) * weight ** t, where S is the generalised Stirling number of the
+    discount. Draws for up to ``MOST`` customers come from a small table of these
+    chances. Beyond, they lie next to the mean that the chances tend to.
     """
-    total = np.minimum(customers, 1).astype(float)
-    many = np.flatnonzero(customers > 1)
-    for draw in range(DRAWS):
-        own, left, count, weight = many, keys[many], customers[many], new[many]
-        opened, seated, turn = np.ones(len(many)), 1, 0
-        while len(own):
-            party = np.minimum(max(1, seated // 32), count - seated)
-            chance = weight / (weight + seated - discount * opened)
-            turn += 1
-            lot = (mixed(left, 97 * draw + turn) >> np.uint64(11)).astype(float) / (1 << 53)
-            opened = np.minimum(opened + np.floor(party * chance + lot), count)
-            seated += max(1, seated // 32)
-            done = count <= seated
-            total[own[done]] += (opened[done] - 1) / DRAWS
-            own, left, count, weight, opened = (x[~done] for x in (own, left, count, weight, opened))
-    return total
+
+    MOST, LOW, STEP, SLOTS = 1024, -24.0, 0.25, 64
+
+    def __init__(self, discount: float):
+        self.discount = discount
+        self.sizes = np.unique(np.concatenate([np.arange(2, 33), np.geomspace(33, self.MOST, 40).round().astype(int)]))
+        self.log_weights = np.arange(self.LOW, 12, self.STEP)
+        middle = (np.arange(self.SLOTS) + 0.5) / self.SLOTS
+        several, counts, log_s = [], [], np.zeros(1)
+        for c in range(1, self.MOST):
+            # S(c + 1, t) = S(c, t - 1) + (c - t * discount) * S(c, t)
+            stay = log_s + np.log(c - discount * np.arange(1, c + 1))
+            log_s = np.logaddexp(np.append(stay, -np.inf), np.append(-np.inf, log_s))
+            if c + 1 in self.sizes:
+                chance = log_s + self.log_weights[:, None] * np.arange(1, c + 2)
+                chance = np.exp(chance - chance.max(1, keepdims=True))
+                above = chance[:, 1:].cumsum(1)
+                several.append(above[:, -1] / chance.sum(1))
+                counts.append([np.searchsorted(row, middle * row[-1]) + 2 for row in above])
+        self.several, self.counts = np.concatenate(several), np.concatenate(counts).astype(np.uint16)
+
+    def limit(self, customers: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Mean tables of many customers: (weight - x) / discount more than one, where x^(1-discount) (x+c)^discount = weight."""
+        low, high = np.full(len(weight), -200.0), np.log(weight)
+        for _ in range(40):
+            x = (low + high) / 2
+            over = (1 - self.discount) * x + self.discount * np.log(np.exp(x) + customers) > np.log(weight)
+            low, high = np.where(over, low, x), np.where(over, x, high)
+        return 1 + (weight - np.exp(low)) / self.discount
+
+    def draw(self, keys: np.ndarray, turn: int, customers: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        tables = np.minimum(customers, 1).astype(np.uint32)
+        many = np.flatnonzero(customers > 1)
+        lots, customers, weight = mixed(keys[many], turn + 1), customers[many], weight[many]
+        lot = (lots >> np.uint64(24)).astype(float) / (1 << 40)
+        between = (lots >> np.uint64(6) & np.uint64(0x3FFFF)).astype(float) / (1 << 18)
+        level = np.clip((np.log(weight) - self.LOW) / self.STEP + between, 0, len(self.log_weights) - 1).astype(np.int64)
+        row = np.minimum(np.searchsorted(self.sizes, customers), len(self.sizes) - 1) * len(self.log_weights) + level
+        more = np.flatnonzero(lot < self.several[row])
+        tables[many[more]] = np.minimum(self.counts[row[more], (lots[more] & np.uint64(self.SLOTS - 1)).astype(np.int64)], customers[more])
+        big = np.flatnonzero(customers > self.MOST)
+        tables[many[big]] = np.minimum(self.limit(customers[big], weight[big]) + lot[big], customers[big])
+        return tables
 
 
 class Chunk:
@@ -95,7 +127,7 @@ class Chunk:
         self.before = np.concatenate([[start], self.tokens[:-1]])
         self.before[self.starts] = start
         self.learn = np.repeat(self.held == 0, self.sizes)
-        codes, self.pair = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
+        self.pair, codes = pd.factorize(self.before * len(self.words) + self.tokens)
         self.first, self.second = np.divmod(codes, len(self.words))
         one = np.uint64(1)
         self.pair_keys = mixed(self.words[self.first] * np.uint64(3) ^ mixed(self.words[self.second])) | one
@@ -186,64 +218,97 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", parts: in
 
     def add_counts(rows: pd.DataFrame) -> pd.DataFrame:
         keys = [spread(x, np.uint64) for x in rows["a"]]
-        every, place = np.unique(np.concatenate(keys), return_inverse=True)
+        place, every = pd.factorize(np.concatenate(keys))
         totals = np.bincount(place, np.concatenate([spread(x, np.uint32) for x in rows["b"]]), len(every)).astype(np.uint64)
-        ends = np.cumsum([len(k) for k in keys])
         word = (every & np.uint64(1) == 0) & (every != np.uint64(START & ~1))
         facts = np.zeros((len(rows), 6))
         facts[0] = (totals[word].sum(), (totals[word] > 0).sum(), *[(totals[k] == n).sum() for k in (word, ~word) for n in (1, 2)])
-        return pd.DataFrame({"chunk": rows["chunk"], "kind": TOTALS, "bucket": rows["bucket"], "a": [
-            squeeze(totals[p]) for p in np.split(place, ends[:-1])], "b": b"", "c": b"", "facts": list(facts)})
+        first = np.diff(np.maximum.accumulate(place), prepend=-1) > 0
+        replies = np.split(totals[place] << np.uint64(1) | first, np.cumsum([len(k) for k in keys])[:-1])
+        return pd.DataFrame({"chunk": rows["chunk"], "kind": TOTALS, "bucket": rows["bucket"],
+                             "a": list(map(squeeze, replies)), "b": b"", "c": b"", "facts": list(facts)})
 
     totals = _exchange(chunks.mapInPandas(send_counts, BLOBS), add_counts, BLOBS + ", facts array<double>")
     fact = [totals.agg(*[F.sum(F.col("facts")[i]) for i in range(6)]).first()[i] or 0.0 for i in range(6)]
     n_train, n_words = fact[:2]
     # The usual estimate of a discount from how many entries occur once and twice, drawn to a half where few do.
     word_discount, pair_discount = ((a + 50) / (a + 2 * b + 100) for a, b in (fact[2:4], fact[4:6]))
+    dishes, parent_dishes = TableCounts(pair_discount), TableCounts(word_discount)
     growth = math.gamma(CONCENTRATION + 1) / (pair_discount * math.gamma(CONCENTRATION + pair_discount))
+    unknown = 1 / (n_words + 1)
 
     def known(rows: pd.DataFrame):
-        """A chunk with its corpus totals and its mean tables per pair."""
+        """A chunk with its corpus totals, and which pairs it reports."""
         rows = rows.sort_values(["kind", "bucket"])
         own = Chunk(rows.iloc[0])
-        words, pairs = own.own(np.concatenate([spread(x, np.uint64) for x in rows["a"][rows["kind"] == TOTALS]]).astype(np.int64))
-        # A sweep starts from the tables that a restaurant of this size is expected to have.
-        expected = growth * np.maximum(words, 1.0) ** pair_discount
-        new = (CONCENTRATION + pair_discount * expected[own.first]) * words[own.second] / max(1.0, n_train)
-        return rows, own, words, pairs, tables(own.pair_keys, pairs, new, pair_discount)
-
-    def send_tables(rows: pd.DataFrame) -> pd.DataFrame:
-        _, own, _, pairs, seated = known(rows)
-        share = seated * own.pair_counts / np.maximum(pairs, 1)
-        opened = np.bincount(own.first, share, len(own.words)).astype(np.float32)
-        arrived = np.bincount(own.second, share, len(own.words)).astype(np.float32)
-        at = _slices(own.words, buckets)
-        return pd.DataFrame([(rows["chunk"].iloc[0], TABLES, b, *[squeeze(x[at[b]:at[b + 1]]) for x in (own.words, opened, arrived)])
-                             for b in range(buckets)], columns=["chunk", "kind", "bucket", "a", "b", "c"])
-
-    def add_tables(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [spread(x, np.uint64) for x in rows["a"]]
-        every, place = np.unique(np.concatenate(keys), return_inverse=True)
-        opened, arrived = (np.bincount(place, np.concatenate([spread(x, np.float32) for x in rows[c]]), len(every)) for c in "bc")
-        ends = np.cumsum([len(k) for k in keys])[:-1]
-        facts = np.zeros((len(rows), 2))
-        facts[0] = arrived.sum(), (arrived > 0).sum()
-        return pd.DataFrame({"chunk": rows["chunk"], "kind": TABLES, "bucket": rows["bucket"],
-                             "a": [squeeze(opened[p]) for p in np.split(place, ends)],
-                             "b": [squeeze(arrived[p]) for p in np.split(place, ends)], "c": b"", "facts": list(facts)})
-
-    replies = chunks.unionByName(totals.drop("facts"))
-    seats = _exchange(replies.groupBy("chunk").applyInPandas(send_tables, BLOBS), add_tables, BLOBS + ", facts array<double>")
-    parent_customers, parent_tables = (x or 0.0 for x in seats.agg(F.sum(F.col("facts")[0]), F.sum(F.col("facts")[1])).first())
+        replies = np.concatenate([spread(x, np.uint64) for x in rows["a"][rows["kind"] == TOTALS]]).astype(np.int64)
+        words, pairs = own.own(replies)
+        return rows, own, words >> 1, pairs >> 1, pairs & 1
+
+    def restaurants(rows: pd.DataFrame, parent: list):
+        """Tables of each context and the parent's chance of each word, by chain, after a sweep.
+
+        ``parent`` holds the parent's customers and tables of every chain.
+        """
+        replies = rows[rows["kind"] == TABLES]
+        opened = np.concatenate([spread(x, np.uint32).reshape(CHAINS, -1) for x in replies["a"]], axis=1)
+        left = np.concatenate([spread(x, np.float32).reshape(CHAINS, -1) for x in replies["b"]], axis=1)
+        return opened, [(own + (CONCENTRATION + word_discount * n_tables) * unknown) / (CONCENTRATION + n_customers)
+                        for own, (n_customers, n_tables) in zip(left.astype(float), parent)]
+
+    def sweep(state: DataFrame, turn: int, parent: list | None) -> tuple[DataFrame, list]:
+        """Seat all customers again; return what each chunk needs to know of it, and the parent's size by chain."""
+
+        def send_tables(rows: pd.DataFrame) -> pd.DataFrame:
+            rows, own, words, pairs, reports = known(rows)
+            if parent:
+                opened, chance = restaurants(rows, parent)
+            else:  # as many tables as restaurants of their size are expected to have, and plain word frequencies
+                opened = [growth * np.maximum(words, 1.0) ** pair_discount] * CHAINS
+                chance = [words / max(1.0, n_train)] * CHAINS
+            seats = np.array([dishes.draw(own.pair_keys, turn * CHAINS + i, pairs, (
+                CONCENTRATION + pair_discount * opened[i][own.first]) * chance[i][own.second]) for i in range(CHAINS)])
+            opened, arrived = (np.array([np.bincount(at, s * reports, len(own.words)) for s in seats]).astype(np.uint32)
+                               for at in (own.first, own.second))
+            at, chunk = _slices(own.words, buckets), rows["chunk"].iloc[0]
+            sent = [(chunk, TABLES, b, *[squeeze(x[..., at[b]:at[b + 1]]) for x in (own.words, opened, arrived)])
+                    for b in range(buckets)]
+            return pd.DataFrame([*sent, (chunk, SEATS, chunk % buckets, squeeze(seats), b"", b"")],
+                                columns=["chunk", "kind", "bucket", "a", "b", "c"])
+
+        def add_tables(rows: pd.DataFrame) -> pd.DataFrame:
+            seats, rows = rows[rows["kind"] == SEATS], rows[rows["kind"] == TABLES]
+            keys = [spread(x, np.uint64) for x in rows["a"]]
+            place, every = pd.factorize(np.concatenate(keys))
+            opened, arrived = (np.array([np.bincount(place, x, len(every)) for x in np.concatenate(
+                [spread(x, np.uint32).reshape(CHAINS, -1) for x in rows[c]], axis=1)]).astype(np.int64) for c in "bc")
+            shared = np.array([parent_dishes.draw(every, turn * CHAINS + i, arrived[i], np.full(len(every), (
+                CONCENTRATION + word_discount * (parent[i][1] if parent else n_words)) * unknown)) for i in range(CHAINS)])
+            left = (arrived - word_discount * shared).astype(np.float32)
+            ends = np.cumsum([len(k) for k in keys])[:-1]
+            facts = np.zeros((len(rows), 2 * CHAINS))
+            facts[0] = np.concatenate([arrived.sum(1), shared.sum(1)])
+            replies = pd.DataFrame({"chunk": rows["chunk"], "kind": TABLES, "bucket": rows["bucket"],
+                                    "a": [squeeze(opened.astype(np.uint32)[:, p]) for p in np.split(place, ends)],
+                                    "b": [squeeze(left[:, p]) for p in np.split(place, ends)], "c": b"", "facts": list(facts)})
+            return pd.concat([replies, seats.assign(facts=[np.zeros(2 * CHAINS)] * len(seats))])
+
+        seated = _exchange(state.groupBy("chunk").applyInPandas(send_tables, BLOBS), add_tables, BLOBS + ", facts array<double>")
+        sums = [x or 0.0 for x in seated.agg(*[F.sum(F.col("facts")[i]) for i in range(2 * CHAINS)]).first()]
+        return seated.drop("facts"), list(zip(sums[:CHAINS], sums[CHAINS:]))
+
+    counted = chunks.unionByName(totals.drop("facts"))
+    state, parent = counted, None
+    for turn in range(SWEEPS):
+        seated, parent = sweep(state, turn, parent)
+        state = counted.unionByName(seated)
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, own, words, pairs, seated = known(rows)
-        opened, arrived = (np.concatenate([spread(x, np.float64) for x in rows[c][rows["kind"] == TABLES]]) for c in "ab")
-        unknown = 1 / (n_words + 1)
-        parent = (np.maximum(arrived - word_discount * (arrived > 0), 0)
-                  + (CONCENTRATION + word_discount * parent_tables) * unknown) / (CONCENTRATION + parent_customers)
-        back_off = CONCENTRATION + pair_discount * opened[own.first]
-        chance = (np.maximum(pairs - pair_discount * seated, 0) + back_off * parent[own.second]) / (CONCENTRATION + words[own.first])
+        rows, own, words, pairs, _ = known(rows)
+        opened, back_off = restaurants(rows, parent)
+        seats = spread(rows["a"][rows["kind"] == SEATS].iloc[0], np.uint32).reshape(CHAINS, -1)
+        chance = sum(pairs - pair_discount * seats[i] + (CONCENTRATION + pair_discount * opened[i][own.first])
+                     * back_off[i][own.second] for i in range(CHAINS)) / CHAINS / (CONCENTRATION + words[own.first])
         base = np.log10((words + 1) / (n_train + n_words + 1))
         per_doc = lambda values: np.add.reduceat(values, own.starts)
         return pd.DataFrame({
@@ -252,7 +317,7 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", parts: in
             "held_out": own.held == 1, "n_tokens": own.sizes, "n_known": per_doc((words > 0)[own.tokens].astype(np.int64)),
             "train_tokens": int(n_train), "base_score": per_doc(base[own.tokens]), "score": per_doc(np.log10(chance)[own.pair])})
 
-    return replies.unionByName(seats.drop("facts")).groupBy("chunk").applyInPandas(finish, SCORES)
+    return state.groupBy("chunk").applyInPandas(finish, SCORES)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from crimpstat.llm import language_model
@@ -55,5 +56,93 @@ def test_chances_of_one_word_texts_add_up(spark):
     assert 0.9 < sum(10 ** scores[i] for i in range(4)) <= 1
 
 
+def reseat(draw, tables, weight, discount):
+    """Take one customer of a dish from its tables and seat it again; return the change in tables."""
+    before = len(tables)
+    at = draw.choices(range(before), tables)[0]
+    tables[at] -= 1
+    if not tables[at]:
+        del tables[at]
+    at = draw.choices(range(len(tables) + 1), [n - discount for n in tables] + [weight(len(tables) - before)])[0]
+    tables[at:at + 1] = [tables[at] + 1] if at < len(tables) else [1]
+    return len(tables) - before
+
+
+def plain_sampler(texts, tested, sweeps=150):
+    """Mean log10 probability of each tested text by a sampler that moves one customer at a time."""
+    draw, pairs = random.Random(3), Counter()
+    for words in texts:
+        pairs.update(zip(["<start>", *words], [*words, None]))
+    counts = Counter()
+    for (_, w), n in pairs.items():
+        counts[w] += n
+    discounts = []
+    for c in (counts, pairs):
+        once, twice = (sum(n == k for n in c.values()) for k in (1, 2))
+        discounts.append((once + 50) / (once + 2 * twice + 100))
+    top, low = discounts
+    unknown, size = 1 / (len(counts) + 1), Counter()
+    for (u, _), n in pairs.items():
+        size[u] += n
+    seats = {pair: [n] for pair, n in pairs.items()}
+    opened, arrived = Counter(u for u, _ in pairs), Counter(w for _, w in pairs)
+    parent = {w: [n] for w, n in arrived.items()}
+    total = Counter()
+
+    def back_off(w):
+        return ((max(0, arrived[w] - top * len(parent.get(w, ()))) + (1 + top * sum(map(len, parent.values()))) * unknown)
+                / (1 + sum(arrived.values())))
+
+    for sweep in range(sweeps):
+        for (u, w), tables in seats.items():
+            for _ in range(min(sum(tables), 10)):
+                chance = back_off(w)
+                change = reseat(draw, tables, lambda gone: (1 + low * (opened[u] + gone)) * chance, low)
+                opened[u] += change
+                arrived[w] += change
+                if change > 0:
+                    parent[w].append(1)
+                elif change < 0:
+                    at = draw.choices(range(len(parent[w])), parent[w])[0]
+                    parent[w][at] -= 1
+                    parent[w] = [n for n in parent[w] if n]
+        for tables in parent.values():
+            for _ in range(sum(tables)):
+                others = sum(map(len, parent.values()))
+                reseat(draw, tables, lambda gone: (1 + top * (others + gone)) * unknown, top)
+        if sweep >= 50:
+            for pair in {p for words in tested for p in zip(["<start>", *words], [*words, None])}:
+                u, w = pair
+                total[pair] += (pairs[pair] - low * len(seats.get(pair, ())) + (1 + low * opened[u]) * back_off(w)) / (1 + size[u])
+    return [sum(math.log10(total[p] / (sweeps - 50)) for p in zip(["<start>", *words], [*words, None])) for words in tested]
+
+
+def test_scores_agree_with_a_sampler_that_moves_single_customers(spark):
+    draw = random.Random(5)
+    names = [f"w{i}" for i in range(40)]
+    texts = [draw.choices(names, [1 / (i + 1) for i in range(40)], k=draw.randint(1, 12)) for _ in range(150)]
+    held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score(docs).collect()}
+    want = plain_sampler([t for t, h in zip(texts, held) if not h], texts)
+    assert [got[i] for i in range(150)] == pytest.approx(want, rel=0.05)
+    assert sum(got.values()) == pytest.approx(sum(want), rel=0.01)
+
+
+@pytest.mark.parametrize("customers, weight", [(2, 0.1), (5, 0.5), (30, 1.0), (1024, 50.0), (5000, 1e-3)])
+def test_drawn_tables_have_the_exact_mean(customers, weight):
+    discount, chances = 0.6, np.ones(1)
+    for c in range(1, customers):
+        chances = np.append(chances * (c - discount * np.arange(1, len(chances) + 1)), 0) + np.append(0, chances)
+        chances = (chances / chances.max())[:400]
+    chances = chances[chances > 0]
+    tables = np.arange(1, len(chances) + 1)
+    chances = np.log(chances) + tables * math.log(weight)
+    chances = np.exp(chances - chances.max())
+    keys = language_model.mixed(np.arange(200_000, dtype=np.uint64))
+    got = language_model.TableCounts(discount).draw(keys, 1, np.full(len(keys), customers), np.full(len(keys), weight))
+    assert got.mean() == pytest.approx((tables * chances).sum() / chances.sum(), rel=0.02)
+
+
 def test_empty_table(spark):
     assert language_model.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
