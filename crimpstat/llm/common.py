@@ -13,15 +13,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+#: Lets Spark delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once into the shared work folder and return the written table.
 
     Later steps then read the same rows even if an executor is lost, and the
-    work before this point runs once however many steps follow.
+    work before this point runs once however many steps follow. Nothing needs
+    the shuffle files of the write any more, so they don't stay on disk.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, job)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

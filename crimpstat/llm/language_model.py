@@ -273,8 +273,9 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", parts: in
             at, chunk = _slices(own.words, buckets), rows["chunk"].iloc[0]
             sent = [(chunk, TABLES, b, *[squeeze(x[..., at[b]:at[b + 1]]) for x in (own.words, opened, arrived)])
                     for b in range(buckets)]
-            return pd.DataFrame([*sent, (chunk, SEATS, chunk % buckets, squeeze(seats), b"", b"")],
-                                columns=["chunk", "kind", "bucket", "a", "b", "c"])
+            if turn == SWEEPS - 1:
+                sent.append((chunk, SEATS, chunk % buckets, squeeze(seats), b"", b""))
+            return pd.DataFrame(sent, columns=["chunk", "kind", "bucket", "a", "b", "c"])
 
         def add_tables(rows: pd.DataFrame) -> pd.DataFrame:
             seats, rows = rows[rows["kind"] == SEATS], rows[rows["kind"] == TABLES]
