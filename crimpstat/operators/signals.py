@@ -60,6 +60,14 @@ def indexed_points(points: DataFrame, limits: DataFrame, keys=SERIES,
                               null_safe=keys)
 
 
+def beyond_3sigma() -> F.Column:
+    return F.abs(F.col("__d")) > F.col("__s3")
+
+
+def range_breach() -> F.Column:
+    return _r(F.col("r")) > _r(F.col("ucl_r"))
+
+
 def rule_flags(indexed: DataFrame, keys=SERIES, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Add the four rule flags (independent booleans) and ``range_breach``."""
     keys = list(keys)
@@ -83,11 +91,11 @@ def rule_flags(indexed: DataFrame, keys=SERIES, chunk: int = DEFAULT_CHUNK) -> D
     win = lookback(dev, keys, "idx", 7, windows, chunk=chunk)
     idx = F.col("idx")
     flags = win.withColumns({
-        "beyond_3sigma": F.abs(d) > F.col("__s3"),
+        "beyond_3sigma": beyond_3sigma(),
         "two_of_three": (idx >= 2) & ((F.col("__c_up2") >= 2) | (F.col("__c_dn2") >= 2)),
         "four_of_five": (idx >= 4) & ((F.col("__c_up1") >= 4) | (F.col("__c_dn1") >= 4)),
         "run_of_eight": (idx >= 7) & ((F.col("__c_pos") == 8) | (F.col("__c_neg") == 8)),
-        "range_breach": _r(F.col("r")) > _r(F.col("ucl_r")),
+        "range_breach": range_breach(),
     })
     return flags
 

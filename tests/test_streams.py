@@ -1,4 +1,7 @@
-"""Late rows in the streams. The log rows are made up for the test."""
+"""Late rows and restarts of the streams. The log rows and points are made up for the test."""
+
+import datetime
+import random
 
 import pytest
 
@@ -9,6 +12,7 @@ from crimpstat.plans.spc import judge_against, main_points
 from crimpstat.streaming.accounting_stream import read_stream_orders, start_accounting_stream
 from crimpstat.streaming.common import MAIN_LOG_SCHEMA
 from crimpstat.streaming.corrections import read_corrections, start_corrections_stream
+from crimpstat.streaming.point_monitor import read_judged_points, start_point_monitor
 from crimpstat.streaming.spc_stream import read_stream_signals, start_spc_streams
 
 TIME = "2026-03-02 10:00:00"
@@ -81,3 +85,43 @@ def test_huge_and_fine_readings_give_points(spark):
             row("a", 3, wire="PE", readings=("1.00000000001", "1.00000000003", None))]
     got = {r["wire_type"]: r["xbar"] for r in main_points(spark.createDataFrame(rows, MAIN_LOG_SCHEMA)).collect()}
     assert got["PP"] == 1.5e11 and got["PE"] == pytest.approx(1.00000000002, abs=1e-15)
+
+
+POINTS = ("origin string, source_id string, first_seq long, line string, block int, wire_type string, "
+          "cross_section string, started_at timestamp_ntz, xbar double, r double")
+
+
+def point(series, i, xbar, r=0.1):
+    start = datetime.datetime(2026, 3, 1) + datetime.timedelta(hours=i // 3)
+    return ("main", "a", i, "1", 1, series, None, start, xbar, r)
+
+
+def test_arriving_points_are_judged_from_the_last_seven(spark, tmp_path):
+    draw = random.Random(3)
+    limits = spark.createDataFrame([("1", 1, w, None, 1.0, 1.3, 0.7, 0.2) for w in ("PP", "PE")],
+                                   "line string, block int, wire_type string, cross_section string, "
+                                   "center double, ucl_x double, lcl_x double, ucl_r double")
+    # A run on one side of the center spans the arrivals.
+    height = lambda i: 1.05 if 14 <= i < 30 else 1 + draw.choice([-0.15, 0.05, 0.12, 0.25, 0.31])
+    rows = [point(w, i, height(i), draw.choice([0.1, 0.3]))
+            for w in ("PP", "PE", "no limits") for i in range(60)]
+    folder, state = str(tmp_path / "points"), str(tmp_path / "state")
+    # PE has no points in the second arrival; its state must outlast it.
+    arrivals = [[r for r in rows if r[2] < 20], [r for r in rows if 20 <= r[2] < 23 and r[5] != "PE"],
+                [r for r in rows if r[2] >= 23 or r[2] >= 20 and r[5] == "PE"]]
+    for arrival in arrivals:
+        spark.createDataFrame(arrival, POINTS).write.mode("append").parquet(folder)
+        start_point_monitor(spark, folder, POINTS, limits, state).awaitTermination()
+    got = read_judged_points(spark, state)
+    want = judge_against(spark.createDataFrame(rows, POINTS), limits, "2026-03-01 00:00:00")
+    columns = ["wire_type", "first_seq", "idx", "center", "signal", "severity", "range_breach"]
+    assert rows_of(got.select(columns)) == rows_of(want.select(columns))
+    assert {r[0] for r in got.select("signal").distinct().collect()} >= {None, "none", "two_of_three", "run_of_eight"}
+
+    late, last = point("PP", 5, 1.5), point("PP", 60, 1.0)
+    spark.createDataFrame([late, last], POINTS).write.mode("append").parquet(folder)
+    start_point_monitor(spark, folder, POINTS, limits, state).awaitTermination()
+    got = read_judged_points(spark, state)
+    assert [(r["first_seq"], r["idx"], r["signal"]) for r in got.where("late").collect()] == [(5, None, "beyond_3sigma")]
+    want = judge_against(spark.createDataFrame([*rows, last], POINTS), limits, "2026-03-01 00:00:00")
+    assert rows_of(got.where("not late").select(columns)) == rows_of(want.select(columns))
