@@ -7,6 +7,12 @@ corpus: their pointwise mutual information, as a share of the information that
 the entity itself carries. Words above one limit are generalised, above a
 higher one removed.
 
+Every long text holds words that no other text has, and most of them say nothing
+about an entity that happens to stand there. So a word must also meet an entity
+more often than chance explains: in several texts of the entity, or right beside
+it. Addresses of one mailbox name or of one domain count as an entity too, so that
+a person's or a company's name is seen in several texts.
+
 Copies of one text count once, so that a text that was copied often is no
 evidence by itself. Word counts cover all documents.
 """
@@ -14,6 +20,7 @@ evidence by itself. Word counts cover all documents.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +33,12 @@ GENERALISED, REMOVED = "general", "removed"
 #: Texts that are taken to hold a word besides those counted, with the entity as often as any text has it.
 UNSEEN = 0.5
 GENERALISE_AT, REMOVE_AT = 0.9, 0.95
+#: Words on either side of an entity that count as beside it.
+BESIDE = 2
+#: Words of an entity's texts that may meet it as often by chance; links that more would reach are no evidence.
+CHANCE_WORDS = 0.5
 FOUND = ("doc_id long, row_key long, text_key long, spans array<struct<start:int,end:int,kind:string>>, "
-         "entities array<string>, words array<struct<term:string,start:int,end:int>>")
+         "entities array<string>, words array<struct<term:string,start:int,end:int,beside:boolean>>")
 TERM = r"[^\W\d_]{3,}"
 
 
@@ -70,8 +81,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def words_outside(text: str, spans) -> list[tuple[str, int, int]]:
-    """All words of a text that overlap no entity."""
+def words_outside(text: str, spans) -> list[tuple[str, int, int, bool]]:
+    """All words of a text that overlap no entity, and whether they stand beside one."""
     out, i, reach = [], 0, 0
     for m in re.finditer(TERM, text):
         while i < len(spans) and spans[i][0] < m.end():
@@ -79,7 +90,23 @@ def words_outside(text: str, spans) -> list[tuple[str, int, int]]:
             i += 1
         if m.start() >= reach:
             out.append((m[0].lower(), *m.span()))
-    return out
+    starts, beside = [w[1] for w in out], set()
+    for span in spans:
+        at = bisect_left(starts, span[0])
+        beside.update(range(at - BESIDE, at + BESIDE))
+    return [(*w, i in beside) for i, w in enumerate(out)]
+
+
+def entities_of(text: str, spans) -> list[str]:
+    """The distinct entities of a text; an address also stands for its mailbox name and its domain."""
+    found = set()
+    for a, b, kind in spans:
+        value = text[a:b].lower()
+        found.add(f"{kind}:{value}")
+        if kind == "email":
+            name, domain = value.split("@")
+            found |= {f"{name}@", f"@{domain}"}
+    return sorted(found)
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,8 +118,8 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "row_key": batch["row_key"], "text_key": batch["text_key"],
                 "spans": [[{"start": a, "end": b, "kind": k} for a, b, k in s] for s in spans],
-                "entities": [sorted({f"{k}:{t[a:b].lower()}" for a, b, k in s}) for t, s in zip(batch["text"], spans)],
-                "words": [[dict(zip(("term", "start", "end"), w)) for w in words_outside(t, s)] if s else []
+                "entities": [entities_of(t, s) for t, s in zip(batch["text"], spans)],
+                "words": [[dict(zip(("term", "start", "end", "beside"), w)) for w in words_outside(t, s)] if s else []
                           for t, s in zip(batch["text"], spans)]})
 
     return saved(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"),
@@ -120,26 +147,40 @@ def disclosure(n_both: Column, n_term: Column, n_entity: Column, n: int) -> Colu
     return F.when(chance < 1, 1 - F.log2(given) / F.log2(chance))
 
 
+def met_by_chance(n_both: Column, n_words: Column, n_entity: Column, n: int) -> Column:
+    """How many of the ``n_words`` in an entity's texts would be in ``n_both`` of these texts by chance.
+
+    A word that is in one of them anyway meets the entity again with the entity's own frequency. So for a
+    single meeting this is all of the words.
+    """
+    return n_words * F.pow(n_entity / F.lit(float(max(1, n))), n_both - 1)
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
-    """Words whose disclosure of an entity in the same text reaches a limit: text_key, term_key, action.
+    """Words that reveal an entity in the same text: text_key, term_key, action.
 
+    Their disclosure must reach a limit, and they must stand beside the entity
+    or meet it more often than by chance.
     Entities that occur in the same texts have the same counts and are judged as one.
     """
     rows = found.where(F.size("spans") > 0)
-    held = rows.select("text_key", F.explode("entities").alias("entity")).distinct()
-    alike = held.groupBy("entity").agg(F.count("*").alias("n_entity"), *[
+    held = rows.select("text_key", F.size("words").alias("n_words"), F.explode("entities").alias("entity")).distinct()
+    alike = held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.sum("n_words").alias("n_words"), *[
         f("text_key").alias(f.__name__) for f in (F.bit_xor, F.min, F.max)])
-    units = saved(held.join(alike, "entity").select(
-        "text_key", "n_entity", F.xxhash64("n_entity", "bit_xor", "min", "max").alias("unit")).distinct(), "entities")
+    units = saved(held.drop("n_words").join(alike, "entity").select(
+        "text_key", "n_entity", "n_words", F.xxhash64("n_entity", "bit_xor", "min", "max").alias("unit")).distinct(), "entities")
     n = found.agg(F.count_distinct("text_key")).first()[0]
-    words = rows.select("text_key", F.explode("words.term").alias("term")).select("text_key", F.xxhash64("term").alias("term_key")).distinct()
+    words = (rows.select("text_key", F.explode("words").alias("w"))
+             .groupBy("text_key", F.xxhash64("w.term").alias("term_key")).agg(F.max("w.beside").alias("beside")))
     # Words too frequent to reveal an entity, even if all its texts held them, need no counting of pairs.
     most = F.least("n_entity", "n_term")
     pairs = (words.join(word_counts(docs, found, text), "term_key").join(units, "text_key")
              .where(disclosure(most, F.col("n_term"), F.col("n_entity"), n) >= GENERALISE_AT)
-             .groupBy("unit", "term_key", "n_entity", "n_term").agg(F.count("*").alias("n_both")))
+             .groupBy("unit", "term_key", "n_entity", "n_words", "n_term")
+             .agg(F.count("*").alias("n_both"), F.max("beside").alias("beside")))
+    linked = F.col("beside") | (met_by_chance(F.col("n_both"), F.col("n_words"), F.col("n_entity"), n) <= CHANCE_WORDS)
     share = disclosure(F.col("n_both"), F.col("n_term"), F.col("n_entity"), n)
-    revealing = pairs.withColumn("share", share).where(F.col("share") >= GENERALISE_AT).select(
+    revealing = pairs.withColumn("share", share).where((F.col("share") >= GENERALISE_AT) & linked).select(
         "unit", "term_key", F.when(F.col("share") >= REMOVE_AT, REMOVED).otherwise(GENERALISED).alias("action"))
     return saved(units.join(revealing, "unit").groupBy("text_key", "term_key").agg(F.max("action").alias("action")), "revealing-words")
 

@@ -68,6 +68,24 @@ def test_a_name_beside_an_address_of_one_text_goes(spark):
     assert clean == {i: t for i, t in rows if i != 200}
 
 
+def test_ordinary_unique_words_stay(spark):
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    unique = lambda i, part: " ".join(f"{part}{letters(i)}x{letters(k)}" for k in range(40))
+    common = "some plain words here"
+    text = lambda i, middle: f"{unique(i, 'left')} {common} {middle} {common} {unique(i, 'right')}"
+    rows = [(i, text(i, "nothing")) for i in range(100)]
+    rows += [(200, text(200, "from Vandermolen ann@example.org"))]
+    # Addresses differ, but the company's name is in all texts with its domain.
+    rows += [(300 + i, text(300 + i, f"mail{letters(i)}@brackwater.example") + " Brackwater") for i in range(3)]
+    rows += [(400 + i, f"from {common} {i}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in sanitise(docs, find_private_data(docs)).collect()}
+    assert clean.pop(200) == text(200, "from [WORD] [EMAIL]")
+    for i in range(300, 303):
+        assert clean.pop(i) == text(i, "[EMAIL]") + " "
+    assert clean == {i: t for i, t in rows if i in clean}
+
+
 def test_empty_table(spark):
     assert find_private_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
