@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimpstat.llm.common import bounded_sample, held_out, read_table, saved
+from crimpstat.llm.common import bounded_sample, held_out, lookup, read_table, saved
 
 #: English abuse, known without any labels; words of all languages are learned besides.
 ABUSE = ("idiot", "idiots", "moron", "morons", "stupid", "dumb", "loser", "losers", "scum", "trash", "garbage",
@@ -32,8 +32,8 @@ TOXIC_TEXTS, TOXIC_PER_CLEAN = 4, 4
 NEAR = 5
 FEATURES = ("abuse_share", "abuse_count", "distinct_abuse", "near_person", "capitals", "punctuation", "exclamation",
             "disguised", "disguised_share", "digits", "length")
-#: Labelled documents that the trees are fitted on.
-TRAINING_ROWS = 20_000
+#: Labelled documents that the trees are fitted on, and distinct labelled texts that words are learned from.
+TRAINING_ROWS, WORD_TEXTS = 20_000, 50_000
 THRESHOLD = 0.3
 
 
@@ -58,10 +58,11 @@ def text_features(text: str | None, abuse: frozenset, person: frozenset) -> tupl
             share(b"!"), float(min(hidden, 50)), hidden / n, share(b"0123456789"), float(min(n, 100_000)))
 
 
-def toxic_words(docs: DataFrame, marks: DataFrame, doc_id: str, text: str) -> list[str]:
-    """Words that occur almost only in toxic texts, from all documents in ``marks``; equal texts count once.
+def toxic_words(docs: DataFrame, marks: DataFrame, doc_id: str, text: str, limit: int = WORD_TEXTS) -> list[str]:
+    """Words that occur almost only in toxic texts, from about ``limit`` labelled texts at most; equal texts count once.
 
-    Only the packed distinct words of a text are shuffled, never the text.
+    That also bounds the list, as each word must be in ``TOXIC_TEXTS`` of these texts. Only the packed distinct
+    words of a text are shuffled, never the text.
     """
 
     def pack(batches):
@@ -77,7 +78,8 @@ def toxic_words(docs: DataFrame, marks: DataFrame, doc_id: str, text: str) -> li
     rows = (docs.where(F.col(text).isNotNull() & ~held_out(F.col(doc_id), 4))
             .select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"), F.col(text).alias("text")))
     labels = rows.select("doc_id", "text_key").join(marks, "doc_id").groupBy("text_key").agg(F.max("label").alias("label"))
-    packed = rows.select("text_key", "text").mapInPandas(pack, "text_key long, words binary")
+    labels = saved(bounded_sample(saved(labels, "labelled-texts"), "text_key", limit), "word-texts")
+    packed = rows.select("text_key", "text").join(lookup(labels.select("text_key")), "text_key").mapInPandas(pack, "text_key long, words binary")
     texts = packed.groupBy("text_key").agg(F.first("words").alias("words")).join(labels, "text_key")
     counts = (texts.select("label", "words").mapInPandas(unpack, "label double, words array<string>")
               .select("label", F.explode("words").alias("word")).where("word != ''")
@@ -102,8 +104,8 @@ def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
           label: str = "toxic", limit: int = TRAINING_ROWS) -> DataFrame:
     """Toxicity of every document: held_out, score (0 to 1) and predicted (score of 0.3 or more).
 
-    Words are learned from all labelled documents that are not held out, the
-    trees from about ``limit`` of these at most. Null labels are ignored; null and empty texts are scored as texts
+    Both words and trees are learned from bounded samples of the labelled
+    documents that are not held out, the trees from about ``limit``. Null labels are ignored; null and empty texts are scored as texts
     without words. If the labels hold one class only, its share is the score
     of all. Repeated rows are each returned.
     """
