@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crimpstat.functions.text import WHITESPACE_CLASS, clean
+from crimpstat.functions.text import WHITESPACE_CHARS, clean
 
 SPC = "spc"
 REPORT = "report"
@@ -21,10 +21,9 @@ REPORT = "report"
 
 def normalised_line_text(raw) -> Column:
     """Upper-cased clean text with separators as single spaces, or null."""
-    t = F.upper(clean(raw))
-    t = F.translate(t, ".-/_", "    ")
-    t = F.trim(F.regexp_replace(t, f"{WHITESPACE_CLASS}+", " "))
-    return F.when(t != "", t)
+    gaps = ".-/_" + WHITESPACE_CHARS
+    t = F.trim(F.translate(F.upper(clean(raw)), gaps, " " * len(gaps)))
+    return F.nullif(F.when(t.contains("  "), F.regexp_replace(t, " +", " ")).otherwise(t), F.lit(""))
 
 
 def _rules(t: Column, variant: str):

@@ -63,7 +63,9 @@ def main_subgroups(blocked: DataFrame) -> DataFrame:
         F.greatest(*READING_COLUMNS).alias("row_max"),
     )
     agg = per_row.groupBy(*SUBGROUP_KEY).agg(
-        F.min(F.struct("row_seq", "started_at")).alias("first"),
+        # Plain values rather than a struct: Spark adds those up in a hash table, without sorting the rows.
+        F.min("row_seq").alias("first_seq"),
+        F.min_by("started_at", "row_seq").alias("started_at"),
         F.sum("row_n").alias("n"),
         F.when(F.count("row_sum") == F.count("*"), F.sum("row_sum")).alias("total"),
         F.sum("row_plain").alias("plain_total"),
@@ -74,9 +76,7 @@ def main_subgroups(blocked: DataFrame) -> DataFrame:
     )
     points = agg.select(
         F.lit("main").alias("origin"), *SUBGROUP_KEY,
-        F.col("first.row_seq").alias("first_seq"),
-        F.col("first.started_at").alias("started_at"),
-        "n",
+        "first_seq", "started_at", "n",
         _mean(F.col("total"), F.col("plain_total"), F.col("n")).alias("xbar"),
         (F.col("hi") - F.col("lo")).alias("r"),
         "lsl", "usl",

@@ -80,15 +80,15 @@ def sheets_with_line(raw: DataFrame, line: str) -> DataFrame:
 def blocked_main_log(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Filled rows of charted orders with their cable-side ``block``.
 
-    Only rows with a header cell or a side marker are filled, numbered and
+    Only rows with a header cell or a side marker are typed, filled, numbered and
     written; every row then looks up the nearest of them above it.
     """
     spark = raw.sparkSession
-    written = _carried_line(typed_main_log(raw).select("source_id", "row_seq", *HEADER_COLUMNS, "wire_type", "contact")) \
-        .filter(F.col("order_id").isNotNull() | F.col("line").isNotNull()
-                | F.col("started_at").isNotNull() | (F.col("wire_type") == SIDE_MARKER_TYPE))
-    headers = forward_fill(written, HEADER_COLUMNS, bucket_rows=bucket_rows).withColumn("line", F.col("line.name"))
     out = new_output_dir(spark, "sheet_headers")
+    written = write_and_read(spark, _carried_line(raw.filter(
+        F.coalesce(*HEADER_COLUMNS).isNotNull() | F.col("wire_type").contains(SIDE_MARKER_TYPE)).select(
+        *typed_cells(skip=TYPED_MAIN_COLUMNS[7:]))), f"{out}/cells")
+    headers = forward_fill(written, HEADER_COLUMNS, bucket_rows=bucket_rows).withColumn("line", F.col("line.name"))
     headers = write_and_read(spark, headers, f"{out}/headers")
     states = write_and_read(spark, with_blocks(headers, bucket_rows=bucket_rows).select(
         "source_id", "row_seq", *HEADER_COLUMNS, "block"), f"{out}/blocks")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from crimpstat.functions.labels import capability_class
 from crimpstat.functions.lines import REPORT, SPC, with_canonical_line
 from crimpstat.functions.text import clean, num, parse_time
+from crimpstat.operators.subgroups import main_subgroups
 
 
 def one_col(spark, values, fn):
@@ -57,3 +58,22 @@ def test_capability_class(spark):
     df = spark.createDataFrame([(1.67,), (1.33,), (1.0,), (0.999,), (-0.2,), (None,)], "c double")
     got = [r[0] for r in df.select(capability_class("c")).collect()]
     assert got == ["excellent", "capable", "marginal", "incapable", "incapable", None]
+
+
+def test_cells_are_read_alike_with_and_without_white_space(spark):
+    texts = ["1.5", "-2e3", "2026-03-01 10:00", "nan", "None", "x", "1,5", "µm", "9µ", ""]
+    cells = [(pad + t + end, t) for t in texts for pad in ("", " ", " ") for end in ("", "\n", " ")]
+    df = spark.createDataFrame(cells, "cell string, bare string")
+    for read in (clean, num, parse_time):
+        assert df.filter(~read("cell").eqNullSafe(read("bare"))).count() == 0
+    got = {r.bare: (r.c, r.n) for r in df.select("bare", clean("cell").alias("c"), num("cell").alias("n")).collect()}
+    assert got["-2e3"] == ("-2e3", -2000.0) and got["nan"] == (None, None) and got["1,5"] == ("1,5", None)
+
+
+def test_points_are_added_up_without_sorting_the_rows(spark):
+    rows = spark.range(9).selectExpr(
+        "'a' AS source_id", "id AS row_seq", "string(id % 3) AS order_id", "'1' AS line", "1 AS block", "'PP' AS wire_type",
+        "'M01' AS machine", "'6' AS cross_section", "timestamp_ntz'2026-03-01' AS started_at",
+        *[f"double(id) AS {c}" for c in ("lsl", "usl", "h_pull", "h_micro", "h_visual")], "3 AS n_readings")
+    plan = main_subgroups(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
