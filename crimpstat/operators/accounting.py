@@ -39,10 +39,12 @@ def accounting_headers(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
 
     Times written on junk lines are not carried on.
     """
-    cells = with_canonical_line(raw, "line", "__name", REPORT).select(
+    spark = raw.sparkSession
+    cells = with_canonical_line(raw.filter(F.coalesce("order_id", "line", "started_at").isNotNull()), "line", "__name", REPORT)
+    # Written once, as the fills below read them several times.
+    written = write_and_read(spark, cells.select(
         "source_id", "row_seq", clean("order_id").alias("order_id"), F.col("__name").alias("line"),
-        parse_time("started_at").alias("started_at"))
-    written = cells.filter(F.col("order_id").isNotNull() | F.col("line").isNotNull() | F.col("started_at").isNotNull())
+        parse_time("started_at").alias("started_at")), f"{new_output_dir(spark, 'accounting_headers')}/cells")
     named = forward_fill(written, ["order_id", "line"], bucket_rows=bucket_rows)
     junk = F.coalesce(F.col("line").isin(*dropped_lines), F.lit(False))
     return forward_fill(named.withColumn("started_at", F.when(~junk, F.col("started_at"))), ["started_at"],
