@@ -9,11 +9,11 @@ from crimpstat.operators.limits import limits_from_points
 from crimpstat.operators.subgroups import SUBGROUP_COLUMNS
 from crimpstat.plans.accounting import accounting_tables
 from crimpstat.plans.spc import judge_against, main_points
-from crimpstat.streaming.accounting_stream import read_stream_orders, start_accounting_stream
-from crimpstat.streaming.common import MAIN_LOG_SCHEMA
+from crimpstat.streaming.accounting_stream import read_stream_orders, start_accounting_stream, streaming_sample_accounting
+from crimpstat.streaming.common import MAIN_LOG_SCHEMA, PREASSEMBLY_LOG_SCHEMA
 from crimpstat.streaming.corrections import read_corrections, start_corrections_stream
 from crimpstat.streaming.point_monitor import read_judged_points, start_point_monitor
-from crimpstat.streaming.spc_stream import read_stream_signals, start_spc_streams
+from crimpstat.streaming.spc_stream import read_stream_signals, start_spc_streams, streaming_spc_signals
 
 TIME = "2026-03-02 10:00:00"
 
@@ -125,3 +125,12 @@ def test_arriving_points_are_judged_from_the_last_seven(spark, tmp_path):
     assert [(r["first_seq"], r["idx"], r["signal"]) for r in got.where("late").collect()] == [(5, None, "beyond_3sigma")]
     want = judge_against(spark.createDataFrame([*rows, last], POINTS), limits, "2026-03-01 00:00:00")
     assert rows_of(got.where("not late").select(columns)) == rows_of(want.select(columns))
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_logs_stored_as_folders_are_streamed(spark, tmp_path, files):
+    rows = [row("a", i, str(i), "1", TIME, "CP", "S1") for i in range(9)]
+    spark.createDataFrame(rows, MAIN_LOG_SCHEMA).repartition(files).write.parquet(str(tmp_path / "inspection_log.parquet"))
+    spark.createDataFrame([], PREASSEMBLY_LOG_SCHEMA).write.parquet(str(tmp_path / "preassembly_log.parquet"))
+    assert streaming_spc_signals(spark, str(tmp_path)).count() == 9
+    assert streaming_sample_accounting(spark, str(tmp_path)).count() == 9
