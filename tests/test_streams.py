@@ -10,7 +10,7 @@ from crimpstat.operators.subgroups import SUBGROUP_COLUMNS
 from crimpstat.plans.accounting import accounting_tables
 from crimpstat.plans.spc import judge_against, main_points
 from crimpstat.streaming.accounting_stream import read_stream_orders, start_accounting_stream, streaming_sample_accounting
-from crimpstat.streaming.common import MAIN_LOG_SCHEMA, PREASSEMBLY_LOG_SCHEMA
+from crimpstat.streaming.common import MAIN_LOG_SCHEMA, PREASSEMBLY_LOG_SCHEMA, replace_rows
 from crimpstat.streaming.corrections import read_corrections, start_corrections_stream
 from crimpstat.streaming.point_monitor import read_judged_points, start_point_monitor
 from crimpstat.streaming.spc_stream import read_stream_signals, start_spc_streams, streaming_spc_signals
@@ -134,3 +134,9 @@ def test_logs_stored_as_folders_are_streamed(spark, tmp_path, files):
     spark.createDataFrame([], PREASSEMBLY_LOG_SCHEMA).write.parquet(str(tmp_path / "preassembly_log.parquet"))
     assert streaming_spc_signals(spark, str(tmp_path)).count() == 9
     assert streaming_sample_accounting(spark, str(tmp_path)).count() == 9
+
+
+def test_a_source_gets_few_files(spark, tmp_path):
+    orders = spark.range(800, numPartitions=8).selectExpr("string(id % 4) AS source_id", "id")
+    replace_rows(orders, str(tmp_path / "kept"), ["source_id"], orders.select("source_id").distinct())
+    assert len(list((tmp_path / "kept").glob("source_id=*/*.parquet"))) == 4
