@@ -110,13 +110,13 @@ def unmeasured_contacts(rows: DataFrame) -> DataFrame:
 
 def unique_samples(rows: DataFrame, pieces: int = PIECES_PER_SAMPLE) -> DataFrame:
     """First measured row of each sample key; a partial aggregate, so hot keys combine map-side."""
-    first = measured_rows(rows).groupBy(*SAMPLE_KEY).agg(
-        F.min(F.struct("row_seq", "started_at", "day")).alias("first"))
-    return first.select(
-        "source_id", F.col("first.row_seq").alias("row_seq"), "order_id", "line", "contact",
-        "wire_type", F.col("first.started_at").alias("started_at"), F.col("first.day").alias("day"),
-        F.lit(pieces).cast("long").alias("pieces"),
-    )
+    # Plain values rather than a struct: Spark adds those up in a hash table, without sorting the rows.
+    return measured_rows(rows).groupBy(*SAMPLE_KEY).agg(
+        F.min("row_seq").alias("row_seq"),
+        F.min_by("started_at", "row_seq").alias("started_at"),
+        F.min_by("day", "row_seq").alias("day"),
+    ).select("source_id", "row_seq", "order_id", "line", "contact", "wire_type", "started_at", "day",
+             F.lit(pieces).cast("long").alias("pieces"))
 
 
 def duplicate_samples(rows: DataFrame) -> DataFrame:

@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crimpstat.operators.keys import join_on
-
 DEFAULT_CHUNK = 1 << 16
 
 
@@ -31,15 +29,20 @@ def sequence_positions(df: DataFrame, keys, order_cols, bucket: F.Column,
     """
     keys = list(keys)
     b = df.withColumn("__seq_bucket", bucket)
+    for key in {*keys, "__seq_bucket"} - set(null_safe):
+        b = b.filter(F.col(key).isNotNull())
     counts = b.groupBy(*keys, "__seq_bucket").agg(F.count(F.lit(1)).alias("__seq_n"))
     w_prev = (Window.partitionBy(*keys).orderBy("__seq_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*keys, "__seq_bucket",
                             F.coalesce(F.sum("__seq_n").over(w_prev), F.lit(0)).alias("__seq_off"))
-    joined = join_on(b, offsets, keys + ["__seq_bucket"], "inner", null_safe=null_safe)
-    w_in = Window.partitionBy(*keys, "__seq_bucket").orderBy(*order_cols)
-    pos = (F.col("__seq_off") + F.row_number().over(w_in) - 1).cast("long")
-    return joined.withColumn(out, pos).drop("__seq_bucket", "__seq_off")
+    # Each bucket is opened by a row with the number of points before it, which saves a join of all points.
+    placed = b.unionByName(offsets, allowMissingColumns=True)
+    w_in = (Window.partitionBy(*keys, "__seq_bucket").orderBy(F.col("__seq_off").isNull(), *order_cols)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pos = F.sum(F.coalesce("__seq_off", F.lit(1))).over(w_in) - 1
+    return (placed.withColumn(out, pos.cast("long")).filter(F.col("__seq_off").isNull())
+            .drop("__seq_bucket", "__seq_off"))
 
 
 def lookback(df: DataFrame, keys, idx: str, width: int, columns: dict,

@@ -10,6 +10,10 @@ point's X-bar does not depend on the order in which Spark adds readings.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,26 +33,36 @@ MAIN_SUBGROUP_COLUMNS = (
     "first_seq", "started_at", "iso_year", "iso_week", "n", "xbar", "r", "lsl", "usl",
 )
 READING_DECIMAL = "decimal(20,9)"
+# Readings are added up as whole numbers of their last decimal place.
+UNITS = 10 ** 9
+# Below this size a double tells all numbers of nine places apart.
+PLAIN_LIMIT = 1e6
 # Scale of the division that forms a mean: 24 places, so converting the quotient
 # to a double gives the double nearest the exact mean (ties at 4 places stay ties).
 MEAN_DECIMAL = "decimal(38,24)"
 
 
 def _sums(cols) -> tuple[F.Column, F.Column]:
-    """Sum of the readings as an exact decimal, null if one does not fit, and as a double."""
-    exact = plain = None
-    for c in cols:
-        kept = F.col(c).try_cast(READING_DECIMAL)
-        term = F.when(F.col(c).isNull(), F.lit(0).cast(READING_DECIMAL)).when(kept.cast("double") == F.col(c), kept)
-        exact = term if exact is None else exact + term
-        value = F.coalesce(F.col(c), F.lit(0.0))
-        plain = value if plain is None else plain + value
-    return exact, plain
+    """Exact sum of the readings in units of their ninth place, null if one does not fit, and their sum as a double."""
+    values = [F.coalesce(F.col(c), F.lit(0.0)) for c in cols]
+
+    def units(v):
+        near = F.rint(v * float(UNITS))
+        return F.when((F.abs(v) < PLAIN_LIMIT) & (near / float(UNITS) == v), near.cast("long"))
+
+    def large_units(v):
+        kept = v.try_cast(READING_DECIMAL)
+        return F.when(kept.cast("double") == v, kept)
+
+    exact = F.coalesce(reduce(add, map(units, values)).cast("decimal(22,0)"),
+                       (reduce(add, map(large_units, values)) * F.lit(UNITS)).cast("decimal(22,0)"))
+    return exact, reduce(add, values)
 
 
 def _mean(exact, plain, n) -> F.Column:
     """The exact mean; readings beyond the decimal's range or places are averaged as doubles."""
-    return F.coalesce((exact.try_cast(MEAN_DECIMAL) / n).cast("double"), plain / n)
+    total = exact.try_cast("decimal(28,0)") * F.lit(Decimal(1).scaleb(-9))
+    return F.coalesce((total.try_cast(MEAN_DECIMAL) / n).cast("double"), plain / n)
 
 
 def main_subgroups(blocked: DataFrame) -> DataFrame:

@@ -92,9 +92,10 @@ def blocked_main_log(raw: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) ->
     headers = write_and_read(spark, headers, f"{out}/headers")
     states = write_and_read(spark, with_blocks(headers, bucket_rows=bucket_rows).select(
         "source_id", "row_seq", *HEADER_COLUMNS, "block"), f"{out}/blocks")
-    rows = nearest_above(raw, states, [*HEADER_COLUMNS, "block"], bucket_rows=bucket_rows).filter(on_charted_line())
-    return (rows.select(*HEADER_COLUMNS, "block", *typed_cells(skip=HEADER_COLUMNS))
-            .withColumn("n_readings", reading_count())
+    # Typed before the rows are dealt out: numbers are smaller than their text, and each cell is read once.
+    typed = raw.select(*typed_cells(skip=HEADER_COLUMNS))
+    rows = nearest_above(typed, states, [*HEADER_COLUMNS, "block"], bucket_rows=bucket_rows).filter(on_charted_line())
+    return (rows.withColumn("n_readings", reading_count())
             .withColumns(calendar_columns("started_at"))
             .select(*FILLED_MAIN_COLUMNS, "block"))
 

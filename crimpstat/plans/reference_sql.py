@@ -27,12 +27,12 @@ def _clean(c: str) -> str:
 
 def _num(c: str) -> str:
     t = _clean(c)
-    return f"(CASE WHEN regexp_matches({t}, '{NUMBER_PATTERN}') THEN TRY_CAST({t} AS DOUBLE) END)"
+    return f"(CASE WHEN regexp_matches({t}, '^{NUMBER_PATTERN}\\z') THEN TRY_CAST({t} AS DOUBLE) END)"
 
 
 def _time(c: str) -> str:
     t = _clean(c)
-    return f"(CASE WHEN regexp_matches({t}, '{TIME_PATTERN}') THEN TRY_CAST({t} AS TIMESTAMP) END)"
+    return f"(CASE WHEN regexp_matches({t}, '^{TIME_PATTERN}\\z') THEN TRY_CAST({t} AS TIMESTAMP) END)"
 
 
 def _canon(clean_text: str, variant: str) -> str:
