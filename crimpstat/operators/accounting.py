@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimpstat.functions.lines import REPORT, with_canonical_line
-from crimpstat.functions.text import clean, num, parse_time, reading_count, strip_ws
+from crimpstat.functions.text import READING_COLUMNS, clean, num, parse_time, reading_count, strip_ws
 from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill, nearest_above
 from crimpstat.operators.keys import join_on
 from crimpstat.operators.ranking import competition_rank
@@ -26,6 +26,8 @@ from crimpstat.profile import (
 from crimpstat.session import new_output_dir
 from crimpstat.sinks.tables import write_and_read
 
+#: The cells of a main log that the accounting reads.
+LOG_COLUMNS = ("source_id", "row_seq", "order_id", "line", "started_at", "wire_type", "contact", *READING_COLUMNS)
 SAMPLE_KEY = ("source_id", "order_id", "line", "contact", "wire_type")
 ORDER_KEY = ("source_id", "order_id", "line")
 SAMPLE_COLUMNS = ("source_id", "row_seq", "order_id", "line", "contact", "wire_type",
@@ -52,25 +54,34 @@ def accounting_headers(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
 
 
 def accounting_rows(raw: DataFrame, dropped_lines=REPORT_DROPPED_LINES,
-                    bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                    bucket_rows: int = DEFAULT_BUCKET_ROWS, measured_only: bool = False) -> DataFrame:
     """Main-log rows as the accounting report sees them (filled, junk lines dropped).
 
     The header rows, a few narrow columns, are written; the log itself is not.
+    With ``measured_only``, rows without a reading still pass on their header cells but are not returned.
     """
     spark = raw.sparkSession
     headers = write_and_read(spark, accounting_headers(raw, dropped_lines, bucket_rows),
                              f"{new_output_dir(spark, 'accounting_headers')}/rows")
-    rows = nearest_above(raw, headers, ["order_id", "line", "started_at"], bucket_rows=bucket_rows)
+    readings = [num(c) for c in READING_COLUMNS]
+    # Typed before the rows are dealt out, so that only what the accounting needs of a row is moved.
+    typed = (raw.filter(F.coalesce(*readings).isNotNull()) if measured_only else raw).select(
+        "source_id", "row_seq", clean("wire_type").alias("wire_type"), clean("contact").alias("contact"),
+        reading_count(readings).alias("n_readings"))
+    rows = nearest_above(typed, headers, ["order_id", "line", "started_at"], bucket_rows=bucket_rows)
     return rows.filter(F.coalesce(~F.col("line").isin(*dropped_lines), F.lit(True))).select(
-        "source_id", "row_seq", "order_id", clean("wire_type").alias("wire_type"), clean("contact").alias("contact"),
-        reading_count([num("h_pull"), num("h_micro"), num("h_visual")]).alias("n_readings"),
+        "source_id", "row_seq", "order_id", "wire_type", "contact", "n_readings",
         "line", "started_at", F.to_date("started_at").alias("day"))
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """Rows with a known order, line and day."""
+    return rows.filter(F.col("order_id").isNotNull() & F.col("line").isNotNull() & F.col("started_at").isNotNull())
+
+
 def measured_rows(rows: DataFrame) -> DataFrame:
     """Rows with a reading and a known order, line and day."""
-    return rows.filter((F.col("n_readings") > 0) & F.col("order_id").isNotNull()
-                       & F.col("line").isNotNull() & F.col("day").isNotNull())
+    return _placed(rows.filter(F.col("n_readings") > 0))
 
 
 def active_order_days(rows: DataFrame) -> DataFrame:
@@ -110,13 +121,21 @@ def unmeasured_contacts(rows: DataFrame) -> DataFrame:
 
 def unique_samples(rows: DataFrame, pieces: int = PIECES_PER_SAMPLE) -> DataFrame:
     """First measured row of each sample key; a partial aggregate, so hot keys combine map-side."""
+    return _first_rows(measured_rows(rows), pieces)
+
+
+def log_samples(raw: DataFrame, pieces: int = PIECES_PER_SAMPLE) -> DataFrame:
+    """The unique samples of a raw main log. Rows without a reading are left out early."""
+    return _first_rows(_placed(accounting_rows(raw, measured_only=True)), pieces)
+
+
+def _first_rows(measured: DataFrame, pieces: int) -> DataFrame:
     # Plain values rather than a struct: Spark adds those up in a hash table, without sorting the rows.
-    return measured_rows(rows).groupBy(*SAMPLE_KEY).agg(
+    return measured.groupBy(*SAMPLE_KEY).agg(
         F.min("row_seq").alias("row_seq"),
         F.min_by("started_at", "row_seq").alias("started_at"),
-        F.min_by("day", "row_seq").alias("day"),
-    ).select("source_id", "row_seq", "order_id", "line", "contact", "wire_type", "started_at", "day",
-             F.lit(pieces).cast("long").alias("pieces"))
+    ).select("source_id", "row_seq", "order_id", "line", "contact", "wire_type", "started_at",
+             F.to_date("started_at").alias("day"), F.lit(pieces).cast("long").alias("pieces"))
 
 
 def duplicate_samples(rows: DataFrame) -> DataFrame:

@@ -24,14 +24,14 @@ class AccountingTables:
 
 def accounting_tables(raw_main: DataFrame) -> AccountingTables:
     """Samples and orders of a main log (only the sheets' header rows are written)."""
-    samples = acc.unique_samples(acc.accounting_rows(raw_main)).select(*acc.SAMPLE_COLUMNS)
+    samples = acc.log_samples(raw_main).select(*acc.SAMPLE_COLUMNS)
     return AccountingTables(samples, acc.order_rollup(samples).select(*acc.ORDER_COLUMNS))
 
 
 def run_sample_accounting(spark: SparkSession, raw_main: DataFrame, out_dir: str) -> AccountingTables:
     """The accounting job: read the main log, write samples, then orders from the written samples."""
     samples = write_and_read(
-        spark, acc.unique_samples(acc.accounting_rows(raw_main)).select(*acc.SAMPLE_COLUMNS),
+        spark, acc.log_samples(raw_main).select(*acc.SAMPLE_COLUMNS),
         f"{out_dir}/samples")
     orders = write_and_read(spark, acc.order_rollup(samples).select(*acc.ORDER_COLUMNS),
                             f"{out_dir}/orders")
@@ -41,7 +41,7 @@ def run_sample_accounting(spark: SparkSession, raw_main: DataFrame, out_dir: str
 def sample_accounting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique physical samples of the main log (written as the samples table)."""
     out = new_output_dir(spark, "sample_accounting")
-    samples = acc.unique_samples(acc.accounting_rows(read_main_log(spark, data_dir)))
+    samples = acc.log_samples(read_main_log(spark, data_dir))
     return write_and_read(spark, samples.select(*acc.SAMPLE_COLUMNS), f"{out}/samples")
 
 

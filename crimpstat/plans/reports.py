@@ -59,7 +59,7 @@ class ReportSources:
 def account_for_reports(raw_main: DataFrame, raw_pre: DataFrame, out: str) -> ReportSources:
     """Account for the whole of both logs once, for reports of any number of periods."""
     spark = raw_main.sparkSession
-    samples = write_by_month(spark, acc.unique_samples(acc.accounting_rows(raw_main)).select(*acc.SAMPLE_COLUMNS),
+    samples = write_by_month(spark, acc.log_samples(raw_main).select(*acc.SAMPLE_COLUMNS),
                              f"{out}/samples")
     orders = write_by_month(spark, acc.order_rollup(samples).select(*acc.ORDER_COLUMNS), f"{out}/orders")
     pieces = acc.preassembly_pieces(preassembly_rows(raw_pre))

@@ -149,17 +149,24 @@ def run_incremental_accounting(spark: SparkSession, raw_main: DataFrame, workboo
     sources recorded in ``done/batch=<id>``; readers use recorded batches only,
     so a stop between the two steps loses nothing and counts nothing twice. A
     rerun with no new sources runs no batch.
+
+    The log is read once a run, however many batches there are: what the
+    accounting needs of the new rows is first laid out by batch.
     """
     done = _read_done(spark, state_dir)
     next_id = 0 if done is None else done.agg(F.max("batch")).first()[0] + 1
     pending = write_and_read(spark, in_upload_batches(pending_sources(raw_main, workbooks, done), batches),
                              f"{new_output_dir(spark, 'pending_sources')}/sources")
     todo = _batches(pending)[:max_batches]
+    if not todo:
+        return 0
+    new_rows = join_on(raw_main.select(*acc.LOG_COLUMNS), pending.filter(F.col("batch").isin(todo)).select("source_id", "batch"),
+                       ["source_id"])
+    laid_out = write_and_read(spark, new_rows, f"{new_output_dir(spark, 'pending_rows')}/rows", ["batch"])
     for batch_id, batch in enumerate(todo, start=next_id):
-        sources = pending.filter(F.col("batch") == batch).select("source_id")
-        rows = join_on(raw_main, sources, ["source_id"], "left_semi")
+        rows = laid_out.filter(F.col("batch") == batch).drop("batch")
         write_table(accounting_tables(rows).orders, f"{state_dir}/orders/batch={batch_id}")
-        write_table(sources, f"{state_dir}/done/batch={batch_id}")
+        write_table(pending.filter(F.col("batch") == batch).select("source_id"), f"{state_dir}/done/batch={batch_id}")
     return len(todo)
 
 

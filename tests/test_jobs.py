@@ -83,6 +83,22 @@ def test_incremental_restart(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_log_is_read_once_for_all_batches(spark, small_dir):
+    log = read_main_log(spark, small_dir)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows_read.add(part.num_rows)
+            yield part
+
+    raw = log.mapInArrow(counted, log.schema)
+    state = tempfile.mkdtemp(prefix="incr-")
+    assert snapshots.run_incremental_accounting(spark, raw, read_workbooks(spark, small_dir), state, batches=3) >= 3
+    # Once to find the new sources, once to lay out their rows.
+    assert rows_read.value == 2 * log.count()
+
+
 def test_upsert_order_and_idempotence(spark, small_dir):
     uploads = snapshots.upload_orders(spark, small_dir).drop("batch").cache()
     ids = [r.source_id for r in uploads.select("source_id").distinct().collect()]
