@@ -15,7 +15,7 @@ order is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimpstat.operators.fill import DEFAULT_BUCKET_ROWS, forward_fill
@@ -38,17 +38,15 @@ def with_blocks(headers: DataFrame, marker: str = SIDE_MARKER_TYPE,
     is_marker = F.col("wire_type") == F.lit(marker)
     firsts = (known.filter(is_marker)
               .groupBy(*group, "contact").agg(F.min("row_seq").alias("first_seq")))
-    numbered = firsts.withColumn(
-        "number", F.row_number().over(Window.partitionBy(*group).orderBy("first_seq")).cast("int"))
-    sides = numbered.groupBy(*group).agg(
-        F.collect_list(F.struct("contact", "number")).alias("sides"))
+    # A side's number is its contact's place in this list. In a struct, a missing contact is found like any other.
+    sides = firsts.groupBy(*group).agg(F.sort_array(F.collect_list(
+        F.struct("first_seq", F.struct("contact").alias("side"))))["side"].alias("sides"))
 
     with_sides = join_on(known, sides, group, "left")
-    mine = F.filter(F.col("sides"), lambda s: s["contact"].eqNullSafe(F.col("contact")))
     marked = with_sides.select(
         *headers.columns,
         F.col("sides").isNotNull().alias("__has_marker"),
-        F.when(is_marker, mine[0]["number"]).alias("block"),
+        F.when(is_marker, F.array_position("sides", F.struct("contact"))).cast("int").alias("block"),
     )
     filled = forward_fill(marked, ["block"], group=group, bucket_rows=bucket_rows)
     return filled.select(*headers.columns, F.coalesce(

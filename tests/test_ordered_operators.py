@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crimpstat.operators.blocks import with_blocks
 from crimpstat.operators.fill import by_sheet_bucket, forward_fill, nearest_above
 from crimpstat.operators.sequence import lookback, sequence_positions
 from crimpstat.plans.logs import previous_value, running_max_before
@@ -153,3 +154,11 @@ def test_rolling_capability_matches_naive(spark):
         for k, (n, cpk) in want.items():
             assert got[k][0] == n
             assert (cpk is None and got[k][1] is None) or abs(got[k][1] - cpk) < 1e-9
+
+
+def test_sides_keep_their_number_also_without_a_contact(spark):
+    rows = [(1, "DC", "K0"), (2, "CP", "K9"), (3, "CP", None), (4, "DC", "K0"), (5, "CP", "K1"), (6, "CP", None), (7, "CP", "K9")]
+    headers = spark.createDataFrame([("s", seq, "o", "1", kind, contact) for seq, kind, contact in rows],
+                                    "source_id string, row_seq long, order_id string, line string, wire_type string, contact string")
+    found = {r.row_seq: r.block for r in with_blocks(headers, bucket_rows=3).collect()}
+    assert found == {1: None, 2: 1, 3: 2, 4: 2, 5: 3, 6: 2, 7: 1}
