@@ -20,10 +20,3 @@ def month_text(ts) -> Column:
     """``yyyy-MM`` of a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(c, "yyyy-MM")
-
-
-def hour_bucket(ts) -> Column:
-    """Whole hours since 1970-01-01 of a zone-less timestamp (monotone in time)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date"))
-    return days.cast("long") * 24 + F.hour(c)

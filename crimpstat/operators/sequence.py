@@ -4,7 +4,7 @@ A control-chart series can hold a large share of all points, so neither the
 point index nor the run-rule windows may sort a whole series in one task.
 
 ``sequence_positions`` numbers points 0, 1, ... in a total order. Points are
-cut into coarse buckets that are monotone in the order (hours of the start
+cut into coarse buckets that are monotone in the order (days of the start
 time); bucket sizes are counted with a partial aggregate, prefix-summed on
 that small table, and each bucket is then numbered on its own.
 
@@ -38,7 +38,8 @@ def sequence_positions(df: DataFrame, keys, order_cols, bucket: F.Column,
                             F.coalesce(F.sum("__seq_n").over(w_prev), F.lit(0)).alias("__seq_off"))
     # Each bucket is opened by a row with the number of points before it, which saves a join of all points.
     placed = b.unionByName(offsets, allowMissingColumns=True)
-    w_in = (Window.partitionBy(*keys, "__seq_bucket").orderBy(F.col("__seq_off").isNull(), *order_cols)
+    # The bucket stands first, as it tells most points apart at once when they are sorted.
+    w_in = (Window.partitionBy("__seq_bucket", *keys).orderBy(F.col("__seq_off").isNull(), *order_cols)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     pos = F.sum(F.coalesce("__seq_off", F.lit(1))).over(w_in) - 1
     return (placed.withColumn(out, pos.cast("long")).filter(F.col("__seq_off").isNull())

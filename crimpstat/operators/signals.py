@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimpstat.functions.calendar import hour_bucket
 from crimpstat.functions.labels import severity
 from crimpstat.operators.keys import join_on
 from crimpstat.operators.sequence import DEFAULT_CHUNK, lookback, sequence_positions
@@ -56,7 +55,7 @@ def indexed_points(points: DataFrame, limits: DataFrame, keys=SERIES,
     keys = list(keys)
     lim = limits.select(*keys, *limit_columns)
     joined = join_on(points, lim, keys, how, null_safe=keys)
-    return sequence_positions(joined, keys, TIME_ORDER, hour_bucket("started_at"), "idx",
+    return sequence_positions(joined, keys, TIME_ORDER, F.to_date("started_at"), "idx",
                               null_safe=keys)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crimpstat.functions.calendar import hour_bucket, month_text
+from crimpstat.functions.calendar import month_text
 from crimpstat.operators import blocks as blk
 from crimpstat.operators import series as ser
 from crimpstat.operators import signals as sig
@@ -422,7 +422,7 @@ def week_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of consecutive points lying in one ISO week."""
     pts = points(spark, data_dir)
-    indexed = sequence_positions(pts, SERIES, sig.TIME_ORDER, hour_bucket("started_at"), "idx",
+    indexed = sequence_positions(pts, SERIES, sig.TIME_ORDER, F.to_date("started_at"), "idx",
                                  null_safe=SERIES)
     return ser.week_runs(indexed)
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crimpstat.functions.calendar import hour_bucket
 from crimpstat.operators import signals as sig
 from crimpstat.operators.keys import join_on
 from crimpstat.operators.sequence import DEFAULT_CHUNK, sequence_positions
@@ -50,7 +49,7 @@ def judge_new_points(new: DataFrame, recent: DataFrame, limits: DataFrame, chunk
         "late", F.coalesce(order <= F.col("__newest"), F.lit(False)))
     carried = _in_series(recent.drop("idx").withColumn("carried", F.lit(True)), seen).withColumn("late", F.lit(False))
     running = sequence_positions(placed.where("not late").unionByName(carried), SERIES, sig.TIME_ORDER,
-                                 hour_bucket("started_at"), "idx", null_safe=SERIES)
+                                 F.to_date("started_at"), "idx", null_safe=SERIES)
     running = running.withColumn("idx", F.col("idx") + F.coalesce("__first", F.lit(0)))
     lim = limits.select(*SERIES, *LIMITS)
     in_order = _labelled(sig.rule_flags(_in_series(running, lim), chunk=chunk), sig.first_signal())

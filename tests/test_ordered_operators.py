@@ -1,5 +1,6 @@
 """Bucketed fill, positions and look-back windows equal their plain single-pass versions."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from crimpstat.operators.blocks import with_blocks
 from crimpstat.operators.fill import by_sheet_bucket, forward_fill, nearest_above
 from crimpstat.operators.sequence import lookback, sequence_positions
+from crimpstat.operators.signals import indexed_points
 from crimpstat.plans.logs import previous_value, running_max_before
 
 
@@ -162,3 +164,19 @@ def test_sides_keep_their_number_also_without_a_contact(spark):
                                     "source_id string, row_seq long, order_id string, line string, wire_type string, contact string")
     found = {r.row_seq: r.block for r in with_blocks(headers, bucket_rows=3).collect()}
     assert found == {1: None, 2: 1, 3: 2, 4: 2, 5: 3, 6: 2, 7: 1}
+
+
+def test_points_are_counted_by_day(spark, capsys):
+    """Opening rows by the hour were nearly a third as many as the points themselves."""
+    points = spark.createDataFrame(
+        [("1", 1, "PE", "6", dt.datetime(2026, 3, 2, hour), "main", "s", hour, 1.0, 0.1) for hour in (9, 7, 8)],
+        "line string, block int, wire_type string, cross_section string, started_at timestamp_ntz, origin string, "
+        "source_id string, first_seq long, xbar double, r double")
+    limits = spark.createDataFrame([("1", 1, "PE", "6", 1.0, 1.1, 0.9, 0.3)],
+                                   "line string, block int, wire_type string, cross_section string, center double, "
+                                   "ucl_x double, lcl_x double, ucl_r double")
+    indexed = indexed_points(points, limits)
+    assert {r.first_seq: r.idx for r in indexed.collect()} == {7: 0, 8: 1, 9: 2}
+    capsys.readouterr()
+    indexed.explain("simple")
+    assert "hour(" not in capsys.readouterr().out
